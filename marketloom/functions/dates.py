@@ -28,7 +28,7 @@ def calendar_date(value: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """Calendar date from the first ten characters of an ISO string."""
-    return F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
 
 def month_end(d: Column) -> Column:

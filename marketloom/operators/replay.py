@@ -54,6 +54,10 @@ class FeedLanding:
     runs: DataFrame
     key_stats: DataFrame
     rows: DataFrame
+    # JSON feeds: every landed answer parsed once (verdict, flattened
+    # values, body kept only when invalid); key_stats, rows and the
+    # quarantine all derive from it.
+    parsed: DataFrame | None = None
 
     def restricted_to(self, run_ids: list[int]) -> FeedLanding:
         """The same landing seen through a subset of its runs."""
@@ -66,6 +70,17 @@ class FeedLanding:
             self.runs.filter(ids),
             self.key_stats.filter(ids),
             self.rows.filter(ids),
+            self.parsed.filter(ids) if self.parsed is not None else None,
+        )
+
+    def quarantine(self) -> DataFrame | None:
+        """Invalid landed answers with their bodies, one per (run, key)."""
+        if self.parsed is None:
+            return None
+        return (
+            self.parsed.filter(~F.col("valid"))
+            .select(F.lit(self.feed).alias("feed"), "run_id", F.col(self.key).alias("key"), "fetched_at", "reason", "body")
+            .dropDuplicates(["run_id", "key"])
         )
 
     @property
@@ -95,9 +110,15 @@ def frames_landing(fetch_runs: DataFrame, price_frames: DataFrame) -> FeedLandin
     return FeedLanding(FEED_FRAMES, "symbol", "price_date", MEASURES, feed_runs(fetch_runs, FEED_FRAMES), key_stats, rows)
 
 
+def _parsed(classified: DataFrame, key: str, values: str) -> DataFrame:
+    return classified.select(
+        "run_id", key, "fetched_at", "reason", "valid", "elements", values, F.when(~F.col("valid"), F.col("body")).alias("body")
+    )
+
+
 def price_payloads_landing(fetch_runs: DataFrame, price_payloads: DataFrame) -> FeedLanding:
     """Replay inputs of the JSON price vendor: any invalid body rejects its run."""
-    classified = pl.classify_price_payloads(price_payloads)
+    classified = _parsed(pl.classify_price_payloads(price_payloads), "symbol", "bars")
     key_stats = classified.select(
         "run_id",
         F.col("symbol").alias("key"),
@@ -110,13 +131,20 @@ def price_payloads_landing(fetch_runs: DataFrame, price_payloads: DataFrame) ->
         .select("run_id", "symbol", "b.*")
     )
     return FeedLanding(
-        FEED_PRICE_PAYLOADS, "symbol", "price_date", MEASURES, feed_runs(fetch_runs, FEED_PRICE_PAYLOADS), key_stats, rows
+        FEED_PRICE_PAYLOADS,
+        "symbol",
+        "price_date",
+        MEASURES,
+        feed_runs(fetch_runs, FEED_PRICE_PAYLOADS),
+        key_stats,
+        rows,
+        classified,
     )
 
 
 def macro_payloads_landing(fetch_runs: DataFrame, macro_payloads: DataFrame) -> FeedLanding:
     """Replay inputs of the macro-series service: any invalid body rejects its run."""
-    classified = pl.classify_macro_payloads(macro_payloads)
+    classified = _parsed(pl.classify_macro_payloads(macro_payloads), "series_id", "observations")
     key_stats = classified.select(
         "run_id",
         F.col("series_id").alias("key"),
@@ -136,6 +164,7 @@ def macro_payloads_landing(fetch_runs: DataFrame, macro_payloads: DataFrame) ->
         feed_runs(fetch_runs, FEED_MACRO_PAYLOADS),
         key_stats,
         rows,
+        classified,
     )
 
 

@@ -118,8 +118,15 @@ def replay_feed(
     table = RAW_TABLES[feed]
     schema = RAW_SCHEMAS[feed]
     landing = landing_for(landed, feed)
-    # One row per landed (run, key): reused by every batch, so keep it.
-    landing.key_stats = landing.key_stats.persist()
+    # Parse each landed answer once and summarise each (run, key) once;
+    # every batch, the load counts and the quarantine reuse them.
+    cached = [landing.key_stats.persist()]
+    landing.key_stats = cached[0]
+    if landing.parsed is not None:
+        cached.append(landing.parsed.persist())
+        landing.parsed = cached[1]
+        quarantine = landing.quarantine()
+        _replace_quarantine(warehouse, feed, quarantine)
     try:
         pending = rp.pending_runs(landing, _position(warehouse.current(table)))
         if not pending and not warehouse.exists(table):
@@ -145,7 +152,8 @@ def replay_feed(
             if stop:
                 stop(done + 1, "committed")
     finally:
-        landing.key_stats.unpersist()
+        for df in cached:
+            df.unpersist()
     return warehouse.read(table, schema)
 
 
@@ -160,6 +168,24 @@ def _record_counts(warehouse: Warehouse, counts: DataFrame, run_ids: list[int])
     warehouse.write(LOAD_COUNTS_TABLE, kept.unionByName(counts.select(*LOAD_COUNTS.fieldNames())))
 
 
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("feed", StringType()),
+        StructField("run_id", LongType()),
+        StructField("key", StringType()),
+        StructField("fetched_at", TimestampNTZType()),
+        StructField("reason", StringType()),
+        StructField("body", StringType()),
+    ]
+)
+
+
+def _replace_quarantine(warehouse: Warehouse, feed: str, rows: DataFrame) -> None:
+    """Replace one feed's rows in the quarantine table of invalid answers."""
+    previous = warehouse.read(QUARANTINE_TABLE, QUARANTINE_SCHEMA).filter(F.col("feed") != feed)
+    warehouse.write(QUARANTINE_TABLE, previous.unionByName(rows.select(*QUARANTINE_SCHEMA.fieldNames())))
+
+
 def quarantine_payloads(warehouse: Warehouse, landed: Landed) -> DataFrame:
     """Write every invalid landed JSON answer, with its body, to the quarantine table."""
     warehouse.write(QUARANTINE_TABLE, quarantine_rows(landed.price_payloads, landed.macro_payloads))

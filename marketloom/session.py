@@ -36,3 +36,37 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark context.
+
+    Grouped pandas functions run in executor-side Python workers, which
+    must import this package.  When it is not installed on the cluster,
+    a zip of it is written to the shared folder and added with
+    ``addPyFile``, which hands it to every executor.
+    """
+    import io
+    import os
+    import zipfile
+
+    from marketloom.sources import fs
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(root):
+            for name in sorted(files):
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("marketloom", os.path.relpath(full, root)))
+    archive = f"{shared_folder(spark)}/marketloom/pyfiles-{uuid.uuid4().hex[:12]}/marketloom.zip"
+    fs.write_bytes(spark, archive, buffer.getvalue())
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

@@ -34,6 +34,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Called as hook(table, version_path) right before any commit; a
+        # hook that raises simulates a crash between writing and committing.
+        self.before_commit_hook: Callable[[str, str], None] | None = None
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -115,6 +118,8 @@ class Warehouse:
                 raise
         if before_commit is not None:
             before_commit(path)
+        if self.before_commit_hook is not None:
+            self.before_commit_hook(name, path)
         record = {"version": version, "path": path, "table": name}
         record.update(properties or {})
         fs.mkdirs(self.spark, self._commit_dir(name))
