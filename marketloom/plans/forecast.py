@@ -39,10 +39,11 @@ class Prepared:
     stats: DataFrame  # feature, mean, scale
     scaled: DataFrame  # month_end, split, scaled features…, target
     specifications: Mapping[str, Sequence[str]] = field(default_factory=lambda: ft.SPECIFICATIONS)
+    features: Sequence[str] = field(default_factory=lambda: list(ft.ALL_FEATURES))
 
 
 def prepare(dataset: DataFrame, specifications: Mapping[str, Sequence[str]] = ft.SPECIFICATIONS) -> Prepared:
-    features = sorted({f for fs in specifications.values() for f in fs}, key=ft.ALL_FEATURES.index)
+    features = list(dict.fromkeys(f for fs in specifications.values() for f in fs))
     split = ft.chronological_split(dataset.select("month_end")).select("month_end", "split")
     with_split = dataset.join(split, "month_end")
     long = ft.to_long(with_split, ["month_end", "split"], features)
@@ -56,18 +57,17 @@ def prepare(dataset: DataFrame, specifications: Mapping[str, Sequence[str]] = ft
         *[((F.col(c) - F.lit(params[c][0])) / F.lit(params[c][1])).alias(c) for c in features],
         ft.TARGET,
     )
-    return Prepared(dataset, split, stats, scaled, specifications)
+    return Prepared(dataset, split, stats, scaled, specifications, features)
 
 
 def scaled_long(p: Prepared) -> DataFrame:
     """month_end, split, feature, scaled_value (17 rows per month)."""
-    features = [c for c in p.scaled.columns if c in ft.ALL_FEATURES]
-    return ft.to_long(p.scaled, ["month_end", "split"], features, "feature", "scaled_value")
+    return ft.to_long(p.scaled, ["month_end", "split"], list(p.features), "feature", "scaled_value")
 
 
 def ridge_fits(p: Prepared, alpha: float = md.RIDGE_ALPHA) -> dict[str, tuple[dict[str, float], float]]:
     """Per specification: {feature: coefficient}, intercept — one aggregation for all."""
-    features = [c for c in p.scaled.columns if c in ft.ALL_FEATURES]
+    features = list(p.features)
     moments = md.moment_sums(p.scaled.filter(F.col("split") == "train"), features, ft.TARGET).first().asDict()
     fits = {}
     for spec, cols in p.specifications.items():
