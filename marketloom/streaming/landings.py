@@ -10,7 +10,8 @@ micro-batch (``foreachBatch``, checkpointed by Structured Streaming):
    flags), reading just those runs' partitions of the log;
 3. marks runs complete once every requested key has landed, or once the
    event-time watermark (newest ``fetched_at`` seen minus the allowed
-   lateness) has passed the run's start;
+   lateness) has passed the run's start; rows arriving later for an
+   applied run re-open it, so late data is never dropped;
 4. for the keys requested by newly completed runs, recomputes the
    latest accepted run among all complete runs and swaps those keys'
    rows in the raw table, committing the new version atomically.
@@ -88,8 +89,16 @@ class LandingStream:
         touched = [r.run_id for r in rows.select("run_id").distinct().collect()]
         if touched:
             self._summarise(touched)
+            self._reopen(touched)
         self.apply(final=False)
 
+    def _reopen(self, run_ids: list[int]) -> None:
+        """Rows arrived for runs already applied: apply them again from the log."""
+        name = APPLIED_TABLE.format(feed=self.feed)
+        applied = self.warehouse.read(name)
+        if applied is not None and applied.filter(F.col("run_id").isin(run_ids)).limit(1).count():
+            self.warehouse.write(name, applied.filter(~F.col("run_id").isin(run_ids)))
+
     def _summarise(self, run_ids: list[int]) -> None:
         log = self.log().filter(F.col("run_id").isin(run_ids)).drop("batch")
         latest = log.groupBy("run_id").agg(F.max("fetched_at").alias("run_fetched_at"))
