@@ -182,27 +182,52 @@ def all_checks(s: rf.Star, expected_series: int) -> DataFrame:
     )
 
 
+GATE_REPORT = "audit.quality_gate"
+GATE_VERDICT = "audit.quality_gate_verdict"
+
+
 def run_quality_gate(warehouse: Warehouse, landed: Landed, fail: bool = True) -> DataFrame:
-    """Write the full check report, then fail the run if any check failed."""
+    """Write the full check report and the run's verdict; with ``fail``, then raise if it failed.
+
+    The report is committed before the verdict is decided, so a failed
+    run still leaves its evidence behind.
+    """
     report = all_checks(rf.Star.read(warehouse), rf.expected_series_count(landed))
-    warehouse.write("audit.quality_gate", report.coalesce(1))
-    written = warehouse.read("audit.quality_gate")
-    if fail and written.filter(~F.col("passed")).limit(1).count():
-        raise q.QualityGateFailed("quality gate failed; see audit.quality_gate")
+    warehouse.write(GATE_REPORT, report.coalesce(1))
+    written = warehouse.read(GATE_REPORT)
+    failed = written.filter(~F.col("passed")).count()
+    verdict = warehouse.spark.createDataFrame([(failed == 0, failed)], "passed boolean, failed_checks long")
+    warehouse.write(GATE_VERDICT, verdict)
+    if fail and failed:
+        raise q.QualityGateFailed(f"quality gate failed: {failed} checks; see {GATE_REPORT}")
     return written
 
 
 def quality_gate(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Every warehouse check in one report; raises after writing it if any fails."""
+    """Every warehouse check in one report, with the run's verdict recorded beside it.
+
+    Returns the report; the verdict (passed, failed_checks) is written to
+    the gate's verdict table.  Schedulers that must stop on failure call
+    :func:`enforce_quality_gate`.
+    """
+    warehouse, landed = built_warehouse(spark, landed_dir)
+    return run_quality_gate(warehouse, landed, fail=False)
+
+
+def enforce_quality_gate(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """As :func:`quality_gate`, but the job fails when any check fails."""
     warehouse, landed = built_warehouse(spark, landed_dir)
-    return run_quality_gate(warehouse, landed)
+    return run_quality_gate(warehouse, landed, fail=True)
 
 
 def refresh_warehouse(spark: SparkSession, landed_dir: str, load_time: datetime | None = None) -> DataFrame:
     """Whole warehouse run into a new warehouse folder; returns the post-load checks."""
     landed = Landed.read(spark, landed_dir)
     warehouse = Warehouse(spark, new_warehouse_root(spark, "refresh"))
-    return rf.refresh_warehouse(warehouse, landed, load_time or ingest.default_load_time(landed))
+    report = rf.refresh_warehouse(warehouse, landed, load_time or ingest.default_load_time(landed))
+    # Later jobs of this session over the same landings read this warehouse.
+    _BUILT.setdefault((id(spark), landed_dir, load_time, _fingerprint(spark, landed_dir)), (warehouse, landed))
+    return report
 
 
 def resume_refresh_warehouse(
