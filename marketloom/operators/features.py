@@ -15,6 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions.dates import month_end
+from marketloom.functions.numeric import ratio_minus_one
+
 from marketloom.operators import timeseries as ts
 from marketloom.operators.joins import calendar_broadcast
 from marketloom.operators.warehouse import first_entries
@@ -62,24 +65,44 @@ class MarketBlock:
 
 
 def market_block(history: DataFrame, index_symbol: str) -> MarketBlock:
-    """All market time series of every symbol in ``history`` (one vendor's rows)."""
+    """All market time series of every symbol in ``history`` (one vendor's rows).
+
+    The priced calendar is shuffled by symbol once; the daily window, the
+    monthly aggregation (last close and return deviation in one pass),
+    the dense month spine and the monthly window all run inside that
+    partitioning.
+    """
     prices = ts.priced_dates(history)
-    calendars = ts.entity_calendars(prices, index_symbol)
-    spine = ts.entity_month_spine(prices, index_symbol)
-    month_close = ts.resample_month_last(prices, spine)
-    daily = ts.daily_returns(prices, calendars)
-    monthly = ts.period_returns(month_close, "month_close")
-    vol = ts.realized_volatility(daily, spine)
+    calendar = ts.calendar_prices(prices, index_symbol)
+    w_day = Window.partitionBy("symbol").orderBy("full_date")
+    daily = calendar.select(
+        "symbol", "full_date", "price", ratio_minus_one(F.col("price"), F.lag("price").over(w_day)).alias("daily_return")
+    )
+    monthly_aggs = daily.groupBy("symbol", month_end(F.col("full_date")).alias("month_end")).agg(
+        F.max_by("price", F.when(F.col("price").isNotNull(), F.col("full_date"))).alias("month_close"),
+        (F.stddev_samp("daily_return") * F.sqrt(F.lit(float(ts.TRADING_DAYS_PER_MONTH)))).alias("volatility"),
+    )
+    bounds = calendar.groupBy("symbol").agg(F.min("full_date").alias("first"), F.max("full_date").alias("last"))
+    spine = ts.spine_from_bounds(bounds, None, None)
+    months = spine.join(monthly_aggs, ["symbol", "month_end"], "left")
+    w_month = Window.partitionBy("symbol").orderBy("month_end")
+    months = months.withColumn("monthly_return", ratio_minus_one(F.col("month_close"), F.lag("month_close").over(w_month)))
     index_level = calendar_broadcast(
-        month_close.filter(F.col("symbol") == index_symbol).select("month_end", F.col("month_close").alias("index_level"))
+        monthly_aggs.filter(F.col("symbol") == index_symbol).select("month_end", F.col("month_close").alias("index_level"))
+    )
+    features = months.join(index_level, "month_end", "left").select(
+        "symbol", "month_end", "monthly_return", "volatility", "index_level"
     )
-    features = (
-        spine.join(monthly, ["symbol", "month_end"], "left")
-        .join(vol.select("symbol", "month_end", "volatility"), ["symbol", "month_end"], "left")
-        .join(index_level, "month_end", "left")
-        .select("symbol", "month_end", "monthly_return", "volatility", "index_level")
+    return MarketBlock(
+        prices=prices,
+        calendars=calendar.select("symbol", "full_date"),
+        spine=spine,
+        month_close=months.select("symbol", "month_end", "month_close"),
+        daily=daily.select("symbol", "full_date", "daily_return"),
+        monthly=months.select("symbol", "month_end", "monthly_return"),
+        volatility=months.select("symbol", "month_end", "volatility"),
+        features=features,
     )
-    return MarketBlock(prices, calendars, spine, month_close, daily, monthly, vol, features)
 
 
 def series_transforms(series_catalog: DataFrame) -> DataFrame:

@@ -54,40 +54,39 @@ def pivot_last(
     return wide
 
 
-def entity_calendars(prices: DataFrame, index_entity: str, key: str = "symbol", date_col: str = "full_date") -> DataFrame:
-    """key, full_date: each entity's own priced dates joined with the index's.
+def index_bounds(prices: DataFrame, index_entity: str, key: str = "symbol", date_col: str = "full_date") -> tuple:
+    """(first, last) priced date of the index entity: one small aggregate."""
+    row = prices.filter(F.col(key) == index_entity).agg(F.min(date_col).alias("f"), F.max(date_col).alias("l")).first()
+    return (row["f"], row["l"]) if row is not None else (None, None)
 
-    The index's calendar is at most one row per trading day, so it is
-    broadcast; each entity's spine months pick up the index dates that
-    fall in them.  The index entity keeps just its own dates.
-    """
-    own = prices.select(key, date_col)
-    index_dates = calendar_broadcast(
-        prices.filter(F.col(key) == index_entity).select(date_col, month_end(F.col(date_col)).alias("month_end"))
-    )
-    spine = entity_month_spine(prices, index_entity, key, date_col)
-    borrowed = (
-        spine.filter(F.col(key) != index_entity)
-        .join(index_dates, "month_end", "inner")
-        .select(key, date_col)
-    )
-    return own.unionByName(borrowed).distinct()
 
+def spine_from_bounds(bounds: DataFrame, index_first, index_last, key: str = "symbol") -> DataFrame:
+    """key, month_end from per-key first/last dates widened by the index's span."""
+    first, last = F.col("first"), F.col("last")
+    if index_first is not None:
+        first = F.least(first, F.lit(index_first))
+        last = F.greatest(last, F.lit(index_last))
+    return bounds.select(key, F.explode(month_ends_between(first, last)).alias("month_end"))
 
-def entity_month_spine(prices: DataFrame, index_entity: str, key: str = "symbol", date_col: str = "full_date") -> DataFrame:
-    """key, month_end: every month end from the first to the last calendar month.
 
-    An entity's calendar spans its own priced dates and the index's; the
-    index's first and last dates are one small aggregate.  Entities
-    without any price give no rows.
+def calendar_prices(prices: DataFrame, index_entity: str, key: str = "symbol", date_col: str = "full_date") -> DataFrame:
+    """key, date, price (NULL on borrowed index dates), hash-partitioned by key.
+
+    Each entity's calendar is its own priced dates plus every index date
+    in its month span.  The index dates are one row per trading day and
+    are broadcast; the union is shuffled once by entity, after which the
+    daily window, the monthly aggregates and the month spine all reuse
+    that partitioning without another exchange.
     """
+    i_first, i_last = index_bounds(prices, index_entity, key, date_col)
     bounds = prices.groupBy(key).agg(F.min(date_col).alias("first"), F.max(date_col).alias("last"))
-    idx = prices.filter(F.col(key) == index_entity).agg(F.min(date_col).alias("i_first"), F.max(date_col).alias("i_last")).first()
-    first, last = F.col("first"), F.col("last")
-    if idx is not None and idx["i_first"] is not None:
-        first = F.least(first, F.lit(idx["i_first"]))
-        last = F.greatest(last, F.lit(idx["i_last"]))
-    return bounds.select(key, F.explode(month_ends_between(first, last)).alias("month_end"))
+    spine = spine_from_bounds(bounds.filter(F.col(key) != index_entity), i_first, i_last, key)
+    index_dates = calendar_broadcast(
+        prices.filter(F.col(key) == index_entity).select(date_col, month_end(F.col(date_col)).alias("month_end"))
+    )
+    borrowed = spine.join(index_dates, "month_end", "inner").select(key, date_col, F.lit(None).cast("double").alias("price"))
+    both = prices.select(key, date_col, "price").unionByName(borrowed).repartition(key)
+    return both.groupBy(key, date_col).agg(F.max("price").alias("price"))
 
 
 def daily_returns(prices: DataFrame, calendars: DataFrame, key: str = "symbol", date_col: str = "full_date") -> DataFrame:
