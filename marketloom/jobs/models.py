@@ -150,9 +150,10 @@ def per_asset_tables(spark: SparkSession, landed_dir: str) -> DataFrame:
 def ridge_per_asset(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Each symbol's own Levels ridge: split, scaling, fit and test errors per symbol.
 
-    Everything is grouped by symbol: the scaling statistics and the ridge
-    sums are per-symbol aggregations, and each symbol's small system is
-    solved on the executors.
+    Everything is grouped by symbol and stays wide: one aggregation gives
+    every symbol's training means and deviations, scaled features are
+    column expressions, one more aggregation gives each symbol's ridge
+    sums, and each symbol's small system is solved on the executors.
     """
     features = ft.SPECIFICATIONS["Levels"]
     data = per_asset_tables(spark, landed_dir)
@@ -161,19 +162,22 @@ def ridge_per_asset(spark: SparkSession, landed_dir: str) -> DataFrame:
         F.count_if(F.col("split") == "test").cast("int").alias("n_test"),
     ).filter("n_train + n_test >= 2")
     data = data.join(counts.select("symbol"), "symbol", "left_semi")
-    long = ft.to_long(data, ["symbol", "month_end", "split", ft.TARGET], features)
-    stats = ft.fit_scaler(long.filter(F.col("split") == "train"), ["symbol"])
-    scaled = ft.apply_scaler(long, stats, ["symbol"])
-    wide = scaled.groupBy("symbol", "month_end", "split", ft.TARGET).pivot("feature", list(features)).agg(F.first("scaled_value"))
-    coefs = md.fit_ridge_grouped(wide.filter(F.col("split") == "train"), features, ft.TARGET, ["symbol"])
-    terms = scaled.filter(F.col("split") == "test").join(coefs.withColumnRenamed("term", "feature"), ["symbol", "feature"])
-    intercepts = coefs.filter(F.col("term") == md.INTERCEPT).select("symbol", F.col("coefficient").alias("intercept"))
-    preds = (
-        terms.groupBy("symbol", "month_end", ft.TARGET)
-        .agg(F.sum(F.col("coefficient") * F.col("scaled_value")).alias("dot"))
-        .join(intercepts, "symbol")
-        .withColumn("prediction", F.col("intercept") + F.col("dot"))
+    stats = data.filter(F.col("split") == "train").groupBy("symbol").agg(
+        *[F.avg(c).alias(f"mean_{c}") for c in features],
+        *[F.stddev_pop(c).alias(f"sd_{c}") for c in features],
     )
+    scale = {c: F.when(F.col(f"sd_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"sd_{c}")) for c in features}
+    scaled = data.join(stats, "symbol", "left").select(
+        "symbol", "month_end", "split", ft.TARGET, *[((F.col(c) - F.col(f"mean_{c}")) / scale[c]).alias(c) for c in features]
+    )
+    coefs = md.fit_ridge_grouped(scaled.filter(F.col("split") == "train"), features, ft.TARGET, ["symbol"])
+    terms = [*features, md.INTERCEPT]
+    wide = coefs.groupBy("symbol").pivot("term", terms).agg(F.first("coefficient"))
+    wide = wide.select("symbol", *[F.col(f"`{t}`").alias(f"w_{i}") for i, t in enumerate(terms)])
+    prediction = F.col(f"w_{len(features)}")
+    for i, c in enumerate(features):
+        prediction = prediction + F.col(f"w_{i}") * F.col(c)
+    preds = scaled.filter(F.col("split") == "test").join(wide, "symbol").select("symbol", ft.TARGET, prediction.alias("prediction"))
     metrics = md.regression_metrics(preds, ft.TARGET, "prediction", ["symbol"])
     return counts.join(metrics, "symbol", "inner").select("symbol", "n_train", "n_test", "RMSE", "MAE", "R2")
 
