@@ -76,6 +76,32 @@ def first_entries(catalog: DataFrame, key: str, order: Sequence[F.Column]) -> Da
     return catalog.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
+def consecutive_numbers(df: DataFrame, order: Sequence[str], out: str, offset: int = 0) -> DataFrame:
+    """Adds ``out`` = offset + 1, 2, … in ``order`` without gathering rows in one task.
+
+    Rows are range-partitioned and sorted by ``order``; one small job
+    counts the rows of each partition, and each row's number is its rank
+    inside its partition plus the rows of all earlier partitions.  The
+    partitioned rows are persisted so both passes see the same layout.
+    ``order`` must make the order total.
+    """
+    cols = [F.col(c).asc_nulls_last() for c in order]
+    parts = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn("_part", F.spark_partition_id()).persist()
+    counts = sorted((r["_part"], r["n"]) for r in parts.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    starts, running = [], offset
+    for part, n in counts:
+        starts.append((part, running))
+        running += n
+    spark = df.sparkSession
+    start_df = spark.createDataFrame(starts or [(0, offset)], "_part int, _start long")
+    ranked = parts.withColumn("_rank", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
+    return (
+        ranked.join(F.broadcast(start_df), "_part")
+        .withColumn(out, (F.col("_start") + F.col("_rank")).cast("int"))
+        .drop("_part", "_rank", "_start")
+    )
+
+
 def assign_surrogate_keys(
     existing: DataFrame | None, members: DataFrame, natural_key: str, key_col: str, order: Sequence[str]
 ) -> DataFrame:
@@ -83,20 +109,13 @@ def assign_surrogate_keys(
 
     New members are numbered 1, 2, … in ``order`` (which must make the
     order total) and offset by the current maximum, so keys never change
-    once given.  Numbering needs one ordered pass over the *new* members
-    only; a seed batch is catalogue-sized.
+    once given.
     """
     if existing is None:
-        offset = 0
-        new = members
-    else:
-        offset = existing.agg(F.max(key_col)).first()[0] or 0
-        new = members.join(existing.select(natural_key), natural_key, "left_anti")
-    numbered = new.withColumn(
-        key_col, (F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_last() for c in order])) + F.lit(offset)).cast("int")
-    )
-    if existing is None:
-        return numbered
+        return consecutive_numbers(members, order, key_col)
+    offset = existing.agg(F.max(key_col)).first()[0] or 0
+    new = members.join(existing.select(natural_key), natural_key, "left_anti")
+    numbered = consecutive_numbers(new, order, key_col, offset)
     return existing.unionByName(numbered.select(*existing.columns))
 
 
