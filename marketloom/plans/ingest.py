@@ -63,6 +63,22 @@ LOAD_COUNTS = StructType(
 )
 
 
+# Raw tables are hash-bucketed by key so a replay rewrites only the
+# buckets holding the keys its runs requested.  A bucket should stay a
+# comfortable task: raw rows are at most one per key and day, so 64
+# buckets hold tens of millions of rows each before this needs raising.
+RAW_BUCKETS = 64
+
+
+def key_bucket(key: str, buckets: int = RAW_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def touched_buckets(keys: DataFrame, key: str, buckets: int = RAW_BUCKETS) -> list[int]:
+    """Distinct buckets of a set of keys (at most ``buckets`` values)."""
+    return sorted(r[0] for r in keys.select(key_bucket(key, buckets)).distinct().collect())
+
+
 class ReplayStopped(RuntimeError):
     """Raised by a stop hook to interrupt a replay (used to test restarts)."""
 
@@ -130,18 +146,24 @@ def replay_feed(
     try:
         pending = rp.pending_runs(landing, _position(warehouse.current(table)))
         if not pending and not warehouse.exists(table):
-            warehouse.write(table, landed_empty(landed, schema), properties={"applied_through": None})
+            warehouse.write_buckets(
+                table, landed_empty(landed, schema), key_bucket(landing.key), None, properties={"applied_through": None}
+            )
         size = runs_per_commit or max(len(pending), 1)
         for done, start in enumerate(range(0, len(pending), size)):
             batch = pending[start : start + size]
             part = landing.restricted_to([run_id for _, run_id in batch])
-            existing = warehouse.read(table, schema) if warehouse.exists(table) else None
+            fresh_table = not warehouse.exists(table)
+            replaced = None if fresh_table else touched_buckets(rp.latest_accepted_runs(part), "key")
+            existing = None if fresh_table else warehouse.read_buckets(table, replaced, schema)
             new = rp.replay(part, load_time, existing).select(*schema.fieldNames())
             _record_counts(warehouse, rp.load_counts(part), [run_id for _, run_id in batch])
             last_started, last_run = batch[-1]
-            warehouse.write(
+            warehouse.write_buckets(
                 table,
                 new,
+                key_bucket(landing.key),
+                replaced,
                 properties={
                     "applied_through": [last_started.isoformat(), last_run],
                     "load_time": load_time.isoformat(),

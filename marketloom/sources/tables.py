@@ -8,7 +8,13 @@ half-written table.  Each table here is a folder of immutable versions::
     <root>/<table>/_commits/0000000001.json
 
 A version is written in full, read back and checked, and only then made
-visible by creating its commit file (an atomic rename).  Readers always
+visible by creating its commit file (an atomic rename).
+
+Keyed tables (raw tables replaced key by key) are bucketed: rows are
+hash-bucketed by key and a version's commit lists one folder per bucket.
+A write that replaces some keys rewrites only the buckets holding them
+and lists the other buckets' folders from the previous version, so the
+cost of a commit follows the keys it touches, not the table size.  Readers always
 open the newest committed version, so they never see a partial write; a
 failed check leaves the previous version current.  Commit files carry
 small properties (for example how far a replay got), which is what lets
@@ -18,9 +24,10 @@ an interrupted job resume.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.sources import fs
@@ -74,8 +81,22 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
+        if "buckets" in commit:
+            return self.read_buckets(name, None, schema, commit)
         return reader.parquet(commit["path"])
 
+    def read_buckets(
+        self, name: str, buckets: Iterable[int] | None, schema: StructType | None = None, commit: dict | None = None
+    ) -> DataFrame:
+        """Rows of the listed buckets of a bucketed table (all buckets for None)."""
+        commit = commit or self.current(name)
+        manifest = (commit or {}).get("buckets", {})
+        wanted = manifest if buckets is None else {str(b): manifest[str(b)] for b in buckets if str(b) in manifest}
+        table_schema = schema or (StructType.fromJson(commit["schema"]) if commit and "schema" in commit else None)
+        if not wanted:
+            return self.spark.createDataFrame([], table_schema)
+        return self.spark.read.schema(table_schema).parquet(*wanted.values())
+
     def _next_version(self, name: str) -> int:
         taken = [0]
         for entry in fs.list_names(self.spark, self.table_path(name)):
@@ -122,6 +143,52 @@ class Warehouse:
             self.before_commit_hook(name, path)
         record = {"version": version, "path": path, "table": name}
         record.update(properties or {})
+        return self._commit(name, version, record)
+
+    def _commit(self, name: str, version: int, record: dict) -> dict:
         fs.mkdirs(self.spark, self._commit_dir(name))
         fs.write_text(self.spark, f"{self._commit_dir(name)}/{version:010d}.json", json.dumps(record, default=str))
         return record
+
+    def write_buckets(
+        self,
+        name: str,
+        df: DataFrame,
+        bucket: Column,
+        replaced: Iterable[int] | None,
+        *,
+        properties: dict | None = None,
+        sort_within: list[str] | None = None,
+        before_commit: Callable[[str], None] | None = None,
+    ) -> dict:
+        """Commit ``df`` as the new content of the ``replaced`` buckets.
+
+        ``bucket`` computes each row's bucket; ``df`` must hold every row
+        of the replaced buckets (and only those).  Buckets not replaced
+        keep their folders from the current version; ``None`` replaces
+        all of them.  A replaced bucket left without rows disappears.
+        """
+        current = self.current(name)
+        manifest = dict((current or {}).get("buckets", {}))
+        if replaced is None:
+            manifest = {}
+        else:
+            for b in replaced:
+                manifest.pop(str(b), None)
+        version = self._next_version(name)
+        path = f"{self.table_path(name)}/v{version:010d}"
+        out = df.withColumn("_bucket", bucket)
+        out = out.repartition("_bucket")
+        if sort_within:
+            out = out.sortWithinPartitions("_bucket", *sort_within)
+        out.write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        for entry in fs.list_names(self.spark, path):
+            if entry.startswith("_bucket="):
+                manifest[entry.split("=", 1)[1]] = f"{path}/{entry}"
+        if before_commit is not None:
+            before_commit(path)
+        if self.before_commit_hook is not None:
+            self.before_commit_hook(name, path)
+        record = {"version": version, "path": path, "table": name, "buckets": manifest, "schema": df.schema.json()}
+        record.update(properties or {})
+        return self._commit(name, version, record)

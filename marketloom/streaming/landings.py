@@ -14,7 +14,8 @@ micro-batch (``foreachBatch``, checkpointed by Structured Streaming):
    applied run re-open it, so late data is never dropped;
 4. for the keys requested by newly completed runs, recomputes the
    latest accepted run among all complete runs and swaps those keys'
-   rows in the raw table, committing the new version atomically.
+   rows in the raw table, rewriting only the key buckets that hold them
+   and committing the new version atomically.
 
 Because step 4 chooses winners by ``(started_at, run_id)`` over every
 complete run, late runs fall into place; once everything has arrived
@@ -147,9 +148,11 @@ class LandingStream:
         )
         table = ingest.RAW_TABLES[self.feed]
         schema = ingest.RAW_SCHEMAS[self.feed]
-        existing = self.warehouse.read(table, schema)
+        # Only the buckets holding affected keys are read and rewritten.
+        replaced = ingest.touched_buckets(affected, "key")
+        existing = self.warehouse.read_buckets(table, replaced, schema)
         new = replay_keys(landing, self.load_time, existing, affected).select(*schema.fieldNames())
-        self.warehouse.write(table, new, sort_within=[landing.key, landing.date])
+        self.warehouse.write_buckets(table, new, ingest.key_bucket(landing.key), replaced, sort_within=[landing.key, landing.date])
         self.warehouse.write(applied_name, applied.unionByName(newly.select("run_id")).distinct())
         if self.on_update is not None:
             self.on_update(affected)

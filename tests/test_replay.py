@@ -155,3 +155,19 @@ def test_restricted_history_and_normalised_frames(spark, tmp_path):
     assert norm.count() == len(frames) - 1
     kept = norm.filter(F.col("symbol") == "ZZZ").first()
     assert kept.close is None and kept.volume is None
+
+
+def test_later_commits_rewrite_only_touched_buckets(spark, tmp_path):
+    symbols = [f"S{i:03d}" for i in range(40)]
+    runs = [run_row(1, "price_frames", datetime(2024, 1, 1), symbols), run_row(2, "price_frames", datetime(2024, 2, 1), ["S007"])]
+    frames = [frame_row(s, D[0], 1.0 + i, 1) for i, s in enumerate(symbols)] + [frame_row("S007", D[1], 99.0, 2)]
+    folder = write_landed(spark, new_folder(tmp_path), fetch_runs=runs, price_frames=frames)
+    landed = Landed.read(spark, folder)
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    table = ingest.replay_feed(warehouse, landed, "price_frames", LOAD, runs_per_commit=1)
+    first, second = warehouse.commits(ingest.RAW_TABLES["price_frames"])[-2:]
+    changed = {b for b, path in second["buckets"].items() if first["buckets"].get(b) != path}
+    assert changed == {str(ingest.touched_buckets(spark.createDataFrame([("S007",)], "key string"), "key")[0])}
+    assert len(second["buckets"]) == len(first["buckets"]) > 1
+    got = {(r.symbol, r.price_date): r.close for r in table.collect()}
+    assert len(got) == 40 and got[("S007", D[1])] == Decimal(99)
