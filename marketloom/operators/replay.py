@@ -269,3 +269,21 @@ def pending_runs(landing: FeedLanding, after: tuple[datetime, int] | None) -> li
         s, r = after
         runs = runs.filter((F.col("started_at") > F.lit(s)) | ((F.col("started_at") == F.lit(s)) & (F.col("run_id") > F.lit(r))))
     return [(row.started_at, row.run_id) for row in runs.orderBy("started_at", "run_id").collect()]
+
+
+def replace_by_key(target: DataFrame, batch: DataFrame, requested: DataFrame, key: str) -> DataFrame:
+    """Delete every row of each requested key, then insert the batch.
+
+    Keys come from the request, not the batch, so a requested key whose
+    batch is empty loses its rows; keys not requested stay as they are.
+    ``requested`` has one column named ``key``.
+    """
+    keys = requested.select(F.col(requested.columns[0]).alias(key)).distinct()
+    kept = target.join(keys, key, "left_anti")
+    return kept.unionByName(batch.join(keys, key, "left_semi"))
+
+
+def stamp_ingested_at(df: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Adds ``ingested_at``: the given load time, or the job's local time (one value per run)."""
+    value = F.lit(at).cast("timestamp_ntz") if at is not None else F.localtimestamp()
+    return df.withColumn("ingested_at", value)

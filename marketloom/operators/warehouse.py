@@ -43,6 +43,23 @@ def distinct_dates(df: DataFrame, date_col: str) -> DataFrame:
     return df.select(F.col(date_col).alias("full_date")).filter(F.col("full_date").isNotNull()).distinct()
 
 
+def insert_if_absent(target: DataFrame | None, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add batch rows whose key is unseen; existing rows always win.
+
+    Within the batch the first row per key (in no particular order) is
+    taken, as a conflicting insert would be skipped.
+    """
+    batch = batch.dropDuplicates(list(on))
+    if target is None:
+        return batch
+    return target.unionByName(batch.join(target.select(*on), list(on), "left_anti"))
+
+
+def order_by_date(df: DataFrame, date_col: str) -> DataFrame:
+    """Ascending date order for output; ties stay in no particular order."""
+    return df.orderBy(F.col(date_col).asc())
+
+
 def build_date_dimension(dates: DataFrame) -> DataFrame:
     """date_key, full_date, year, month, day, quarter for each given date."""
     d = F.col("full_date")

@@ -114,6 +114,42 @@ class Star:
         )
 
 
+def create_layer_tables(warehouse: Warehouse) -> None:
+    """Create the raw, staging and curated tables, empty, where missing."""
+    from pyspark.sql.types import DecimalType, LongType
+
+    price = DecimalType(38, 18)
+    measures = [
+        StructField("open", price),
+        StructField("high", price),
+        StructField("low", price),
+        StructField("close", price),
+        StructField("adjusted_close", price),
+        StructField("volume", LongType()),
+    ]
+    schemas = {
+        STAGING: StructType(
+            [StructField("source", StringType()), StructField("symbol", StringType()), StructField("price_date", DateType()), *measures]
+        ),
+        DIM_DATE: DIM_DATE_SCHEMA,
+        DIM_ASSET: DIM_ASSET_SCHEMA,
+        DIM_SERIES: DIM_SERIES_SCHEMA,
+        FACT_MARKET: StructType(
+            [StructField("date_key", IntegerType()), StructField("asset_key", IntegerType()), StructField("source", StringType()), *measures]
+        ),
+        FACT_MACRO: StructType(
+            [StructField("date_key", IntegerType()), StructField("macro_series_key", IntegerType()), StructField("value", price)]
+        ),
+    }
+    for feed, table in ingest.RAW_TABLES.items():
+        if not warehouse.exists(table):
+            empty = warehouse.spark.createDataFrame([], ingest.RAW_SCHEMAS[feed])
+            warehouse.write_buckets(table, empty, ingest.key_bucket(empty.columns[0]), None, properties={"applied_through": None})
+    for table, schema in schemas.items():
+        if not warehouse.exists(table):
+            warehouse.write(table, warehouse.spark.createDataFrame([], schema))
+
+
 def _completed(warehouse: Warehouse, load_time: datetime) -> list[str]:
     path = f"{warehouse.root}/{PROGRESS}"
     done = []

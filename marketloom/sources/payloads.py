@@ -53,6 +53,11 @@ def _repeats_date(elements: Column) -> Column:
     return F.size(F.array_distinct(dates)) < F.size(elements)
 
 
+def drop_missing_marker(df: DataFrame, col: str, marker: str = MISSING_MARKER) -> DataFrame:
+    """Drop placeholder observations; they are not kept as NULL values."""
+    return df.filter(~F.col(col).eqNullSafe(F.lit(marker)))
+
+
 def price_elements(body: Column) -> Column:
     """The answer's array elements as ARRAY<VARIANT>; NULL if not an array."""
     return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")

@@ -92,7 +92,7 @@ class Warehouse:
         commit = commit or self.current(name)
         manifest = (commit or {}).get("buckets", {})
         wanted = manifest if buckets is None else {str(b): manifest[str(b)] for b in buckets if str(b) in manifest}
-        table_schema = schema or (StructType.fromJson(commit["schema"]) if commit and "schema" in commit else None)
+        table_schema = schema or (StructType.fromJson(json.loads(commit["schema"])) if commit and "schema" in commit else None)
         if not wanted:
             return self.spark.createDataFrame([], table_schema)
         return self.spark.read.schema(table_schema).parquet(*wanted.values())
