@@ -162,8 +162,12 @@ def replay_keys(landing: rp.FeedLanding, load_time: datetime, existing: DataFram
     """``existing`` with the rows of ``keys`` recomputed from the landing's runs."""
     keys = keys.withColumnRenamed("key", landing.key)
     winners = rp.latest_accepted_runs(landing).withColumnRenamed("key", landing.key).join(keys, landing.key, "left_semi")
+    # Winners come from run metadata; reading only their runs' partitions of
+    # the landing log keeps the scan proportional to the keys replaced.
+    run_ids = [r.run_id for r in winners.select("run_id").distinct().collect()]
     fresh = (
-        landing.rows.join(winners, ["run_id", landing.key], "left_semi")
+        landing.rows.filter(F.col("run_id").isin(run_ids))
+        .join(winners, ["run_id", landing.key], "left_semi")
         .dropDuplicates([landing.key, landing.date])
         .select(*landing.table_columns)
         .withColumn("ingested_at", F.lit(load_time).cast("timestamp_ntz"))
