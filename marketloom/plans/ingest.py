@@ -176,6 +176,8 @@ def replay_feed(
     finally:
         for df in cached:
             df.unpersist()
+    for name in (table, LOAD_COUNTS_TABLE, QUARANTINE_TABLE):
+        warehouse.release_superseded(name)
     return warehouse.read(table, schema)
 
 

@@ -44,6 +44,8 @@ class Warehouse:
         # Called as hook(table, version_path) right before any commit; a
         # hook that raises simulates a crash between writing and committing.
         self.before_commit_hook: Callable[[str, str], None] | None = None
+        # Version folders this object wrote, per table: the only ones it may remove.
+        self._written: dict[str, list[str]] = {}
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -102,8 +104,38 @@ class Warehouse:
         for entry in fs.list_names(self.spark, self.table_path(name)):
             if entry.startswith("v") and entry[1:].isdigit():
                 taken.append(int(entry[1:]))
+        for entry in fs.list_names(self.spark, self._commit_dir(name)):
+            stem = entry.split(".")[0]
+            if stem.isdigit():
+                taken.append(int(stem))
         return max(taken) + 1
 
+    def release_superseded(self, name: str) -> None:
+        """Remove folders of versions this object wrote that the current version no longer uses.
+
+        Only versions written through this object (in this run) are
+        touched; bucket folders still listed by the current version stay.
+        Call it once no DataFrame of this run reads an older version.
+        """
+        current = self.current(name)
+        if current is None:
+            return
+        in_use = set(current.get("buckets", {}).values()) or {current["path"]}
+        remaining = []
+        for path in self._written.get(name, []):
+            if path == current["path"]:
+                remaining.append(path)
+                continue
+            used = [p for p in in_use if p.startswith(path + "/")]
+            if not used:
+                fs.delete_tree(self.spark, path)
+                continue
+            for entry in fs.list_names(self.spark, path):
+                if entry.startswith("_bucket=") and f"{path}/{entry}" not in in_use:
+                    fs.delete_tree(self.spark, f"{path}/{entry}")
+            remaining.append(path)
+        self._written[name] = remaining
+
     def write(
         self,
         name: str,
@@ -146,6 +178,7 @@ class Warehouse:
         return self._commit(name, version, record)
 
     def _commit(self, name: str, version: int, record: dict) -> dict:
+        self._written.setdefault(name, []).append(record["path"])
         fs.mkdirs(self.spark, self._commit_dir(name))
         fs.write_text(self.spark, f"{self._commit_dir(name)}/{version:010d}.json", json.dumps(record, default=str))
         return record

@@ -92,6 +92,16 @@ class LandingStream:
             self._summarise(touched)
             self._reopen(touched)
         self.apply(final=False)
+        self.release()
+
+    def release(self) -> None:
+        """Drop table versions this stream wrote and no longer reads."""
+        for name in (
+            SUMMARY_TABLE.format(feed=self.feed),
+            APPLIED_TABLE.format(feed=self.feed),
+            ingest.RAW_TABLES[self.feed],
+        ):
+            self.warehouse.release_superseded(name)
 
     def _reopen(self, run_ids: list[int]) -> None:
         """Rows arrived for runs already applied: apply them again from the log."""

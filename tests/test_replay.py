@@ -171,3 +171,17 @@ def test_later_commits_rewrite_only_touched_buckets(spark, tmp_path):
     assert len(second["buckets"]) == len(first["buckets"]) > 1
     got = {(r.symbol, r.price_date): r.close for r in table.collect()}
     assert len(got) == 40 and got[("S007", D[1])] == Decimal(99)
+
+
+def test_superseded_versions_of_this_run_are_released(spark, tmp_path):
+    runs, frames = _frames_case()
+    folder = write_landed(spark, new_folder(tmp_path), fetch_runs=runs, price_frames=frames)
+    landed = Landed.read(spark, folder)
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    table = ingest.replay_feed(warehouse, landed, "price_frames", LOAD, runs_per_commit=1)
+    name = ingest.RAW_TABLES["price_frames"]
+    current = warehouse.current(name)
+    kept = [v for v in (tmp_path / "wh" / name).iterdir() if v.name.startswith("v")]
+    for v in kept:
+        assert any(p.startswith(str(v)) for p in current["buckets"].values()) or str(v) == current["path"]
+    assert _rows(table) == brute_force_frames(runs, frames)
