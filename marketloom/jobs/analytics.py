@@ -55,7 +55,8 @@ def return_correlation_with_target(spark: SparkSession, landed_dir: str) -> Data
     The target's monthly series is one row per month, so it is broadcast
     to every symbol's rows.
     """
-    monthly = market(spark, landed_dir).monthly.filter(F.col("monthly_return").isNotNull())
+    all_months = market(spark, landed_dir).monthly
+    monthly = all_months.filter(F.col("monthly_return").isNotNull())
     target = calendar_broadcast(
         monthly.filter(F.col("symbol") == TARGET_SYMBOL).select("month_end", F.col("monthly_return").alias("t"))
     )
@@ -66,8 +67,11 @@ def return_correlation_with_target(spark: SparkSession, landed_dir: str) -> Data
         F.stddev_pop("monthly_return").alias("sd_s"),
         F.stddev_pop("t").alias("sd_t"),
     )
+    symbols = all_months.filter(F.col("symbol") != TARGET_SYMBOL).select("symbol").distinct()
     ok = (F.col("months") >= 2) & (F.col("sd_s") > 0) & (F.col("sd_t") > 0)
-    return agg.select("symbol", "months", F.when(ok, F.col("c")).alias("correlation"))
+    return symbols.join(agg, "symbol", "left").select(
+        "symbol", F.coalesce("months", F.lit(0)).cast("long").alias("months"), F.when(ok, F.col("c")).alias("correlation")
+    )
 
 
 def price_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:
