@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_end
-from marketloom.functions.numeric import ratio_minus_one
-
 from marketloom.operators import timeseries as ts
 from marketloom.operators.joins import calendar_broadcast
 from marketloom.operators.warehouse import first_entries
@@ -74,19 +72,14 @@ def market_block(history: DataFrame, index_symbol: str) -> MarketBlock:
     """
     prices = ts.priced_dates(history)
     calendar = ts.calendar_prices(prices, index_symbol)
-    w_day = Window.partitionBy("symbol").orderBy("full_date")
-    daily = calendar.select(
-        "symbol", "full_date", "price", ratio_minus_one(F.col("price"), F.lag("price").over(w_day)).alias("daily_return")
-    )
+    daily = ts.daily_returns(calendar)
     monthly_aggs = daily.groupBy("symbol", month_end(F.col("full_date")).alias("month_end")).agg(
-        F.max_by("price", F.when(F.col("price").isNotNull(), F.col("full_date"))).alias("month_close"),
-        (F.stddev_samp("daily_return") * F.sqrt(F.lit(float(ts.TRADING_DAYS_PER_MONTH)))).alias("volatility"),
+        ts.last_non_null("price", "full_date").alias("month_close"),
+        ts.realized_volatility("daily_return").alias("volatility"),
     )
     bounds = calendar.groupBy("symbol").agg(F.min("full_date").alias("first"), F.max("full_date").alias("last"))
     spine = ts.spine_from_bounds(bounds, None, None)
-    months = spine.join(monthly_aggs, ["symbol", "month_end"], "left")
-    w_month = Window.partitionBy("symbol").orderBy("month_end")
-    months = months.withColumn("monthly_return", ratio_minus_one(F.col("month_close"), F.lag("month_close").over(w_month)))
+    months = ts.period_returns(spine.join(monthly_aggs, ["symbol", "month_end"], "left"), "month_close")
     index_level = calendar_broadcast(
         monthly_aggs.filter(F.col("symbol") == index_symbol).select("month_end", F.col("month_close").alias("index_level"))
     )

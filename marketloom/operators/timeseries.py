@@ -89,57 +89,35 @@ def calendar_prices(prices: DataFrame, index_entity: str, key: str = "symbol", d
     return both.groupBy(key, date_col).agg(F.max("price").alias("price"))
 
 
-def daily_returns(prices: DataFrame, calendars: DataFrame, key: str = "symbol", date_col: str = "full_date") -> DataFrame:
-    """key, date, daily_return = p(t) / p(t') - 1 over each entity's calendar.
+def daily_returns(calendar: DataFrame, key: str = "symbol", date_col: str = "full_date", price: str = "price") -> DataFrame:
+    """Adds daily_return = p(t) / p(t') - 1 over each entity's calendar.
 
     t' is the previous calendar date.  Prices are never carried forward:
     a date where the entity has no price makes that date's and the next
     date's return NULL, as does a zero previous price.
     """
     w = Window.partitionBy(key).orderBy(date_col)
-    joined = calendars.join(prices.select(key, date_col, "price"), [key, date_col], "left")
-    return joined.select(key, date_col, ratio_minus_one(F.col("price"), F.lag("price").over(w)).alias("daily_return"))
+    return calendar.withColumn("daily_return", ratio_minus_one(F.col(price), F.lag(price).over(w)))
 
 
-def resample_month_last(prices: DataFrame, spine: DataFrame, key: str = "symbol", date_col: str = "full_date", out: str = "month_close") -> DataFrame:
-    """key, month_end, last non-NULL price of each spine month (NULL if none).
+def last_non_null(value: str, order: str) -> F.Column:
+    """Aggregate: ``value`` at the latest ``order`` among rows where it is not NULL.
 
     The ordering column is masked where the value is NULL, so a NULL on
-    the month's last date never hides an earlier value.
+    the period's last date never hides an earlier value.
     """
-    monthly = (
-        prices.filter(F.col("price").isNotNull())
-        .groupBy(key, month_end(F.col(date_col)).alias("month_end"))
-        .agg(F.max_by("price", date_col).alias(out))
-    )
-    return spine.join(monthly, [key, "month_end"], "left")
+    return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order)))
 
 
-def period_returns(series: DataFrame, value: str, key: str = "symbol", period: str = "month_end", out: str = "monthly_return") -> DataFrame:
-    """key, period, value / previous period's value - 1 (no filling of gaps)."""
-    w = Window.partitionBy(key).orderBy(period)
-    return series.select(key, period, ratio_minus_one(F.col(value), F.lag(value).over(w)).alias(out))
+def realized_volatility(returns: str = "daily_return", periods: int = TRADING_DAYS_PER_MONTH) -> F.Column:
+    """Aggregate: sample deviation of the returns × sqrt(periods); NULL below two returns."""
+    return F.stddev_samp(returns) * F.sqrt(F.lit(float(periods)))
 
 
-def realized_volatility(
-    returns: DataFrame,
-    spine: DataFrame,
-    key: str = "symbol",
-    date_col: str = "full_date",
-    periods: int = TRADING_DAYS_PER_MONTH,
-) -> DataFrame:
-    """key, month_end, sample deviation of the month's daily returns × sqrt(periods).
-
-    NULL with fewer than two returns.  A month's first return may reach
-    back to the previous month's last price; it counts in the month it is
-    dated.
-    """
-    monthly = (
-        returns.filter(F.col("daily_return").isNotNull())
-        .groupBy(key, month_end(F.col(date_col)).alias("month_end"))
-        .agg((F.stddev_samp("daily_return") * F.sqrt(F.lit(float(periods)))).alias("volatility"))
-    )
-    return spine.join(monthly, [key, "month_end"], "left")
+def period_returns(series: DataFrame, value: str, key: str = "symbol", period: str = "month_end", out: str = "monthly_return") -> DataFrame:
+    """Adds ``out`` = value / previous period's value - 1 (no filling of gaps)."""
+    w = Window.partitionBy(key).orderBy(period)
+    return series.withColumn(out, ratio_minus_one(F.col(value), F.lag(value).over(w)))
 
 
 def lead_values(series: DataFrame, value: str, out: str, key: str | None = "symbol", order: str = "month_end", n: int = 1) -> DataFrame:

@@ -54,3 +54,21 @@ def test_rolling_origin_matches_brute_force(spark, data_dir):
         r = got[str(data.month_end[m])]
         assert r.n_fit == m
         assert r.prediction == pytest.approx(_ridge_predict(x[:m], y[:m], x[m : m + 1])[0], abs=1e-8)
+
+
+def test_return_percentiles_within_rank_tolerance(spark, data_dir):
+    from marketloom.jobs import analytics
+
+    folder = f"{data_dir}/sf0.01"
+    got = {r.symbol: r for r in analytics.approx_return_quantiles(spark, folder).collect()}
+    daily = jt.market(spark, folder).daily.toPandas().dropna()
+    assert set(got) == set(daily.symbol)
+    for symbol, g in daily.groupby("symbol"):
+        values = np.sort(g.daily_return.to_numpy())
+        n = len(values)
+        r = got[symbol]
+        assert r.n == n
+        for q, v in [(0.01, r.p01), (0.05, r.p05), (0.5, r.p50), (0.95, r.p95), (0.99, r.p99)]:
+            ranks = np.nonzero(values == v)[0] + 1
+            target = np.ceil(q * n)
+            assert ranks.size and np.min(np.abs(ranks - target)) <= max(0.01 * n, 1), (symbol, q)
