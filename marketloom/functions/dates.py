@@ -44,8 +44,3 @@ def month_ends_between(first: Column, last: Column) -> Column:
     """
     starts = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH"))
     return F.transform(starts, lambda s: F.last_day(s))
-
-
-def months_between_ends(later: Column, earlier: Column) -> Column:
-    """Whole months from one month end to another (both inclusive labels)."""
-    return (F.year(later) * 12 + F.month(later)) - (F.year(earlier) * 12 + F.month(earlier))

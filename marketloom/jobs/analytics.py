@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.jobs.timeseries import market
-from marketloom.jobs.warehouse import TARGET_SYMBOL, built_warehouse, star
+from marketloom.jobs.warehouse import TARGET_SYMBOL, star
 from marketloom.operators import replay as rp
 from marketloom.operators import warehouse as wh
 from marketloom.operators.joins import calendar_broadcast
@@ -159,7 +159,3 @@ def macro_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
             (F.col("new_value") - F.col("previous_value")).cast("decimal(38,18)").alias("revision"),
         )
     )
-
-
-def warehouse_root(spark: SparkSession, landed_dir: str) -> str:
-    return built_warehouse(spark, landed_dir)[0].root

@@ -24,7 +24,6 @@ the table equals the batch replay of the same landings.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -209,7 +208,3 @@ def landed_stream(spark: SparkSession, landed_dir: str, feed: str, files_per_bat
     if not fs.is_dir(spark, path):
         path = path[:-1] + "[t]"
     return spark.readStream.schema(SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-def describe(stream: LandingStream) -> str:
-    return json.dumps({"feed": stream.feed, "log": stream.log_path, "lateness_s": stream.lateness.total_seconds()})
