@@ -84,7 +84,7 @@ def compare_specifications(spark: SparkSession, landed_dir: str) -> DataFrame:
     """
     warehouse, _ = built_warehouse(spark, landed_dir)
     metrics = comparison(spark, landed_dir).metrics()
-    rp.write_results_csv(metrics, f"{warehouse.root}/results/model_metrics")
+    rp.publish_results_csv(warehouse, "results.model_metrics", metrics)
     return metrics
 
 
@@ -92,7 +92,7 @@ def prediction_table(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Test-month predictions of all six pairs beside the actual next-month return."""
     warehouse, _ = built_warehouse(spark, landed_dir)
     table = comparison(spark, landed_dir).prediction_table()
-    rp.write_results_csv(table, f"{warehouse.root}/results/predictions")
+    rp.publish_results_csv(warehouse, "results.predictions", table)
     return table
 
 
@@ -100,13 +100,13 @@ def publish_model_results(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Write metrics and predictions as CSV and read the metrics back typed."""
     warehouse, _ = built_warehouse(spark, landed_dir)
     c = comparison(spark, landed_dir)
-    folder = f"{warehouse.root}/published"
-    rp.write_results_csv(c.metrics(), f"{folder}/model_metrics")
+    metrics_path = rp.publish_results_csv(warehouse, "results.model_metrics", c.metrics())
     table = c.prediction_table()
-    rp.write_results_csv(table, f"{folder}/predictions")
-    predictions = rp.read_results_csv(spark, f"{folder}/predictions", rp.predictions_schema(table.columns))
-    predictions.count()
-    return rp.read_results_csv(spark, f"{folder}/model_metrics", rp.METRICS_SCHEMA)
+    predictions_path = rp.publish_results_csv(warehouse, "results.predictions", table)
+    predictions = rp.read_results_csv(spark, predictions_path, rp.predictions_schema(table.columns))
+    if predictions.filter(F.col("date").isNull()).limit(1).count():
+        raise ValueError("prediction dates did not parse back as dates")
+    return rp.read_results_csv(spark, metrics_path, rp.METRICS_SCHEMA)
 
 
 def metric_matrix(spark: SparkSession, landed_dir: str, metric: str = "RMSE") -> DataFrame:

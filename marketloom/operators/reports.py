@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from marketloom.functions.ordering import label_rank
+from marketloom.sources.tables import Warehouse
 
 
 class DuplicateReportRow(RuntimeError):
@@ -88,9 +89,14 @@ def predictions_schema(columns: Sequence[str]) -> StructType:
     )
 
 
-def write_results_csv(df: DataFrame, path: str) -> None:
-    """One header CSV file (results are report-sized), replacing earlier output."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+def publish_results_csv(warehouse: Warehouse, name: str, df: DataFrame) -> str:
+    """Commit ``df`` as the next version of a result table stored as header CSV.
+
+    Results are report-sized, so each version is one file with a header
+    row and no index column.  Readers of the table see the newest
+    version; earlier publications are superseded, never overwritten.
+    """
+    return warehouse.write(name, df.coalesce(1), fmt="csv")["path"]
 
 
 def read_results_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

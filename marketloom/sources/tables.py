@@ -84,6 +84,8 @@ class Warehouse:
             reader = reader.schema(schema)
         if "buckets" in commit:
             return self.read_buckets(name, None, schema, commit)
+        if commit.get("format") == "csv":
+            return reader.option("header", True).csv(commit["path"])
         return reader.parquet(commit["path"])
 
     def read_buckets(
@@ -144,6 +146,7 @@ class Warehouse:
         properties: dict | None = None,
         sort_within: list[str] | None = None,
         before_commit: Callable[[str], None] | None = None,
+        fmt: str = "parquet",
     ) -> dict:
         """Write ``df`` as the table's next version and commit it.
 
@@ -160,8 +163,12 @@ class Warehouse:
         out = df
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        out.write.mode("errorifexists").parquet(path)
-        written = self.spark.read.schema(df.schema).parquet(path)
+        if fmt == "csv":
+            out.write.mode("errorifexists").option("header", True).csv(path)
+            written = self.spark.read.schema(df.schema).option("header", True).csv(path)
+        else:
+            out.write.mode("errorifexists").parquet(path)
+            written = self.spark.read.schema(df.schema).parquet(path)
         if check is not None:
             try:
                 check(written)
@@ -172,7 +179,7 @@ class Warehouse:
             before_commit(path)
         if self.before_commit_hook is not None:
             self.before_commit_hook(name, path)
-        record = {"version": version, "path": path, "table": name}
+        record = {"version": version, "path": path, "table": name, "format": fmt}
         record.update(properties or {})
         return self._commit(name, version, record)
 

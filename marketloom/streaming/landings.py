@@ -4,10 +4,11 @@ Landed rows arrive in any order: a run's rows may be split across
 micro-batches and runs may land after later-started runs.  Each
 micro-batch (``foreachBatch``, checkpointed by Structured Streaming):
 
-1. appends its rows to a landing log partitioned by run, under a folder
-   named by the batch id, so a replayed batch overwrites itself;
+1. appends its rows to a landing log (a versioned table bucketed by batch
+   id, sorted by run), so a replayed batch replaces its own bucket and a
+   crashed attempt's files are never read;
 2. re-summarises only the runs it touched (rows per key, rejection
-   flags), reading just those runs' partitions of the log;
+   flags), reading just those runs' rows of the log;
 3. marks runs complete once every requested key has landed, or once the
    event-time watermark (newest ``fetched_at`` seen minus the allowed
    lateness) has passed the run's start; rows arriving later for an
@@ -39,6 +40,7 @@ from marketloom.sources import fs
 from marketloom.sources.landed import FEED_FRAMES, SCHEMAS
 from marketloom.sources.tables import Warehouse
 
+LOG_TABLE = "stream.{feed}.log"
 SUMMARY_TABLE = "stream.{feed}.run_summaries"
 APPLIED_TABLE = "stream.{feed}.applied_runs"
 
@@ -55,18 +57,18 @@ class LandingStream:
     on_update: Callable[[DataFrame], None] | None = None  # receives the replaced keys
 
     @property
-    def log_path(self) -> str:
-        return f"{self.warehouse.root}/stream.{self.feed}.log"
+    def log_name(self) -> str:
+        return LOG_TABLE.format(feed=self.feed)
 
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
     def log(self) -> DataFrame | None:
-        if not fs.exists(self.spark, self.log_path):
+        """Every landed row received so far (sorted by run, so run filters prune)."""
+        if not self.warehouse.exists(self.log_name):
             return None
-        schema = StructType([*SCHEMAS[self.feed].fields, StructField("batch", LongType())])
-        return self.spark.read.schema(schema).parquet(self.log_path)
+        return self.warehouse.read_buckets(self.log_name, None, SCHEMAS[self.feed])
 
     def landing(self, rows: DataFrame) -> rp.FeedLanding:
         if self.feed == FEED_FRAMES:
@@ -80,12 +82,10 @@ class LandingStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch: log it, summarise touched runs, apply completed runs."""
         rows = batch.select(*SCHEMAS[self.feed].fieldNames())
-        (
-            rows.withColumn("batch", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .partitionBy("run_id")
-            .parquet(f"{self.log_path}/batch={batch_id}")
-        )
+        # The log is a table bucketed by batch id: a replayed batch commits a
+        # new folder for its bucket, and a crashed attempt's folder is never
+        # read.  Rows are sorted by run so Parquet statistics prune run filters.
+        self.warehouse.write_buckets(self.log_name, rows, F.lit(batch_id), [batch_id], sort_within=["run_id"])
         touched = [r.run_id for r in rows.select("run_id").distinct().collect()]
         if touched:
             self._summarise(touched)
@@ -96,6 +96,7 @@ class LandingStream:
     def release(self) -> None:
         """Drop table versions this stream wrote and no longer reads."""
         for name in (
+            self.log_name,
             SUMMARY_TABLE.format(feed=self.feed),
             APPLIED_TABLE.format(feed=self.feed),
             ingest.RAW_TABLES[self.feed],
@@ -110,7 +111,7 @@ class LandingStream:
             self.warehouse.write(name, applied.filter(~F.col("run_id").isin(run_ids)))
 
     def _summarise(self, run_ids: list[int]) -> None:
-        log = self.log().filter(F.col("run_id").isin(run_ids)).drop("batch")
+        log = self.log().filter(F.col("run_id").isin(run_ids))
         latest = log.groupBy("run_id").agg(F.max("fetched_at").alias("run_fetched_at"))
         fresh = self.landing(log).key_stats.join(latest, "run_id", "left")
         name = SUMMARY_TABLE.format(feed=self.feed)
@@ -146,7 +147,7 @@ class LandingStream:
             return
         all_complete = [r.run_id for r in complete.collect()]
         log = self.log()
-        rows = log.drop("batch") if log is not None else self.spark.createDataFrame([], SCHEMAS[self.feed])
+        rows = log if log is not None else self.spark.createDataFrame([], SCHEMAS[self.feed])
         landing = self.landing(rows).restricted_to(all_complete)
         if summaries is not None:
             landing.key_stats = summaries.filter(F.col("run_id").isin(all_complete)).select("run_id", "key", "rows", "faulty")
@@ -171,8 +172,8 @@ def replay_keys(landing: rp.FeedLanding, load_time: datetime, existing: DataFram
     """``existing`` with the rows of ``keys`` recomputed from the landing's runs."""
     keys = keys.withColumnRenamed("key", landing.key)
     winners = rp.latest_accepted_runs(landing).withColumnRenamed("key", landing.key).join(keys, landing.key, "left_semi")
-    # Winners come from run metadata; reading only their runs' partitions of
-    # the landing log keeps the scan proportional to the keys replaced.
+    # Winners come from run metadata; filtering the landing log to their
+    # runs keeps the rows read proportional to the keys replaced.
     run_ids = [r.run_id for r in winners.select("run_id").distinct().collect()]
     fresh = (
         landing.rows.filter(F.col("run_id").isin(run_ids))

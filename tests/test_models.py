@@ -105,3 +105,21 @@ def test_comparison_runs_end_to_end(spark):
         assert np.isfinite(r.RMSE) and r.MAE <= r.RMSE + 1e-12 and r.R2 <= 1.0
     table = c.prediction_table()
     assert table.count() == 6 and len(table.columns) == 8
+
+
+def test_results_csv_round_trip(spark, tmp_path):
+    from datetime import date
+
+    from marketloom.operators import reports as rp
+    from marketloom.sources.tables import Warehouse
+
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    metrics = spark.createDataFrame([("Levels", "Ridge regression", 0.1, 0.05, -0.2)], rp.METRICS_SCHEMA)
+    first = rp.publish_results_csv(warehouse, "results.model_metrics", metrics)
+    second = rp.publish_results_csv(warehouse, "results.model_metrics", metrics)
+    assert first != second
+    back = rp.read_results_csv(spark, second, rp.METRICS_SCHEMA).collect()
+    assert [tuple(r) for r in back] == [("Levels", "Ridge regression", 0.1, 0.05, -0.2)]
+    preds = spark.createDataFrame([(date(2020, 1, 31), 0.01, 0.02)], "date date, actual_return double, levels_ridge_prediction double")
+    path = rp.publish_results_csv(warehouse, "results.predictions", preds)
+    assert rp.read_results_csv(spark, path, rp.predictions_schema(preds.columns)).first().date == date(2020, 1, 31)
