@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import date_key, date_parts
 from marketloom.operators.joins import calendar_broadcast
+from marketloom.session import shared_folder
 from marketloom.sources.frames import MEASURES
 
 # Vendor tags of the two price feeds in the staging table.
@@ -99,11 +100,13 @@ def consecutive_numbers(df: DataFrame, order: Sequence[str], out: str, offset: i
     Rows are range-partitioned and sorted by ``order``; one small job
     counts the rows of each partition, and each row's number is its rank
     inside its partition plus the rows of all earlier partitions.  The
-    partitioned rows are persisted so both passes see the same layout.
-    ``order`` must make the order total.
+    partitioned rows are checkpointed to the shared folder so both passes
+    see the same layout, even after a lost executor.  ``order`` must make
+    the order total.
     """
+    shared_folder(df.sparkSession)  # checkpoints go to the cluster's shared folder
     cols = [F.col(c).asc_nulls_last() for c in order]
-    parts = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn("_part", F.spark_partition_id()).persist()
+    parts = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = sorted((r["_part"], r["n"]) for r in parts.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
     starts, running = [], offset
     for part, n in counts:
