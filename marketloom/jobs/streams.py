@@ -50,6 +50,12 @@ def stream_price_landings(spark: SparkSession, landed_dir: str) -> DataFrame:
     return warehouse.read(ingest.RAW_TABLES[FEED_FRAMES], ingest.RAW_PRICES)
 
 
+def stream_quarantine(warehouse: Warehouse, feed: str) -> DataFrame | None:
+    """Invalid answers the stream of ``feed`` set aside, with their bodies."""
+    name = ls.QUARANTINE_TABLE.format(feed=feed)
+    return warehouse.read(name) if warehouse.exists(name) else None
+
+
 def stream_payload_landings(spark: SparkSession, landed_dir: str) -> DataFrame:
     """JSON-vendor raw table maintained from the stream of landed answers."""
     warehouse = run_landing_stream(spark, landed_dir, FEED_PRICE_PAYLOADS)

@@ -41,6 +41,7 @@ from marketloom.sources.landed import FEED_FRAMES, SCHEMAS
 from marketloom.sources.tables import Warehouse
 
 LOG_TABLE = "stream.{feed}.log"
+QUARANTINE_TABLE = "stream.{feed}.quarantine"
 SUMMARY_TABLE = "stream.{feed}.run_summaries"
 APPLIED_TABLE = "stream.{feed}.applied_runs"
 
@@ -86,6 +87,12 @@ class LandingStream:
         # new folder for its bucket, and a crashed attempt's folder is never
         # read.  Rows are sorted by run so Parquet statistics prune run filters.
         self.warehouse.write_buckets(self.log_name, rows, F.lit(batch_id), [batch_id], sort_within=["run_id"])
+        if self.feed != FEED_FRAMES:
+            # Invalid answers are set aside as they arrive, with their bodies.
+            invalid = self.landing(rows).quarantine()
+            self.warehouse.write_buckets(
+                QUARANTINE_TABLE.format(feed=self.feed), invalid, F.lit(batch_id), [batch_id], sort_within=["run_id"]
+            )
         touched = [r.run_id for r in rows.select("run_id").distinct().collect()]
         if touched:
             self._summarise(touched)
@@ -97,6 +104,7 @@ class LandingStream:
         """Drop table versions this stream wrote and no longer reads."""
         for name in (
             self.log_name,
+            QUARANTINE_TABLE.format(feed=self.feed),
             SUMMARY_TABLE.format(feed=self.feed),
             APPLIED_TABLE.format(feed=self.feed),
             ingest.RAW_TABLES[self.feed],
