@@ -25,7 +25,10 @@ from marketloom.sources.tables import Warehouse
 TARGET_SYMBOL = "BRDX"
 INDEX_SYMBOL = "^VLTX"
 
-_BUILT: dict[tuple, tuple[Warehouse, Landed]] = {}
+# Warehouse roots built from a landed folder, by the folder's contents.
+# The tables are files in the shared folder, so a later session reopens
+# the same warehouse instead of rebuilding it.
+_BUILT: dict[tuple, str] = {}
 
 
 def _fingerprint(spark: SparkSession, landed_dir: str) -> tuple:
@@ -38,13 +41,15 @@ def _fingerprint(spark: SparkSession, landed_dir: str) -> tuple:
 
 def built_warehouse(spark: SparkSession, landed_dir: str, load_time: datetime | None = None) -> tuple[Warehouse, Landed]:
     """A warehouse refreshed from ``landed_dir`` (reused while the landings are unchanged)."""
-    key = (id(spark), landed_dir, load_time, _fingerprint(spark, landed_dir))
-    if key not in _BUILT:
-        landed = Landed.read(spark, landed_dir)
-        warehouse = Warehouse(spark, new_warehouse_root(spark, "warehouse"))
-        rf.build_warehouse(warehouse, landed, load_time or ingest.default_load_time(landed))
-        _BUILT[key] = (warehouse, landed)
-    return _BUILT[key]
+    key = (landed_dir, load_time, _fingerprint(spark, landed_dir))
+    landed = Landed.read(spark, landed_dir)
+    root = _BUILT.get(key)
+    if root is not None and fs.exists(spark, root):
+        return Warehouse(spark, root), landed
+    warehouse = Warehouse(spark, new_warehouse_root(spark, "warehouse"))
+    rf.build_warehouse(warehouse, landed, load_time or ingest.default_load_time(landed))
+    _BUILT[key] = warehouse.root
+    return warehouse, landed
 
 
 def star(spark: SparkSession, landed_dir: str) -> rf.Star:
@@ -226,7 +231,7 @@ def refresh_warehouse(spark: SparkSession, landed_dir: str, load_time: datetime
     warehouse = Warehouse(spark, new_warehouse_root(spark, "refresh"))
     report = rf.refresh_warehouse(warehouse, landed, load_time or ingest.default_load_time(landed))
     # Later jobs of this session over the same landings read this warehouse.
-    _BUILT.setdefault((id(spark), landed_dir, load_time, _fingerprint(spark, landed_dir)), (warehouse, landed))
+    _BUILT.setdefault((landed_dir, load_time, _fingerprint(spark, landed_dir)), warehouse.root)
     return report
 
 
