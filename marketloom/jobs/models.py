@@ -138,13 +138,24 @@ def ordered_metric_report(spark: SparkSession, landed_dir: str) -> DataFrame:
 # ------------------------------------------------------ per-asset and rolling
 
 
+_PER_ASSET: dict[tuple, DataFrame] = {}
+
+
 def per_asset_tables(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """symbol, month_end, split, Levels features, target for every symbol."""
-    block = market(spark, landed_dir)
-    lagged = macro(spark, landed_dir, core_transforms(spark, landed_dir)).lagged
-    wide = ft.wide_macro_features(lagged)
-    data = ft.per_symbol_dataset(block.features, wide, ft.SPECIFICATIONS["Levels"])
-    return ft.chronological_split(data, key="symbol")
+    """symbol, month_end, split, Levels features, target for every symbol.
+
+    One row per symbol and month, checkpointed once per warehouse: the
+    per-symbol fits read it several times.
+    """
+    warehouse, _ = built_warehouse(spark, landed_dir)
+    key = (id(spark), warehouse.root)
+    if key not in _PER_ASSET:
+        block = market(spark, landed_dir)
+        lagged = macro(spark, landed_dir, core_transforms(spark, landed_dir)).lagged
+        wide = ft.wide_macro_features(lagged)
+        data = ft.per_symbol_dataset(block.features, wide, ft.SPECIFICATIONS["Levels"])
+        _PER_ASSET[key] = ft.chronological_split(data, key="symbol").checkpoint()
+    return _PER_ASSET[key]
 
 
 def ridge_per_asset(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -18,8 +18,29 @@ def vendor_history(spark: SparkSession, landed_dir: str, source: str = wh.SOURCE
     return wh.market_history(s.fact_market, s.dim_date, s.dim_asset, None, source)
 
 
+_MONTHLY: dict[tuple, DataFrame] = {}
+
+
 def market(spark: SparkSession, landed_dir: str) -> ft.MarketBlock:
-    return ft.market_block(vendor_history(spark, landed_dir), INDEX_SYMBOL)
+    """The frame vendor's market block for every symbol.
+
+    Its monthly part (one row per symbol and month) feeds many reports, so
+    it is checkpointed to the shared folder once per warehouse; daily
+    series stay lazy.
+    """
+    warehouse, _ = built_warehouse(spark, landed_dir)
+    block = ft.market_block(vendor_history(spark, landed_dir), INDEX_SYMBOL)
+    key = (id(spark), warehouse.root)
+    if key not in _MONTHLY:
+        monthly = block.month_close.join(block.features, ["symbol", "month_end"])
+        _MONTHLY[key] = monthly.checkpoint()
+    months = _MONTHLY[key]
+    block.spine = months.select("symbol", "month_end")
+    block.month_close = months.select("symbol", "month_end", "month_close")
+    block.monthly = months.select("symbol", "month_end", "monthly_return")
+    block.volatility = months.select("symbol", "month_end", "volatility")
+    block.features = months.select("symbol", "month_end", "monthly_return", "volatility", "index_level")
+    return block
 
 
 def macro(spark: SparkSession, landed_dir: str, transforms: DataFrame | None = None) -> ft.MacroBlock:
