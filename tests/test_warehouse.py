@@ -156,8 +156,9 @@ def test_resumed_refresh_equals_clean_run(spark, tmp_path):
     assert sorted(map(tuple, jw.resume_refresh_warehouse(spark, folder, when).collect())) == clean_report
 
 
-def test_consecutive_numbers_are_exact_across_partitions(spark):
+def test_consecutive_numbers_are_exact_across_partitions(spark, monkeypatch):
     df = spark.range(0, 3000).selectExpr("cast(id * 7919 % 3000 as string) AS k", "cast(id % 11 as int) AS t").repartition(5)
+    monkeypatch.setattr(wh, "SINGLE_PASS_NUMBERING_LIMIT", 10)
     out = wh.consecutive_numbers(df, ["t", "k"], "n", offset=100).collect()
     ordered = sorted(out, key=lambda r: (r.t, r.k))
     assert [r.n for r in ordered] == list(range(101, 101 + 3000))
