@@ -117,13 +117,28 @@ class MacroBlock:
 
 
 def macro_block(history: DataFrame, transforms: DataFrame) -> MacroBlock:
-    """Resample, fill, change, lag — in that order — on the shared month spine."""
+    """Resample, fill, change, lag — in that order — on the shared month spine.
+
+    After resampling, each series' transform is attached once and the
+    fill, change and lag are successive windows over the same series
+    partitioning, so they share one exchange.
+    """
     levels = ts.month_end_levels(history)
-    filled = ts.forward_fill(levels, "level", "filled_level").select("series_id", "month_end", "filled_level")
-    chg = ts.changes(filled, transforms)
-    both = filled.join(chg, ["series_id", "month_end"], "inner")
-    lagged = ts.lag_features(both, [("filled_level", "lag_level"), ("change", "lag_change")])
-    return MacroBlock(levels, filled, chg, lagged)
+    w = Window.partitionBy("series_id").orderBy("month_end")
+    w_fill = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chain = (
+        levels.join(transforms.select("series_id", "change_transform"), "series_id", "left")
+        .withColumn("filled_level", F.last("level", ignorenulls=True).over(w_fill))
+        .withColumn("change", ts.change_expr(F.col("filled_level"), F.lag("filled_level").over(w), F.col("change_transform")))
+        .withColumn("lag_level", F.lag("filled_level").over(w))
+        .withColumn("lag_change", F.lag("change").over(w))
+    )
+    return MacroBlock(
+        levels=levels,
+        filled=chain.select("series_id", "month_end", "filled_level"),
+        changes=chain.select("series_id", "month_end", "change"),
+        lagged=chain.select("series_id", "month_end", "lag_level", "lag_change"),
+    )
 
 
 def wide_macro_features(lagged: DataFrame, series: Sequence[str] = CORE_SERIES) -> DataFrame:

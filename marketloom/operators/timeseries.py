@@ -170,6 +170,11 @@ def log_growth(x: F.Column, previous: F.Column) -> F.Column:
     return safe_log(x) - safe_log(previous)
 
 
+def change_expr(x: F.Column, previous: F.Column, transform: F.Column) -> F.Column:
+    """Log growth where ``transform`` is 'log_growth', else the difference."""
+    return F.when(transform == "log_growth", log_growth(x, previous)).otherwise(first_difference(x, previous))
+
+
 def changes(filled: DataFrame, transforms: DataFrame, key: str = "series_id", order: str = "month_end", value: str = "filled_level") -> DataFrame:
     """key, month_end, change: difference or log growth per the series' transform.
 
@@ -177,11 +182,8 @@ def changes(filled: DataFrame, transforms: DataFrame, key: str = "series_id", or
     differenced.  NULL in the first month or next to a NULL level.
     """
     w = Window.partitionBy(key).orderBy(order)
-    prev = F.lag(value).over(w)
     with_t = filled.join(transforms, key, "left")
-    change = F.when(F.col("change_transform") == "log_growth", log_growth(F.col(value), prev)).otherwise(
-        first_difference(F.col(value), prev)
-    )
+    change = change_expr(F.col(value), F.lag(value).over(w), F.col("change_transform"))
     return with_t.select(key, order, change.alias("change"))
 
 
