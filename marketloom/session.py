@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,11 +14,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Written tables and reliable checkpoints go there so that a lost
     executor never takes data with it.  The setting belongs to the
-    cluster; this library only reads it.
+    cluster; this library only reads it.  A session that runs in one
+    process on this machine gets a temporary folder if it has none.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        folder = tempfile.mkdtemp(prefix="marketloom-")
+        spark.sparkContext.setCheckpointDir(folder)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
