@@ -22,6 +22,9 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 12, 3
 # Document frequencies are counted by shingle hash in this many slots, at any corpus size.
 FREQUENCY_SLOTS = 1 << 16
+# Texts of a band that a task compares with each other at once, and shingles at a time.
+BLOCK = 256
+_COLUMNS = 4096
 _ROW_BITS = np.uint64(48)
 _HASH_MASK = np.uint64((1 << 48) - 1)
 _DRAWS = 1 << 14
@@ -151,9 +154,9 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY, bands:
     doc_id are counted each.  An empty table gives no rows.
 
     Equal texts are compared once.  In a band that many texts share, all are first
-    compared with two of them; only texts that then still lie in
-    different classes are compared with the rest of the band, so large groups of
-    copies never meet pair by pair and no class falls apart.
+    compared with two of them.  Where texts of a band then still lie in
+    different classes, the whole band is compared block by block within tasks, so
+    no pairs are written out and no class falls apart.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -170,7 +173,7 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY, bands:
     stars = members.select(F.col("low").alias("a"), F.col("id").alias("b")).union(members.select("id", "high"))
     stars = checkpointed(stars.filter("a < b").distinct())
     links = checkpointed(_verified(stars, compared, threshold))
-    links = links.union(_verified(_between_classes(members, connected(links)).join(stars, ["a", "b"], "left_anti"), compared, threshold))
+    links = links.union(_links_between_classes(members, connected(links), compared, threshold))
     classes = connected(links)
 
     ids = distinct.select("text_a", "text_b", F.col("one.doc_id").alias("node")).join(classes, "node", "left")
@@ -180,11 +183,52 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY, bands:
     return labelled.join(sizes, "class_id").select("doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept"))
 
 
-def _between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a band but no class yet: those outside the band's largest class, with all others."""
+def _linked_block(threshold: float) -> Callable:
+    def link(rows: pa.Table) -> pa.Table:
+        """Compare all texts of a block with each other, or all of one block with all of another."""
+        rows = rows.combine_chunks()
+        ids, own = rows["id"].to_numpy(), rows["own"].to_numpy()
+        keys, counts = counted_shingles(pa.concat_arrays(rows["text"].chunks))
+        total = np.bincount((keys >> _ROW_BITS).astype(np.int64), counts, len(ids))
+        # A shingle that occurs three times counts as three features, so shared features are the smaller of two counts.
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        keys = np.repeat(keys, counts)
+        _, feature, n = np.unique(arrays.mix(keys & _HASH_MASK, 1) + nth.astype(np.uint64), return_inverse=True, return_counts=True)
+        common = np.cumsum(n > 1) - 1
+        keep = n[feature] > 1
+        row, column = (keys >> _ROW_BITS).astype(np.int64)[keep], common[feature[keep]]
+        order = np.argsort(column)
+        row, column = row[order], column[order]
+        shared = np.zeros((len(ids), len(ids)), np.float32)
+        for low in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+            part = slice(*np.searchsorted(column, (low, low + _COLUMNS)))
+            has = np.zeros((len(ids), _COLUMNS), np.float32)
+            has[row[part], column[part] - low] = 1
+            shared += has @ has.T
+        alike = shared >= threshold * np.maximum(total[:, None] + total - shared, 1)
+        if own.min() < own.max():
+            alike &= own[:, None] != own
+        np.fill_diagonal(alike, True)
+        label, before = ids, None
+        while before is None or (label != before).any():
+            before = label
+            label = np.where(alike, before, before.max()).min(axis=1)
+        return pa.table({"a": label, "b": ids}).filter(pa.array(label < ids))
+
+    return link
+
+
+def _links_between_classes(members: DataFrame, classes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links of texts that share a band but no class yet.
+
+    A band that still holds several classes is dealt into blocks, and each pair of
+    blocks is compared at once by a task; only links that join texts are returned.
+    """
     placed = members.join(classes, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("class", "id").alias("class"))
-    mixed = placed.groupBy("band").agg(F.mode("class").alias("main"), F.min("class").alias("least"), F.max("class").alias("most"))
-    placed = checkpointed(placed.join(mixed.filter("least < most"), "band"))
-    outside = placed.filter("class <> main").select("band", F.col("id").alias("x"), F.col("class").alias("x_class"))
-    pairs = outside.join(placed, "band").filter("x_class <> class and (class = main or x < id)")
-    return pairs.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    mixed = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.count("*").alias("n"))
+    # Of up to three texts all pairs have been compared.
+    blocks = mixed.filter("least < most and n > 3").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    dealt = placed.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    dealt = dealt.select("band", "id", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    met = dealt.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).join(texts.toDF("id", "text"), "id")
+    return met.select("band", "i", "j", "own", "id", "text").groupBy("band", "i", "j").applyInArrow(_linked_block(threshold), "a long, b long")
