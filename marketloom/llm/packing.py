@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import pieces
 from marketloom.llm.tables import checkpointed, identified_texts
-from marketloom.llm.tokens import WordEncoder, packed
+from marketloom.llm.tokens import packed, word_encoder
 from marketloom.session import ship_package
 
 SEQUENCE_TOKENS = 4096
@@ -82,7 +82,7 @@ def plan_fills(counts: np.ndarray, capacity: int) -> list[Fill]:
 
 def _cutter(path: str, size: int) -> Callable:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         end = packed([END_ID])
         for batch in pieces(batches):
             rows = []

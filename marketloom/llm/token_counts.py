@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import pieces
 from marketloom.llm.tables import identified_texts
-from marketloom.llm.tokens import WordEncoder, vocabulary_digest
+from marketloom.llm.tokens import vocabulary_digest, word_encoder
 from marketloom.session import shared_folder, ship_package
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
@@ -26,7 +26,7 @@ def new_cache(spark) -> str:
 
 def _counter(path: str) -> Callable:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path, counts=True)
+        encoder = word_encoder(path, counts=True)
         for piece in pieces(batches):
             counts = list(encoder.values(piece["text"].to_pylist()))
             yield pa.RecordBatch.from_arrays([piece["digest"], pa.array(counts, pa.int64())], ["digest", "n_tokens"])

@@ -8,11 +8,12 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import regex
 
-# What a task remembers (some 150 MB in all); what comes later is encoded each time.
-REMEMBERED_CHUNKS, REMEMBERED_WORDS = 200_000, 500_000
+# What a Python worker remembers (some 250 MB in all); what comes later is encoded each time.
+REMEMBERED_CHUNKS, REMEMBERED_WORDS = 500_000, 700_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -82,6 +83,12 @@ class WordEncoder:
                 yield self.join([chunks[c] for c in found])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str, counts: bool = False) -> WordEncoder:
+    """The encoder of this Python worker: tasks that follow each other share what it remembers."""
+    return WordEncoder(path, counts)
+
+
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers."""
     return struct.pack(f"<{len(ids)}I", *ids)
