@@ -21,7 +21,7 @@ SIMILARITY = 0.8
 # Shorter items occur by chance and are not searched for.
 LEAST_WORDS = 8
 # Window sizes in words; the walk over a window of n words takes 1.5 n steps.
-SIZES = (8, 16, 32)
+SIZES = (5, 12, 32)
 SAMPLED_STEPS = 4
 # Wanted chance to meet an item of which this share of the embedding is unchanged.
 RECALL, UNCHANGED = 0.95, 0.75
@@ -49,13 +49,13 @@ def sampled_steps(repeats: int, seed: int = 17) -> dict[int, list[int]]:
 
 
 def window_starts(words: np.ndarray) -> np.ndarray:
-    """Words with the least hash of any eight words in a row: the same ones wherever a passage stands."""
+    """Words with the least hash of any four words in a row: the same ones wherever a passage stands."""
     top = np.uint64(0xFFFFFFFFFFFFFFFF)
     least = words
-    for shift in (1, 2, 4):
+    for shift in (1, 2):
         least = np.minimum(least, np.r_[least[shift:], np.full(min(shift, len(least)), top)])
     most = least
-    for shift in (1, 2, 4):
+    for shift in (1, 2):
         most = np.maximum(most, np.r_[np.zeros(min(shift, len(most)), np.uint64), most[:-shift]])
     return np.flatnonzero(most == words)
 
@@ -112,7 +112,9 @@ def prepare(ids: list, text: pa.Array, repeats: int) -> Items:
     cuts = np.searchsorted(found.row, np.arange(len(text) + 1))
     starts = window_starts(found.hash)
     left = cuts[found.row[starts] + 1] - starts
-    long = (np.diff(cuts)[found.row[starts]] >= LEAST_WORDS) & (left >= SIZES[0])
+    # One of the first four words is a start, so a short item still fills a window of the least size.
+    length = np.diff(cuts)[found.row[starts]]
+    long = (length >= LEAST_WORDS) & (left >= np.where(length < SIZES[1] + 3, SIZES[0], SIZES[1]))
     starts, left = starts[long], left[long]
     keys = walk_keys(found.hash, starts, repeats)
     size = np.searchsorted(SIZES, left, "right") - 1

@@ -91,11 +91,13 @@ def train(examples: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 12,
             bias -= step * 0.1 * error
             embedding[buckets] -= step * 10 * np.outer(share, back)
     scores = embedding @ weights
-    logits = np.array([share @ scores[buckets] + bias for _, buckets, share in (examples[i] for i in kept)]).reshape(-1, len(names))
+    if not len(kept):
+        return LanguageModel(names, scores, bias, 1.0)
+    logits = np.array([share @ scores[buckets] + bias for _, buckets, share in (examples[i] for i in kept)]).reshape(len(kept), len(names))
     truth = np.array([at[examples[i][0]] for i in kept], int)
     tried = np.geomspace(0.25, 8, 21)
     loss = [-np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-9).sum() for t in tried]
-    return LanguageModel(names, scores, bias, float(tried[int(np.argmin(loss))]) if len(truth) else 1.0)
+    return LanguageModel(names, scores, bias, float(tried[int(np.argmin(loss))]))
 
 
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
