@@ -18,7 +18,7 @@ from marketloom.plans import ingest
 from marketloom.plans import refresh as rf
 from marketloom.session import new_warehouse_root
 from marketloom.sources import fs
-from marketloom.sources.landed import SCHEMAS, Landed
+from marketloom.sources.landed import FEED_FRAMES, FEED_MACRO_PAYLOADS, FEED_PRICE_PAYLOADS, SCHEMAS, Landed
 from marketloom.sources.tables import Warehouse
 
 # Symbols of the target fund and the volatility index.
@@ -32,11 +32,7 @@ _BUILT: dict[tuple, str] = {}
 
 
 def _fingerprint(spark: SparkSession, landed_dir: str) -> tuple:
-    parts = []
-    for name in sorted(SCHEMAS):
-        folder = f"{landed_dir.rstrip('/')}/{name}.parquet"
-        parts.append((name, tuple(fs.list_names(spark, folder)) if fs.exists(spark, folder) else None))
-    return tuple(parts)
+    return tuple((name, *fs.list_versions(spark, f"{landed_dir.rstrip('/')}/{name}.parquet")) for name in sorted(SCHEMAS))
 
 
 def built_warehouse(spark: SparkSession, landed_dir: str, load_time: datetime | None = None) -> tuple[Warehouse, Landed]:
@@ -69,12 +65,12 @@ def conform_date_dimension(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def seed_asset_dimension(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Asset dimension seeded from the catalogue with stable keys in list order."""
-    return star(spark, landed_dir).dim_asset
+    return wh.seed_asset_dimension(None, Landed.read(spark, landed_dir).asset_catalog)
 
 
 def seed_macro_series_dimension(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Macro-series dimension seeded from the catalogue; incomplete entries quarantined."""
-    return star(spark, landed_dir).dim_series
+    return wh.seed_macro_series_dimension(None, Landed.read(spark, landed_dir).series_catalog)
 
 
 def load_fact_market(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -188,41 +184,62 @@ def all_checks(s: rf.Star, expected_series: int) -> DataFrame:
 
 
 GATE_REPORT = "audit.quality_gate"
-GATE_VERDICT = "audit.quality_gate_verdict"
+GATE_OUTCOME = "audit.quality_gate_outcome"
 
 
 def run_quality_gate(warehouse: Warehouse, landed: Landed, fail: bool = True) -> DataFrame:
-    """Write the full check report and the run's verdict; with ``fail``, then raise if it failed.
+    """Write the full check report, then the run's outcome; with ``fail``, then raise if a check failed.
 
-    The report is committed before the verdict is decided, so a failed
-    run still leaves its evidence behind.
+    Both are committed before the job ends, so a failed run still leaves
+    its evidence behind.
     """
     report = all_checks(rf.Star.read(warehouse), rf.expected_series_count(landed))
     warehouse.write(GATE_REPORT, report.coalesce(1))
     written = warehouse.read(GATE_REPORT)
-    failed = written.filter(~F.col("passed")).count()
-    verdict = warehouse.spark.createDataFrame([(failed == 0, failed)], "passed boolean, failed_checks long")
-    warehouse.write(GATE_VERDICT, verdict)
-    if fail and failed:
-        raise q.QualityGateFailed(f"quality gate failed: {failed} checks; see {GATE_REPORT}")
+    rf.record_outcome(warehouse, GATE_OUTCOME, written, fail)
     return written
 
 
 def quality_gate(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Every warehouse check in one report, with the run's verdict recorded beside it.
+    """Every warehouse check in one report, with the run's outcome recorded beside it.
 
-    Returns the report; the verdict (passed, failed_checks) is written to
-    the gate's verdict table.  Schedulers that must stop on failure call
-    :func:`enforce_quality_gate`.
+    Schedulers that must stop on failure call :func:`run_quality_gate`.
     """
     warehouse, landed = built_warehouse(spark, landed_dir)
     return run_quality_gate(warehouse, landed, fail=False)
 
 
-def enforce_quality_gate(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """As :func:`quality_gate`, but the job fails when any check fails."""
+def quality_gate_outcome(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """What the enforcing gate recorded (status, checks, failed_checks), read after it has ended, well or not."""
     warehouse, landed = built_warehouse(spark, landed_dir)
-    return run_quality_gate(warehouse, landed, fail=True)
+    try:
+        run_quality_gate(warehouse, landed)
+    except q.QualityGateFailed:
+        pass
+    return warehouse.read(GATE_OUTCOME)
+
+
+# The raw tables under the names that users of the layers know.
+RAW_NAMES = {
+    ingest.RAW_TABLES[FEED_FRAMES]: "raw.yahoo_prices",
+    ingest.RAW_TABLES[FEED_PRICE_PAYLOADS]: "raw.tiingo_prices",
+    ingest.RAW_TABLES[FEED_MACRO_PAYLOADS]: "raw.fred_observations",
+}
+
+
+def create_layer_tables(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Load the raw tables, create the layers' other tables where missing, and list all nine with columns and rows."""
+    landed = Landed.read(spark, landed_dir)
+    warehouse = Warehouse(spark, new_warehouse_root(spark, "layers"))
+    when = ingest.default_load_time(landed)
+    for feed in ingest.RAW_TABLES:
+        ingest.replay_feed(warehouse, landed, feed, when)
+    rf.create_layer_tables(warehouse)
+    rows = []
+    for name in [*RAW_NAMES, rf.STAGING, rf.DIM_DATE, rf.DIM_ASSET, rf.FACT_MARKET, rf.DIM_SERIES, rf.FACT_MACRO]:
+        table = warehouse.read(name)
+        rows.append((RAW_NAMES.get(name, name), table.columns, table.count()))
+    return spark.createDataFrame(rows, "table_name string, column_names array<string>, total_rows long")
 
 
 def refresh_warehouse(spark: SparkSession, landed_dir: str, load_time: datetime | None = None) -> DataFrame:

@@ -200,7 +200,7 @@ def per_symbol_dataset(market: DataFrame, macro_wide: DataFrame, features: Seque
     )
     joined = block.join(calendar_broadcast(macro_wide), "month_end", "inner")
     with_target = ts.lead_values(joined, "spy_return", TARGET, key="symbol")
-    return with_target.select("symbol", "month_end", *features, TARGET).na.drop(how="any", subset=list(features) + [TARGET])
+    return with_target.na.drop(how="any", subset=[*ALL_FEATURES, TARGET]).select("symbol", "month_end", *features, TARGET)
 
 
 def chronological_split(df: DataFrame, order: str = "month_end", fraction: float = 0.8, key: str | None = None) -> DataFrame:

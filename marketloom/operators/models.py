@@ -242,59 +242,3 @@ def network_expression(params: list[np.ndarray], features: Sequence[str]) -> Col
         h = nxt
     return h[0]
 
-
-def train_network_distributed(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    hidden: Sequence[int] = HIDDEN,
-    epochs: int = EPOCHS,
-    lr: float = LEARNING_RATE,
-    weight_decay: float = WEIGHT_DECAY,
-    seed: int = SEED,
-) -> list[np.ndarray]:
-    """Full-batch Adam where every step's gradient is summed across partitions.
-
-    For training tables too large for one task: the rows stay on the
-    executors (persisted), each step ships the current weights, every
-    partition returns its gradient sums, and only those sums reach the
-    driver.  The result equals single-node training up to rounding.
-    One Spark job per step.
-    """
-    ship_package(df.sparkSession)
-    d = len(features)
-    rows = df.select(F.array(*[F.col(c).cast("double") for c in features]).alias("x"), F.col(label).cast("double").alias("y")).persist()
-    n_total = rows.count()
-    params = init_network(d, hidden, seed)
-    m = [np.zeros_like(p) for p in params]
-    v = [np.zeros_like(p) for p in params]
-    b1, b2, eps = 0.9, 0.999, 1e-8
-    size = len(flatten(params))
-    schema = StructType([StructField("n", DoubleType()), StructField("g", ArrayType(DoubleType()))])
-    try:
-        for t in range(1, epochs + 1):
-            flat = flatten(params)
-
-            def partial_gradients(batches, flat=flat):
-                local = unflatten(flat, d, hidden)
-                for pdf in batches:
-                    if len(pdf) == 0:
-                        continue
-                    x = np.vstack(pdf["x"].to_numpy()).astype(float)
-                    y = pdf["y"].to_numpy(dtype=float)
-                    _, grads = gradients(local, x, y)
-                    sums = [g * len(pdf) for g in grads]
-                    yield pd.DataFrame({"n": [float(len(pdf))], "g": [flatten(sums)]})
-
-            total = np.zeros(size)
-            for r in rows.mapInPandas(partial_gradients, schema).collect():
-                total += np.asarray(r.g)
-            grads = unflatten((total / n_total).tolist(), d, hidden)
-            for i, g in enumerate(grads):
-                g = g + weight_decay * params[i]
-                m[i] = b1 * m[i] + (1 - b1) * g
-                v[i] = b2 * v[i] + (1 - b2) * g * g
-                params[i] = params[i] - lr * (m[i] / (1 - b1**t)) / (np.sqrt(v[i] / (1 - b2**t)) + eps)
-    finally:
-        rows.unpersist()
-    return params

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.sources import payloads as pl
-from marketloom.sources.frames import MEASURES, frame_bars, value_fingerprint
+from marketloom.sources.frames import MEASURES, frame_bars, values_differ
 from marketloom.sources.landed import FEED_FRAMES, FEED_MACRO_PAYLOADS, FEED_PRICE_PAYLOADS
 
 
@@ -59,19 +59,14 @@ class FeedLanding:
     # quarantine all derive from it.
     parsed: DataFrame | None = None
 
-    def restricted_to(self, run_ids: list[int]) -> FeedLanding:
-        """The same landing seen through a subset of its runs."""
-        ids = F.col("run_id").isin(run_ids)
-        return FeedLanding(
-            self.feed,
-            self.key,
-            self.date,
-            self.value_columns,
-            self.runs.filter(ids),
-            self.key_stats.filter(ids),
-            self.rows.filter(ids),
-            self.parsed.filter(ids) if self.parsed is not None else None,
-        )
+    def restricted_to(self, runs: DataFrame) -> FeedLanding:
+        """The same landing seen through a subset of its runs (``run_id``)."""
+
+        def of(df: DataFrame) -> DataFrame:
+            return df.join(runs.select("run_id"), "run_id", "left_semi").select(df.columns)
+
+        parsed = of(self.parsed) if self.parsed is not None else None
+        return FeedLanding(self.feed, self.key, self.date, self.value_columns, of(self.runs), of(self.key_stats), of(self.rows), parsed)
 
     def quarantine(self) -> DataFrame | None:
         """Invalid landed answers with their bodies, one per (run, key)."""
@@ -96,12 +91,12 @@ def frames_landing(fetch_runs: DataFrame, price_frames: DataFrame) -> FeedLandin
     """Replay inputs of the daily-frame vendor.
 
     A run is rejected when one symbol's frame holds a calendar date twice
-    with different values.  Equal values are compared through a 64-bit
-    fingerprint so the rejection check shuffles only keys and hashes.
+    with different values.  Bars of a date are reduced to the extremes of
+    each value before they are shuffled.
     """
     bars = frame_bars(price_frames)
     per_date = bars.groupBy("run_id", "symbol", "price_date").agg(
-        (F.min(value_fingerprint()) != F.max(value_fingerprint())).alias("conflict")
+        values_differ().alias("conflict")
     )
     key_stats = per_date.groupBy("run_id", F.col("symbol").alias("key")).agg(
         F.count(F.lit(1)).alias("rows"), F.max("conflict").alias("faulty")
@@ -198,24 +193,28 @@ def latest_accepted_runs(landing: FeedLanding) -> DataFrame:
     )
 
 
-def replay(landing: FeedLanding, load_time: datetime, existing: DataFrame | None = None) -> DataFrame:
+def replay(landing: FeedLanding, load_time: datetime, existing: DataFrame | None = None, batch: DataFrame | None = None) -> DataFrame:
     """The raw table after applying the landing's runs to ``existing``.
 
-    Output columns: key, date, value columns, ingested_at.  Rows of keys
-    that no accepted run requested are kept from ``existing`` unchanged.
+    Output columns: key, date, value columns, ingested_at.  A key gets the rows
+    of the latest accepted run that requested it.  With ``batch`` (``run_id``),
+    only keys whose latest run is among those change: a run that landed late
+    leaves alone what later runs have replaced since.
     """
-    winners = latest_accepted_runs(landing).withColumnRenamed("key", landing.key)
+    winners = won_keys(landing, batch).withColumnRenamed("key", landing.key)
     fresh = (
         landing.rows.join(winners, ["run_id", landing.key], "left_semi")
         .dropDuplicates([landing.key, landing.date])
         .select(*landing.table_columns)
-        .withColumn("ingested_at", F.lit(load_time).cast("timestamp_ntz"))
     )
-    if existing is None:
-        return fresh
-    replaced = winners.select(landing.key)
-    kept = existing.join(replaced, landing.key, "left_anti")
-    return kept.select(*fresh.columns).unionByName(fresh)
+    fresh = stamp_ingested_at(fresh, load_time)
+    return fresh if existing is None else replace_by_key(existing.select(fresh.columns), fresh, winners.select(landing.key), landing.key)
+
+
+def won_keys(landing: FeedLanding, batch: DataFrame | None = None) -> DataFrame:
+    """key, run_id of the keys whose latest accepted run is in ``batch``; of all keys without one."""
+    winners = latest_accepted_runs(landing)
+    return winners if batch is None else winners.join(batch.select("run_id"), "run_id", "left_semi").select("key", "run_id")
 
 
 def load_counts(landing: FeedLanding) -> DataFrame:
@@ -259,16 +258,9 @@ def fetch_run_audit(landing: FeedLanding) -> DataFrame:
     )
 
 
-def pending_runs(landing: FeedLanding, after: tuple[datetime, int] | None) -> list[tuple[datetime, int]]:
-    """(started_at, run_id) of the feed's runs after a replay position, in order.
-
-    This is run metadata (one row per fetch run), not landed data.
-    """
-    runs = landing.runs.select("started_at", "run_id")
-    if after is not None:
-        s, r = after
-        runs = runs.filter((F.col("started_at") > F.lit(s)) | ((F.col("started_at") == F.lit(s)) & (F.col("run_id") > F.lit(r))))
-    return [(row.started_at, row.run_id) for row in runs.orderBy("started_at", "run_id").collect()]
+def pending_runs(landing: FeedLanding, applied: DataFrame) -> DataFrame:
+    """run_id, started_at of the feed's runs that are not in ``applied``, whenever they started."""
+    return landing.runs.select("run_id", "started_at").join(applied.select("run_id"), "run_id", "left_anti").select("run_id", "started_at")
 
 
 def replace_by_key(target: DataFrame, batch: DataFrame, requested: DataFrame, key: str) -> DataFrame:

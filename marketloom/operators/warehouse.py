@@ -94,17 +94,10 @@ def first_entries(catalog: DataFrame, key: str, order: Sequence[F.Column]) -> Da
     return catalog.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
-# New dimension members numbered in one ordered pass when there are at
-# most this many; larger batches are numbered partition by partition.
-SINGLE_PASS_NUMBERING_LIMIT = 1_000_000
-
-
 def consecutive_numbers(df: DataFrame, order: Sequence[str], out: str, offset: int = 0) -> DataFrame:
     """Adds ``out`` = offset + 1, 2, … in ``order``; ``order`` must make the order total.
 
-    The rows are counted first.  A batch of at most
-    ``SINGLE_PASS_NUMBERING_LIMIT`` rows (a proven bound) is numbered by
-    one ordered window.  A larger one is never gathered in one task: rows
+    The rows are never gathered in one task: they
     are range-partitioned and sorted by ``order`` and checkpointed to the
     shared folder (so every pass sees the same layout, even after a lost
     executor); one small job counts each partition's rows, and a row's
@@ -112,8 +105,6 @@ def consecutive_numbers(df: DataFrame, order: Sequence[str], out: str, offset: i
     partitions.
     """
     cols = [F.col(c).asc_nulls_last() for c in order]
-    if df.limit(SINGLE_PASS_NUMBERING_LIMIT + 1).count() <= SINGLE_PASS_NUMBERING_LIMIT:
-        return df.withColumn(out, (F.row_number().over(Window.orderBy(*cols)) + F.lit(offset)).cast("int"))
     shared_folder(df.sparkSession)  # checkpoints go to the cluster's shared folder
     parts = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = sorted((r["_part"], r["n"]) for r in parts.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())

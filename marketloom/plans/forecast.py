@@ -120,27 +120,16 @@ NETWORK_SCHEMA = StructType(
 )
 
 
-# Training tables up to this many rows train inside one task per
-# specification; larger ones sum their gradients across partitions.
-GROUP_TRAINING_ROW_LIMIT = 200_000
-
-
 def network_fits(p: Prepared, epochs: int = md.EPOCHS) -> dict[str, list[np.ndarray]]:
     """Per specification: trained network parameters.
 
     Each specification's training rows form one group, trained by
     ``applyInPandas`` in parallel with the others; only the weights
     (16·d + 161 numbers) come back.  A monthly table has at most twelve
-    rows per year; a training table above ``GROUP_TRAINING_ROW_LIMIT``
-    rows is trained with partition-summed gradients instead.
+    rows per year.
     """
     ship_package(p.scaled.sparkSession)
     train = p.scaled.filter(F.col("split") == "train")
-    if train.limit(GROUP_TRAINING_ROW_LIMIT + 1).count() > GROUP_TRAINING_ROW_LIMIT:
-        return {
-            spec: md.train_network_distributed(train.orderBy("month_end"), cols, ft.TARGET, epochs=epochs)
-            for spec, cols in p.specifications.items()
-        }
     parts = [
         train.select(F.lit(spec).alias("specification"), F.array(*[F.col(c) for c in cols]).alias("x"), F.col(ft.TARGET).alias("y"), "month_end")
         for spec, cols in p.specifications.items()

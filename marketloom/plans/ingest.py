@@ -1,11 +1,11 @@
 """Ingest jobs: replay landed fetch runs into the raw tables.
 
-Each job replays one feed's pending runs (those after the table's saved
-position) and commits the new table version together with the position
-it reached.  By default all pending runs go into one commit — one pass
-over the landings, one table rewrite.  ``runs_per_commit`` commits after
-every N runs instead, so a stopped replay restarts from the last commit
-and never applies a run twice or skips one.
+Each job applies one feed's pending runs, those not yet listed in the table of
+applied runs, however late they landed.  By default all pending runs go into
+one commit: one pass over the landings, one table rewrite.  ``runs_per_commit``
+commits after every N runs instead.  Runs are listed as applied after their
+commit; a replay that stops in between applies them once more, which
+leaves the same rows.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from marketloom.operators import replay as rp
 from marketloom.sources.landed import FEED_FRAMES, FEED_MACRO_PAYLOADS, FEED_PRICE_PAYLOADS, Landed
+from marketloom.session import shared_folder
 from marketloom.sources.payloads import quarantine_rows
 from marketloom.sources.tables import Warehouse
 
@@ -27,6 +28,8 @@ RAW_TABLES = {
     FEED_PRICE_PAYLOADS: "raw.json_vendor_prices",
     FEED_MACRO_PAYLOADS: "raw.macro_observations",
 }
+APPLIED_TABLE = "audit.applied_runs"
+APPLIED = StructType([StructField("feed", StringType()), StructField("run_id", LongType())])
 LOAD_COUNTS_TABLE = "audit.load_counts"
 QUARANTINE_TABLE = "quarantine.payloads"
 
@@ -109,13 +112,6 @@ def default_load_time(landed: Landed) -> datetime:
     return latest or datetime(1970, 1, 1)
 
 
-def _position(commit: dict | None) -> tuple[datetime, int] | None:
-    if not commit or commit.get("applied_through") is None:
-        return None
-    started, run_id = commit["applied_through"]
-    return datetime.fromisoformat(started), int(run_id)
-
-
 def replay_feed(
     warehouse: Warehouse,
     landed: Landed,
@@ -144,39 +140,43 @@ def replay_feed(
         quarantine = landing.quarantine()
         _replace_quarantine(warehouse, feed, quarantine)
     try:
-        pending = rp.pending_runs(landing, _position(warehouse.current(table)))
-        if not pending and not warehouse.exists(table):
-            warehouse.write_buckets(
-                table, landed_empty(landed, schema), key_bucket(landing.key), None, properties={"applied_through": None}
-            )
-        size = runs_per_commit or max(len(pending), 1)
-        for done, start in enumerate(range(0, len(pending), size)):
-            batch = pending[start : start + size]
-            part = landing.restricted_to([run_id for _, run_id in batch])
+        shared_folder(warehouse.spark)
+        applied = warehouse.read(APPLIED_TABLE, APPLIED).filter(F.col("feed") == feed)
+        pending = rp.pending_runs(landing, applied).checkpoint()
+        waiting = pending.count()
+        if not waiting and not warehouse.exists(table):
+            warehouse.write_buckets(table, landed_empty(landed, schema), key_bucket(landing.key), None)
+        size = runs_per_commit or max(waiting, 1)
+        if size < waiting:
+            # Run metadata only: one row per fetch run.
+            pending = pending.withColumn("number", F.row_number().over(Window.orderBy("started_at", "run_id"))).checkpoint()
+        for done, start in enumerate(range(0, waiting, size)):
+            batch, seen = pending, landing
+            if size < waiting:
+                batch = pending.filter(F.col("number").between(start + 1, start + size))
+                seen = landing.restricted_to(landing.runs.join(pending.filter(F.col("number") > start + size), "run_id", "left_anti"))
             fresh_table = not warehouse.exists(table)
-            replaced = None if fresh_table else touched_buckets(rp.latest_accepted_runs(part), "key")
+            replaced = None if fresh_table else touched_buckets(rp.won_keys(seen, batch), "key")
             existing = None if fresh_table else warehouse.read_buckets(table, replaced, schema)
-            new = rp.replay(part, load_time, existing).select(*schema.fieldNames())
-            _record_counts(warehouse, rp.load_counts(part), [run_id for _, run_id in batch])
-            last_started, last_run = batch[-1]
+            new = rp.replay(seen, load_time, existing, batch).select(*schema.fieldNames())
+            _record_counts(warehouse, rp.load_counts(landing.restricted_to(batch)), feed, batch)
             warehouse.write_buckets(
                 table,
                 new,
                 key_bucket(landing.key),
                 replaced,
-                properties={
-                    "applied_through": [last_started.isoformat(), last_run],
-                    "load_time": load_time.isoformat(),
-                },
+                properties={"load_time": load_time.isoformat()},
                 sort_within=[landing.key, landing.date],
                 before_commit=(lambda _path, n=done: stop(n, "write")) if stop else None,
             )
+            newly = batch.select(F.lit(feed).alias("feed"), "run_id")
+            warehouse.write(APPLIED_TABLE, warehouse.read(APPLIED_TABLE, APPLIED).unionByName(newly).distinct())
             if stop:
                 stop(done + 1, "committed")
     finally:
         for df in cached:
             df.unpersist()
-    for name in (table, LOAD_COUNTS_TABLE, QUARANTINE_TABLE):
+    for name in (table, APPLIED_TABLE, LOAD_COUNTS_TABLE, QUARANTINE_TABLE):
         warehouse.release_superseded(name)
     return warehouse.read(table, schema)
 
@@ -185,10 +185,10 @@ def landed_empty(landed: Landed, schema: StructType) -> DataFrame:
     return landed.fetch_runs.sparkSession.createDataFrame([], schema)
 
 
-def _record_counts(warehouse: Warehouse, counts: DataFrame, run_ids: list[int]) -> None:
+def _record_counts(warehouse: Warehouse, counts: DataFrame, feed: str, batch: DataFrame) -> None:
     """Replace the batch's runs in the load-count report (idempotent on retry)."""
     previous = warehouse.read(LOAD_COUNTS_TABLE, LOAD_COUNTS)
-    kept = previous.filter(~F.col("run_id").isin(run_ids))
+    kept = previous.join(batch.select("run_id", F.lit(feed).alias("feed")), ["feed", "run_id"], "left_anti").select(previous.columns)
     warehouse.write(LOAD_COUNTS_TABLE, kept.unionByName(counts.select(*LOAD_COUNTS.fieldNames())))
 
 

@@ -43,6 +43,7 @@ FACT_MARKET = "curated.fact_market"
 FACT_MACRO = "curated.fact_macro"
 SERIES_QUARANTINE = "quarantine.series_catalog"
 REPORT = "audit.post_load_checks"
+STATUS = "audit.refresh_status"
 PROGRESS = "_progress/refresh"
 
 DIM_DATE_SCHEMA = StructType(
@@ -144,32 +145,43 @@ def create_layer_tables(warehouse: Warehouse) -> None:
     for feed, table in ingest.RAW_TABLES.items():
         if not warehouse.exists(table):
             empty = warehouse.spark.createDataFrame([], ingest.RAW_SCHEMAS[feed])
-            warehouse.write_buckets(table, empty, ingest.key_bucket(empty.columns[0]), None, properties={"applied_through": None})
+            warehouse.write_buckets(table, empty, ingest.key_bucket(empty.columns[0]), None)
     for table, schema in schemas.items():
         if not warehouse.exists(table):
             warehouse.write(table, warehouse.spark.createDataFrame([], schema))
 
 
-def _completed(warehouse: Warehouse, load_time: datetime) -> list[str]:
+def _open_run(warehouse: Warehouse, load_time: datetime) -> tuple[int, set[str]]:
+    """Number of the refresh to run and the steps it has done.
+
+    That is the last refresh if it was stopped and had the same load time,
+    else a new one, which looks at all that has landed since.
+    """
     path = f"{warehouse.root}/{PROGRESS}"
-    done = []
-    for name in fs.list_names(warehouse.spark, path):
-        if name.endswith(".json") and not name.startswith("."):
-            rec = json.loads(fs.read_text(warehouse.spark, f"{path}/{name}"))
-            if rec["load_time"] == load_time.isoformat():
-                done.append(rec["step"])
-    return done
+    names = [n for n in fs.list_names(warehouse.spark, path) if n.endswith(".json") and not n.startswith(".")]
+    last = max((int(n.split("-")[0]) for n in names), default=0)
+    records = [json.loads(fs.read_text(warehouse.spark, f"{path}/{n}")) for n in names if int(n.split("-")[0]) == last]
+    done = {r["step"] for r in records if r["load_time"] == load_time.isoformat()}
+    return (last, done) if done and done != set(STEPS) else (last + 1, set())
 
 
-def _mark_done(warehouse: Warehouse, load_time: datetime, step: str) -> None:
+def _mark_done(warehouse: Warehouse, number: int, load_time: datetime, step: str) -> None:
     path = f"{warehouse.root}/{PROGRESS}"
     fs.mkdirs(warehouse.spark, path)
-    stamp = load_time.strftime("%Y%m%dT%H%M%S%f")
-    fs.write_text(
-        warehouse.spark,
-        f"{path}/{stamp}-{STEPS.index(step):02d}-{step}.json",
-        json.dumps({"step": step, "load_time": load_time.isoformat()}),
-    )
+    record = json.dumps({"step": step, "load_time": load_time.isoformat()})
+    fs.write_text(warehouse.spark, f"{path}/{number:06d}-{STEPS.index(step):02d}-{step}.json", record)
+
+
+def record_outcome(warehouse: Warehouse, table: str, report: DataFrame, fail: bool) -> None:
+    """Write ``status``, ``checks`` and ``failed_checks`` of a check report; then raise if ``fail`` and any failed."""
+    label = F.concat_ws(" ", "table_name", "check_name")
+    failed = F.array_sort(F.collect_list(F.when(~F.col("passed"), label)))
+    outcome = report.agg(F.count("*").alias("checks"), failed.alias("failed_checks"))
+    status = F.when(F.size("failed_checks") > 0, "failed").otherwise("success").alias("status")
+    warehouse.write(table, outcome.select(status, "checks", "failed_checks"))
+    found = warehouse.read(table).first()
+    if fail and found.failed_checks:
+        raise q.QualityGateFailed(f"{len(found.failed_checks)} checks failed: {', '.join(found.failed_checks)}")
 
 
 def stage_step(warehouse: Warehouse) -> None:
@@ -193,13 +205,13 @@ def date_dimension_step(warehouse: Warehouse) -> None:
         existing, wh.distinct_dates(staged, "price_date"), wh.distinct_dates(raw_macro, "observation_date")
     )
     # Keys are unique by construction: a date enters only if unseen.
-    warehouse.write(DIM_DATE, dim.coalesce(1), sort_within=["full_date"])
+    warehouse.write(DIM_DATE, dim, sort_within=["full_date"])
 
 
 def asset_dimension_step(warehouse: Warehouse, landed: Landed) -> None:
     existing = warehouse.read(DIM_ASSET) if warehouse.exists(DIM_ASSET) else None
     dim = wh.seed_asset_dimension(existing, landed.asset_catalog)
-    warehouse.write(DIM_ASSET, dim.coalesce(1))
+    warehouse.write(DIM_ASSET, dim)
 
 
 def fact_market_step(warehouse: Warehouse) -> None:
@@ -217,7 +229,7 @@ def series_dimension_step(warehouse: Warehouse, landed: Landed) -> None:
     dim = wh.seed_macro_series_dimension(existing, landed.series_catalog)
     _, quarantined = wh.macro_series_entries(landed.series_catalog)
     warehouse.write(SERIES_QUARANTINE, quarantined)
-    warehouse.write(DIM_SERIES, dim.coalesce(1))
+    warehouse.write(DIM_SERIES, dim)
 
 
 def fact_macro_step(warehouse: Warehouse) -> None:
@@ -253,13 +265,13 @@ def build_warehouse(
     load_time: datetime,
     stop: Callable[[str, str], None] | None = None,
 ) -> None:
-    """Run steps 1-9, skipping those this load already completed.
+    """Run steps 1-9; a run that was stopped goes on where it was.
 
     ``stop(step, phase)`` is called before a step (``"start"``), inside
     its table write (``"write"``) and after it (``"done"``); raising
     there simulates a crash.
     """
-    done = set(_completed(warehouse, load_time))
+    number, done = _open_run(warehouse, load_time)
 
     def hook(step: str, phase: str) -> None:
         if stop:
@@ -271,7 +283,7 @@ def build_warehouse(
         hook(step, "start")
         body()
         hook(step, "write")
-        _mark_done(warehouse, load_time, step)
+        _mark_done(warehouse, number, load_time, step)
         hook(step, "done")
 
     run("ingest_frames", lambda: ingest.replay_feed(warehouse, landed, FEED_FRAMES, load_time))
@@ -294,13 +306,12 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Build the warehouse, then write and return the four post-load checks.
 
-    The checks never undo a write.  With ``fail_on_check`` the run raises
-    after the report is written if any check failed.
+    The checks never undo a write.  The run's outcome is recorded in the status
+    table; with ``fail_on_check`` the run then raises if any check failed.
     """
     build_warehouse(warehouse, landed, load_time, stop)
     report = post_load_checks(Star.read(warehouse), expected_series_count(landed))
     warehouse.write(REPORT, report.coalesce(1))
     written = warehouse.read(REPORT)
-    if fail_on_check and written.filter(~F.col("passed")).limit(1).count():
-        raise q.QualityGateFailed("post-load checks failed")
+    record_outcome(warehouse, STATUS, written, fail_on_check)
     return written

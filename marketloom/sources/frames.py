@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.dates import calendar_date
@@ -62,6 +63,7 @@ def restrict_history(
     return bars.filter(cond)
 
 
-def value_fingerprint(cols: Sequence[str] = MEASURES) -> F.Column:
-    """64-bit hash of a bar's values; equal bars hash equal, NULLs included."""
-    return F.xxhash64(*[F.col(c) for c in cols])
+def values_differ(cols: Sequence[str] = MEASURES) -> F.Column:
+    """Over a group of bars: whether two of them differ in any value, a missing one included."""
+    differ = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) | ((F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))) for c in cols]
+    return reduce(Column.__or__, differ)

@@ -45,6 +45,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def list_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of the entries directly under ``path``, or of the file itself."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted((str(s.getPath().getName()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(p))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to ``path`` so that readers see all of it or nothing.
 

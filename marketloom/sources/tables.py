@@ -217,7 +217,8 @@ class Warehouse:
         version = self._next_version(name)
         path = f"{self.table_path(name)}/v{version:010d}"
         out = df.withColumn("_bucket", bucket)
-        out = out.repartition("_bucket")
+        # A bucket is written by as many tasks as its keys need, not by one.
+        out = out.repartition("_bucket", *(sort_within or [])[:1])
         if sort_within:
             out = out.sortWithinPartitions("_bucket", *sort_within)
         out.write.mode("errorifexists").partitionBy("_bucket").parquet(path)

@@ -9,9 +9,9 @@ micro-batch (``foreachBatch``, checkpointed by Structured Streaming):
    crashed attempt's files are never read;
 2. re-summarises only the runs it touched (rows per key, rejection
    flags), reading just those runs' rows of the log;
-3. marks runs complete once every requested key has landed, or once the
-   event-time watermark (newest ``fetched_at`` seen minus the allowed
-   lateness) has passed the run's start; rows arriving later for an
+3. marks runs complete once every requested key has landed.  Frames don't
+   say how many rows a key has, so runs of that feed wait until the stream
+   has caught up with all that landed.  Rows arriving later for an
    applied run re-open it, so late data is never dropped;
 4. for the keys requested by newly completed runs, recomputes the
    latest accepted run among all complete runs and swaps those keys'
@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from marketloom.operators import replay as rp
 from marketloom.plans import ingest
+from marketloom.session import shared_folder
 from marketloom.sources import fs
 from marketloom.sources.landed import FEED_FRAMES, SCHEMAS
 from marketloom.sources.tables import Warehouse
@@ -54,7 +55,6 @@ class LandingStream:
     feed: str
     fetch_runs: DataFrame
     load_time: datetime
-    lateness: timedelta = timedelta(days=1)
     on_update: Callable[[DataFrame], None] | None = None  # receives the replaced keys
 
     @property
@@ -93,11 +93,13 @@ class LandingStream:
             self.warehouse.write_buckets(
                 QUARANTINE_TABLE.format(feed=self.feed), invalid, F.lit(batch_id), [batch_id], sort_within=["run_id"]
             )
-        touched = [r.run_id for r in rows.select("run_id").distinct().collect()]
-        if touched:
+        shared_folder(self.spark)
+        touched = rows.select("run_id").distinct().checkpoint()
+        if not touched.isEmpty():
             self._summarise(touched)
             self._reopen(touched)
-        self.apply(final=False)
+        if self.feed != FEED_FRAMES:
+            self.apply(final=False)
         self.release()
 
     def release(self) -> None:
@@ -111,21 +113,20 @@ class LandingStream:
         ):
             self.warehouse.release_superseded(name)
 
-    def _reopen(self, run_ids: list[int]) -> None:
+    def _reopen(self, runs: DataFrame) -> None:
         """Rows arrived for runs already applied: apply them again from the log."""
         name = APPLIED_TABLE.format(feed=self.feed)
         applied = self.warehouse.read(name)
-        if applied is not None and applied.filter(F.col("run_id").isin(run_ids)).limit(1).count():
-            self.warehouse.write(name, applied.filter(~F.col("run_id").isin(run_ids)))
+        if applied is not None and not applied.join(runs, "run_id", "left_semi").isEmpty():
+            self.warehouse.write(name, applied.join(runs, "run_id", "left_anti"))
 
-    def _summarise(self, run_ids: list[int]) -> None:
-        log = self.log().filter(F.col("run_id").isin(run_ids))
-        latest = log.groupBy("run_id").agg(F.max("fetched_at").alias("run_fetched_at"))
-        fresh = self.landing(log).key_stats.join(latest, "run_id", "left")
+    def _summarise(self, runs: DataFrame) -> None:
+        log = self.log().join(runs, "run_id", "left_semi")
+        fresh = self.landing(log).key_stats
         name = SUMMARY_TABLE.format(feed=self.feed)
         previous = self.warehouse.read(name)
         if previous is not None:
-            fresh = previous.filter(~F.col("run_id").isin(run_ids)).unionByName(fresh)
+            fresh = previous.join(runs, "run_id", "left_anti").unionByName(fresh)
         self.warehouse.write(name, fresh)
 
     def apply(self, final: bool) -> None:
@@ -137,30 +138,26 @@ class LandingStream:
         if final:
             complete = runs.select("run_id")
         else:
-            watermark = summaries.agg(F.max("run_fetched_at")).first()[0]
-            requested = runs.select("run_id", "started_at", F.explode(F.array_distinct("requested")).alias("key"))
+            requested = runs.select("run_id", F.explode(F.array_distinct("requested")).alias("key"))
             landed = summaries.select("run_id", "key", F.lit(True).alias("landed"))
-            status = requested.join(landed, ["run_id", "key"], "left").groupBy("run_id", "started_at").agg(
+            status = requested.join(landed, ["run_id", "key"], "left").groupBy("run_id").agg(
                 F.bool_and(F.col("landed").isNotNull()).alias("all_landed")
             )
-            cond = F.col("all_landed")
-            if watermark is not None:
-                cond = cond | (F.col("started_at") < F.lit(watermark - self.lateness))
-            complete = status.filter(cond).select("run_id")
+            complete = status.filter("all_landed").select("run_id")
         applied_name = APPLIED_TABLE.format(feed=self.feed)
         applied = self.warehouse.read(applied_name, StructType([StructField("run_id", LongType())]))
-        newly = complete.join(applied, "run_id", "left_anti")
-        new_ids = [r.run_id for r in newly.collect()]
-        if not new_ids:
+        shared_folder(self.spark)
+        complete = complete.checkpoint()
+        newly = complete.join(applied, "run_id", "left_anti").checkpoint()
+        if newly.isEmpty():
             return
-        all_complete = [r.run_id for r in complete.collect()]
         log = self.log()
         rows = log if log is not None else self.spark.createDataFrame([], SCHEMAS[self.feed])
-        landing = self.landing(rows).restricted_to(all_complete)
+        landing = self.landing(rows).restricted_to(complete)
         if summaries is not None:
-            landing.key_stats = summaries.filter(F.col("run_id").isin(all_complete)).select("run_id", "key", "rows", "faulty")
+            landing.key_stats = summaries.join(complete, "run_id", "left_semi").select("run_id", "key", "rows", "faulty")
         affected = (
-            runs.filter(F.col("run_id").isin(new_ids))
+            runs.join(newly, "run_id", "left_semi")
             .select(F.explode(F.array_distinct("requested")).alias("key"))
             .distinct()
         )
@@ -180,12 +177,8 @@ def replay_keys(landing: rp.FeedLanding, load_time: datetime, existing: DataFram
     """``existing`` with the rows of ``keys`` recomputed from the landing's runs."""
     keys = keys.withColumnRenamed("key", landing.key)
     winners = rp.latest_accepted_runs(landing).withColumnRenamed("key", landing.key).join(keys, landing.key, "left_semi")
-    # Winners come from run metadata; filtering the landing log to their
-    # runs keeps the rows read proportional to the keys replaced.
-    run_ids = [r.run_id for r in winners.select("run_id").distinct().collect()]
     fresh = (
-        landing.rows.filter(F.col("run_id").isin(run_ids))
-        .join(winners, ["run_id", landing.key], "left_semi")
+        landing.rows.join(winners, ["run_id", landing.key], "left_semi")
         .dropDuplicates([landing.key, landing.date])
         .select(*landing.table_columns)
         .withColumn("ingested_at", F.lit(load_time).cast("timestamp_ntz"))

@@ -124,13 +124,3 @@ def test_results_csv_round_trip(spark, tmp_path):
     path = rp.publish_results_csv(warehouse, "results.predictions", preds)
     assert rp.read_results_csv(spark, path, rp.predictions_schema(preds.columns)).first().date == date(2020, 1, 31)
 
-
-def test_distributed_training_matches_single_node(spark):
-    rng = np.random.default_rng(5)
-    x = rng.normal(size=(60, 3))
-    y = x @ [0.4, -0.3, 0.2] + rng.normal(scale=0.05, size=60)
-    df = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)], "a double, b double, c double, y double").repartition(4)
-    local = md.train_network(x, y, epochs=4)
-    spread = md.train_network_distributed(df, ["a", "b", "c"], "y", epochs=4)
-    for p_local, p_spread in zip(local, spread):
-        assert np.allclose(p_local, p_spread, atol=1e-12)

@@ -185,3 +185,15 @@ def test_superseded_versions_of_this_run_are_released(spark, tmp_path):
     for v in kept:
         assert any(p.startswith(str(v)) for p in current["buckets"].values()) or str(v) == current["path"]
     assert _rows(table) == brute_force_frames(runs, frames)
+
+
+def test_missing_values_in_different_columns_are_a_conflict(spark, tmp_path):
+    runs = [run_row(1, "price_frames", datetime(2024, 1, 1), ["AAA"]), run_row(2, "price_frames", datetime(2024, 2, 1), ["AAA"])]
+    row = list(frame_row("AAA", D[0], 5.0, 2))
+    no_open, no_high = row.copy(), row.copy()
+    no_open[2] = no_high[3] = float("nan")
+    frames = [frame_row("AAA", D[0], 1.0, 1), tuple(no_open), tuple(no_high)]
+    folder = write_landed(spark, new_folder(tmp_path), fetch_runs=runs, price_frames=frames)
+    assert _rows(loads.ingest_price_frames(spark, folder, LOAD)) == brute_force_frames(runs, frames) != []
+    assert {r.run_id: r.accepted for r in loads.fetch_run_audit(spark, folder).collect()} == {1: True, 2: False}
+    assert {r.run_id for r in loads.load_counts(spark, folder).collect()} == {1}

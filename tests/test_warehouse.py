@@ -156,9 +156,34 @@ def test_resumed_refresh_equals_clean_run(spark, tmp_path):
     assert sorted(map(tuple, jw.resume_refresh_warehouse(spark, folder, when).collect())) == clean_report
 
 
-def test_consecutive_numbers_are_exact_across_partitions(spark, monkeypatch):
+def test_consecutive_numbers_are_exact_across_partitions(spark):
     df = spark.range(0, 3000).selectExpr("cast(id * 7919 % 3000 as string) AS k", "cast(id % 11 as int) AS t").repartition(5)
-    monkeypatch.setattr(wh, "SINGLE_PASS_NUMBERING_LIMIT", 10)
     out = wh.consecutive_numbers(df, ["t", "k"], "n", offset=100).collect()
     ordered = sorted(out, key=lambda r: (r.t, r.k))
     assert [r.n for r in ordered] == list(range(101, 101 + 3000))
+
+
+def test_second_refresh_takes_up_late_runs_and_new_entries(spark, tmp_path):
+    runs = [run_row(1, "price_frames", datetime(2024, 1, 1), ["AAA", "^IDX"]), run_row(2, "price_frames", datetime(2024, 2, 1), ["AAA"])]
+    frames = [frame_row("AAA", date(2020, 1, 2), 10.0, 1), frame_row("^IDX", date(2020, 1, 2), 20.0, 1), frame_row("AAA", date(2020, 1, 3), 11.0, 2)]
+    when = datetime(2026, 1, 1)
+    before = write_landed(spark, new_folder(tmp_path), fetch_runs=runs[1:], price_frames=frames[2:], asset_catalog=CATALOG[:1], series_catalog=SERIES)
+    after = write_landed(spark, new_folder(tmp_path), fetch_runs=runs, price_frames=frames, asset_catalog=CATALOG, series_catalog=SERIES)
+    standing, clean = Warehouse(spark, str(tmp_path / "standing")), Warehouse(spark, str(tmp_path / "clean"))
+    rf.refresh_warehouse(standing, Landed.read(spark, before), when)
+    rf.refresh_warehouse(standing, Landed.read(spark, after), when)
+    rf.refresh_warehouse(clean, Landed.read(spark, after), when)
+    assert _tables(standing) == _tables(clean)
+
+
+def test_failed_check_leaves_report_and_status_and_ends_the_run(spark, tmp_path):
+    runs = [run_row(1, "price_frames", datetime(2024, 1, 1), ["AAA"])]
+    frames = [frame_row("AAA", date(2020, 1, 2), 10.0, 1, adj=0.0)]
+    folder = write_landed(spark, new_folder(tmp_path), fetch_runs=runs, price_frames=frames, asset_catalog=CATALOG, series_catalog=SERIES)
+    landed, warehouse = Landed.read(spark, folder), Warehouse(spark, str(tmp_path / "wh"))
+    with pytest.raises(q.QualityGateFailed, match="adjusted_close_positive"):
+        rf.refresh_warehouse(warehouse, landed, datetime(2026, 1, 1), fail_on_check=True)
+    assert warehouse.read(rf.REPORT).count() == 4
+    assert warehouse.read(rf.STATUS).first().status == "failed"
+    outcome = jw.quality_gate_outcome(spark, folder).first()
+    assert (outcome.status, outcome.failed_checks) == ("failed", [f"{rf.FACT_MARKET} adjusted_close_positive"])
