@@ -12,8 +12,8 @@ from functools import lru_cache
 
 import regex
 
-# What a Python worker remembers (some 250 MB in all); what comes later is encoded each time.
-REMEMBERED_CHUNKS, REMEMBERED_WORDS = 500_000, 700_000
+# What a Python worker remembers (some 100 MB in all); what comes later is encoded each time.
+REMEMBERED_CHUNKS, REMEMBERED_WORDS = 200_000, 200_000
 
 
 def tokenizer_path(name: str) -> str:
