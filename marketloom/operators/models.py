@@ -224,21 +224,13 @@ def unflatten(flat: Sequence[float], d: int, hidden: Sequence[int] = HIDDEN) ->
 
 
 def network_expression(params: list[np.ndarray], features: Sequence[str]) -> Column:
-    """The network's forward pass as one Spark column expression.
+    """The network's forward pass over Arrow batches of the feature columns.
 
-    A d → 16 → 8 → 1 network is a few hundred multiply-adds, so scoring
-    stays inside whole-stage code generation with no Python worker.
+    As one SQL expression, every unit of a layer would repeat the whole layer before it.
     """
-    h: list[Column] = [F.col(c).cast("double") for c in features]
-    layers = len(params) // 2
-    for k in range(layers):
-        w, b = params[2 * k], params[2 * k + 1]
-        nxt = []
-        for j in range(w.shape[1]):
-            z = F.lit(float(b[j]))
-            for i in range(w.shape[0]):
-                z = z + F.lit(float(w[i, j])) * h[i]
-            nxt.append(F.greatest(z, F.lit(0.0)) if k < layers - 1 else z)
-        h = nxt
-    return h[0]
 
+    @F.pandas_udf("double")
+    def score(*columns: pd.Series) -> pd.Series:
+        return pd.Series(forward(params, np.column_stack(columns)))
+
+    return score(*[F.col(c).cast("double") for c in features])

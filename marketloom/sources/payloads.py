@@ -58,20 +58,18 @@ def drop_missing_marker(df: DataFrame, col: str, marker: str = MISSING_MARKER) -
     return df.filter(~F.col(col).eqNullSafe(F.lit(marker)))
 
 
-def price_elements(body: Column) -> Column:
-    """The answer's array elements as ARRAY<VARIANT>; NULL if not an array."""
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+def _parsed_once(payloads: DataFrame, path: str) -> DataFrame:
+    """Adds ``_parsed`` (the body as VARIANT) and ``_elements`` (its array at ``path``; NULL if there is none).
 
-
-def macro_elements(body: Column) -> Column:
-    """The ``observations`` array as ARRAY<VARIANT>; NULL if absent or not an array."""
-    return F.try_variant_get(F.try_parse_json(body), "$.observations", "array<variant>")
+    As columns of their own, both are computed once per body, however many
+    expressions read them.
+    """
+    parsed = payloads.withColumn("_parsed", F.try_parse_json("body"))
+    return parsed.withColumn("_elements", F.try_variant_get("_parsed", path, "array<variant>"))
 
 
-def price_reason(body: Column) -> Column:
+def price_reason(parsed: Column, elements: Column) -> Column:
     """First broken rule of a price answer, NULL when it is valid."""
-    parsed = F.try_parse_json(body)
-    elements = price_elements(body)
     return (
         F.when(parsed.isNull(), F.lit("unparsable"))
         .when(elements.isNull(), F.lit("wrong_shape"))
@@ -90,10 +88,8 @@ def _bad_macro_value(elements: Column) -> Column:
     return F.exists(elements, bad)
 
 
-def macro_reason(body: Column) -> Column:
+def macro_reason(parsed: Column, elements: Column) -> Column:
     """First broken rule of a macro answer, NULL when it is valid."""
-    parsed = F.try_parse_json(body)
-    elements = macro_elements(body)
     return (
         F.when(parsed.isNull(), F.lit("unparsable"))
         .when(elements.isNull(), F.lit("wrong_shape"))
@@ -151,8 +147,8 @@ def classify_price_payloads(payloads: DataFrame) -> DataFrame:
     small results instead.
     """
     return (
-        payloads.withColumn("_elements", price_elements(F.col("body")))
-        .withColumn("reason", price_reason(F.col("body")))
+        _parsed_once(payloads, "$")
+        .withColumn("reason", price_reason(F.col("_parsed"), F.col("_elements")))
         .select(
             "run_id",
             "symbol",
@@ -175,8 +171,8 @@ def classify_macro_payloads(payloads: DataFrame) -> DataFrame:
     observations (non-marker values only).  Copies are kept, as above.
     """
     return (
-        payloads.withColumn("_elements", macro_elements(F.col("body")))
-        .withColumn("reason", macro_reason(F.col("body")))
+        _parsed_once(payloads, "$.observations")
+        .withColumn("reason", macro_reason(F.col("_parsed"), F.col("_elements")))
         .select(
             "run_id",
             "series_id",
@@ -192,13 +188,22 @@ def classify_macro_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def exploded(values: str) -> Column:
+    """One row per value of an answer; invalid answers have none.
+
+    An empty array stands in for NULL, so no filter on the verdict is needed:
+    a filter would be evaluated below the parsing step and parse each body again.
+    """
+    return F.explode(F.coalesce(F.col(values), F.array()))
+
+
 def parse_price_payloads(payloads: DataFrame) -> DataFrame:
     """Daily bar rows of every valid landed price answer (no run replay).
 
     Copies of an answer give identical rows, removed after flattening.
     """
-    classified = classify_price_payloads(payloads).filter("valid")
-    return classified.select("run_id", "symbol", "fetched_at", F.explode("bars").alias("b")).select(
+    classified = classify_price_payloads(payloads)
+    return classified.select("run_id", "symbol", "fetched_at", exploded("bars").alias("b")).select(
         "run_id",
         "symbol",
         "fetched_at",
@@ -214,8 +219,8 @@ def parse_price_payloads(payloads: DataFrame) -> DataFrame:
 
 def parse_macro_payloads(payloads: DataFrame) -> DataFrame:
     """Observation rows of every valid landed macro answer, markers dropped."""
-    classified = classify_macro_payloads(payloads).filter("valid")
-    return classified.select("run_id", "series_id", "fetched_at", F.explode("observations").alias("o")).select(
+    classified = classify_macro_payloads(payloads)
+    return classified.select("run_id", "series_id", "fetched_at", exploded("observations").alias("o")).select(
         "run_id", "series_id", "fetched_at", "o.observation_date", "o.value"
     ).dropDuplicates()
 
@@ -247,11 +252,16 @@ def validate_landed_payloads(price_payloads: DataFrame, macro_payloads: DataFram
 
 
 def quarantine_rows(price_payloads: DataFrame, macro_payloads: DataFrame) -> DataFrame:
-    """Invalid landed answers of both feeds with their bodies, one per (feed, run, key)."""
-    prices = classify_price_payloads(price_payloads).filter(~F.col("valid")).select(
-        F.lit("price_payloads").alias("feed"), "run_id", F.col("symbol").alias("key"), "fetched_at", "reason", "body"
+    """Invalid landed answers of both feeds with their bodies, one per (feed, run, key).
+
+    Copies are removed before the filter, so that it cannot move below the
+    parsing step; by then valid answers have given up their bodies.
+    """
+    body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
+    prices = classify_price_payloads(price_payloads).select(
+        F.lit("price_payloads").alias("feed"), "run_id", F.col("symbol").alias("key"), "fetched_at", "reason", body
     )
-    macro = classify_macro_payloads(macro_payloads).filter(~F.col("valid")).select(
-        F.lit("macro_payloads").alias("feed"), "run_id", F.col("series_id").alias("key"), "fetched_at", "reason", "body"
+    macro = classify_macro_payloads(macro_payloads).select(
+        F.lit("macro_payloads").alias("feed"), "run_id", F.col("series_id").alias("key"), "fetched_at", "reason", body
     )
-    return prices.unionByName(macro).dropDuplicates(["feed", "run_id", "key"])
+    return prices.unionByName(macro).dropDuplicates(["feed", "run_id", "key"]).filter(F.col("reason").isNotNull())
