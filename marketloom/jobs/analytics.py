@@ -3,7 +3,7 @@ and data vintages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.jobs.timeseries import market
@@ -109,14 +109,16 @@ def price_coverage(spark: SparkSession, landed_dir: str) -> DataFrame:
     )
 
 
+def _relative_gap(price: Column, other: Column) -> Column:
+    return F.abs(price.cast("double") - other.cast("double")) / other.cast("double")
+
+
 def vendor_price_discrepancies(spark: SparkSession, landed_dir: str, threshold: float = VENDOR_GAP_THRESHOLD) -> DataFrame:
     """Symbol-days where the two vendors' adjusted closes differ by more than ``threshold``."""
     staged = star(spark, landed_dir).staging.filter(F.col("adjusted_close") > 0)
     y = staged.filter(F.col("source") == wh.SOURCE_FRAMES).select("symbol", "price_date", F.col("adjusted_close").alias("yahoo_adjusted_close"))
     t = staged.filter(F.col("source") == wh.SOURCE_JSON).select("symbol", "price_date", F.col("adjusted_close").alias("tiingo_adjusted_close"))
-    rel = F.abs(F.col("yahoo_adjusted_close").cast("double") - F.col("tiingo_adjusted_close").cast("double")) / F.col(
-        "tiingo_adjusted_close"
-    ).cast("double")
+    rel = _relative_gap(F.col("yahoo_adjusted_close"), F.col("tiingo_adjusted_close"))
     return (
         y.join(t, ["symbol", "price_date"], "inner")
         .withColumn("rel_diff", rel)
@@ -125,6 +127,43 @@ def vendor_price_discrepancies(spark: SparkSession, landed_dir: str, threshold:
     )
 
 
+def vendor_reconciled_prices(spark: SparkSession, landed_dir: str, threshold: float = VENDOR_GAP_THRESHOLD) -> DataFrame:
+    """One adjusted close per symbol and date: the frame vendor's if it is above zero, else the JSON vendor's."""
+
+    def usable(source: str) -> Column:
+        return F.max(F.when((F.col("source") == source) & (F.col("adjusted_close") > 0), F.col("adjusted_close")))
+
+    staged = star(spark, landed_dir).staging
+    prices = staged.groupBy("symbol", "price_date").agg(usable(wh.SOURCE_FRAMES).alias("frames"), usable(wh.SOURCE_JSON).alias("json"))
+    has_frames, has_json = F.col("frames").isNotNull(), F.col("json").isNotNull()
+    return prices.select(
+        "symbol",
+        "price_date",
+        F.coalesce("frames", "json").alias("adjusted_close"),
+        F.when(has_frames, F.lit(wh.SOURCE_FRAMES)).when(has_json, F.lit(wh.SOURCE_JSON)).alias("source"),
+        (has_frames.cast("int") + has_json.cast("int")).alias("usable_vendors"),
+        F.coalesce(_relative_gap(F.col("frames"), F.col("json")) > threshold, F.lit(False)).alias("disputed"),
+    )
+
+
+def warehouse_lineage(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Per feed and key: the run behind its present rows, how many reach a fact, and how many dates are lost."""
+    landed = Landed.read(spark, landed_dir)
+    assets = wh.seed_asset_dimension(None, landed.asset_catalog).select(F.col("symbol").alias("key"))
+    series = wh.seed_macro_series_dimension(None, landed.series_catalog).select(F.col("series_id").alias("key"))
+    frames = rp.lineage(rp.frames_landing(landed.fetch_runs, landed.price_frames), assets)
+    payloads = rp.lineage(rp.price_payloads_landing(landed.fetch_runs, landed.price_payloads), assets)
+    macro = rp.lineage(rp.macro_payloads_landing(landed.fetch_runs, landed.macro_payloads), series)
+    return frames.unionByName(payloads).unionByName(macro)
+
+
+def real_time_macro_levels(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Each macro series as it was known at every month end, beside today's value of the same date."""
+    landed = Landed.read(spark, landed_dir)
+    levels = rp.levels_as_known(rp.macro_payloads_landing(landed.fetch_runs, landed.macro_payloads))
+    return levels.withColumnRenamed("key", "series_id")
+
+
 def macro_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Every value change of a series between consecutive accepted fetches of it.
 

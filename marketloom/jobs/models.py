@@ -80,12 +80,11 @@ def regression_metrics(spark: SparkSession, landed_dir: str) -> DataFrame:
 def compare_specifications(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Six rows: each feature set with ridge and the network, test-period metrics.
 
-    The metrics are also written as a header CSV next to the warehouse.
+    The metrics are written as a header CSV next to the warehouse and read back from there.
     """
     warehouse, _ = built_warehouse(spark, landed_dir)
-    metrics = comparison(spark, landed_dir).metrics()
-    rp.publish_results_csv(warehouse, "results.model_metrics", metrics)
-    return metrics
+    path = rp.publish_results_csv(warehouse, "results.model_metrics", comparison(spark, landed_dir).metrics())
+    return rp.read_results_csv(spark, path, rp.METRICS_SCHEMA)
 
 
 def prediction_table(spark: SparkSession, landed_dir: str) -> DataFrame:

@@ -95,6 +95,22 @@ def macro_history(spark: SparkSession, landed_dir: str) -> DataFrame:
     return wh.macro_history(s.fact_macro, s.dim_date, s.dim_series)
 
 
+ORDERED_HISTORY = "results.ordered_history"
+
+
+def export_ordered_history(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Every price and macro observation in date order, also written as files that follow each other in time.
+
+    Entities are a further sort key, so that a date with many rows is spread over several files.
+    """
+    s = star(spark, landed_dir)
+    market = wh.market_history(s.fact_market, s.dim_date, s.dim_asset, None, None)
+    history = wh.whole_history(market, wh.macro_history(s.fact_macro, s.dim_date, s.dim_series))
+    warehouse, _ = built_warehouse(spark, landed_dir)
+    warehouse.write(ORDERED_HISTORY, wh.order_by_date(history, "full_date", "source", "entity"))
+    return wh.order_by_date(warehouse.read(ORDERED_HISTORY), "full_date")
+
+
 def check_market_keys(spark: SparkSession, landed_dir: str) -> DataFrame:
     return q.check_market_keys(star(spark, landed_dir).fact_market)
 

@@ -27,9 +27,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketloom.functions.dates import month_end, month_ends_between
 from marketloom.sources import payloads as pl
 from marketloom.sources.frames import MEASURES, frame_bars, values_differ
 from marketloom.sources.landed import FEED_FRAMES, FEED_MACRO_PAYLOADS, FEED_PRICE_PAYLOADS
@@ -73,9 +74,9 @@ class FeedLanding:
         if self.parsed is None:
             return None
         return (
-            self.parsed.filter(~F.col("valid"))
-            .select(F.lit(self.feed).alias("feed"), "run_id", F.col(self.key).alias("key"), "fetched_at", "reason", "body")
+            self.parsed.select(F.lit(self.feed).alias("feed"), "run_id", F.col(self.key).alias("key"), "fetched_at", "reason", "body")
             .dropDuplicates(["run_id", "key"])
+            .filter(F.col("reason").isNotNull())
         )
 
     @property
@@ -120,11 +121,7 @@ def price_payloads_landing(fetch_runs: DataFrame, price_payloads: DataFrame) ->
         F.coalesce(F.col("elements"), F.lit(0)).alias("rows"),
         (~F.col("valid")).alias("faulty"),
     ).dropDuplicates(["run_id", "key"])
-    rows = (
-        classified.filter("valid")
-        .select("run_id", "symbol", F.explode("bars").alias("b"))
-        .select("run_id", "symbol", "b.*")
-    )
+    rows = classified.select("run_id", "symbol", pl.exploded("bars").alias("b")).select("run_id", "symbol", "b.*")
     return FeedLanding(
         FEED_PRICE_PAYLOADS,
         "symbol",
@@ -146,11 +143,7 @@ def macro_payloads_landing(fetch_runs: DataFrame, macro_payloads: DataFrame) ->
         F.coalesce(F.size("observations").cast("long"), F.lit(0)).alias("rows"),
         (~F.col("valid")).alias("faulty"),
     ).dropDuplicates(["run_id", "key"])
-    rows = (
-        classified.filter("valid")
-        .select("run_id", "series_id", F.explode("observations").alias("o"))
-        .select("run_id", "series_id", "o.*")
-    )
+    rows = classified.select("run_id", "series_id", pl.exploded("observations").alias("o")).select("run_id", "series_id", "o.*")
     return FeedLanding(
         FEED_MACRO_PAYLOADS,
         "series_id",
@@ -258,6 +251,67 @@ def fetch_run_audit(landing: FeedLanding) -> DataFrame:
     )
 
 
+def inserted_rows(landing: FeedLanding) -> DataFrame:
+    """run_id, started_at, key, date and values that accepted runs inserted for the keys they requested."""
+    requests = run_requests(landing).filter("accepted").drop("accepted")
+    rows = landing.rows.withColumnsRenamed({landing.key: "key", landing.date: "date"})
+    return rows.dropDuplicates(["run_id", "key", "date"]).join(requests, ["run_id", "key"])
+
+
+def lineage(landing: FeedLanding, catalogued: DataFrame) -> DataFrame:
+    """feed, key, run_id, started_at, raw_rows, fact_rows, lost_dates: where each key's present rows come from.
+
+    The present rows are those of the latest accepted run that requested the
+    key.  Dates that only earlier runs inserted are lost.  ``catalogued`` has one
+    row for each ``key`` of the dimension; rows of other keys reach no fact.
+    """
+    last = run_requests(landing).filter("accepted").groupBy("key").agg(F.max(F.struct("started_at", "run_id")).alias("last"))
+    dates = inserted_rows(landing).groupBy("key", "date").agg(F.max(F.struct("started_at", "run_id")).alias("newest"))
+    rows = dates.join(last, "key").groupBy("key").agg(
+        F.count_if(F.col("newest") == F.col("last")).alias("present"), F.count_if(F.col("newest") != F.col("last")).alias("lost")
+    )
+    known = catalogued.select("key", F.lit(True).alias("known"))
+    present = F.coalesce("present", F.lit(0)).cast("long")
+    return last.join(rows, "key", "left").join(known, "key", "left").select(
+        F.lit(landing.feed).alias("feed"),
+        "key",
+        "last.run_id",
+        "last.started_at",
+        present.alias("raw_rows"),
+        F.when(F.col("known"), present).otherwise(F.lit(0)).cast("long").alias("fact_rows"),
+        F.coalesce("lost", F.lit(0)).cast("long").alias("lost_dates"),
+    )
+
+
+def levels_as_known(landing: FeedLanding) -> DataFrame:
+    """key, month_end, run_id, known_date, known_value, current_value: each key's latest value as known at every month end.
+
+    Months run from the key's first accepted run to the last accepted run of any
+    key.  ``current_value`` is what the key's latest run gives for the same date.
+    """
+    value = landing.value_columns[0]
+    requests = run_requests(landing).filter("accepted").drop("accepted")
+    inserted = inserted_rows(landing)
+    known = inserted.groupBy("run_id", "key").agg(F.max(F.struct("date", value)).alias("known"))
+    monthly = requests.groupBy("key", month_end(F.to_date("started_at")).alias("month_end")).agg(F.max(F.struct("started_at", "run_id")).alias("run"))
+    until = requests.agg(F.max(F.to_date("started_at"))).scalar()
+    since = requests.groupBy("key").agg(F.min(F.to_date("started_at")).alias("since")).withColumn("until", until)
+    spine = since.select("key", F.explode(month_ends_between(F.col("since"), F.col("until"))).alias("month_end"))
+    so_far = Window.partitionBy("key").orderBy("month_end")
+    latest = spine.join(monthly, ["key", "month_end"], "left").select(
+        "key", "month_end", F.last("run.run_id", ignorenulls=True).over(so_far).alias("run_id")
+    )
+    current = inserted.join(latest_accepted_runs(landing), ["key", "run_id"]).select(
+        "key", F.col("date").alias("known_date"), F.col(value).alias("current_value")
+    )
+    return (
+        latest.join(known, ["key", "run_id"], "left")
+        .select("key", "month_end", "run_id", F.col("known.date").alias("known_date"), F.col(f"known.{value}").alias("known_value"))
+        .join(current, ["key", "known_date"], "left")
+        .select("key", "month_end", "run_id", "known_date", "known_value", "current_value")
+    )
+
+
 def pending_runs(landing: FeedLanding, applied: DataFrame) -> DataFrame:
     """run_id, started_at of the feed's runs that are not in ``applied``, whenever they started."""
     return landing.runs.select("run_id", "started_at").join(applied.select("run_id"), "run_id", "left_anti").select("run_id", "started_at")

@@ -56,9 +56,9 @@ def insert_if_absent(target: DataFrame | None, batch: DataFrame, on: Sequence[st
     return target.unionByName(batch.join(target.select(*on), list(on), "left_anti"))
 
 
-def order_by_date(df: DataFrame, date_col: str) -> DataFrame:
-    """Ascending date order for output; ties stay in no particular order."""
-    return df.orderBy(F.col(date_col).asc())
+def order_by_date(df: DataFrame, date_col: str, *then: str) -> DataFrame:
+    """Ascending date order for output, then by further columns; ties stay in no particular order."""
+    return df.orderBy(F.col(date_col).asc(), *then)
 
 
 def build_date_dimension(dates: DataFrame) -> DataFrame:
@@ -243,3 +243,9 @@ def macro_history(fact: DataFrame, dim_date: DataFrame, dim_series: DataFrame) -
         .join(calendar_broadcast(dim_date.select("date_key", "full_date")), "date_key", "inner")
         .select("full_date", "series_id", "value")
     )
+
+
+def whole_history(market: DataFrame, macro: DataFrame) -> DataFrame:
+    """full_date, source, entity, value: both star queries' rows in one layout."""
+    prices = market.select("full_date", "source", F.col("symbol").alias("entity"), F.col("adjusted_close").alias("value"))
+    return prices.union(macro.select("full_date", F.lit("macro"), "series_id", "value"))
