@@ -37,13 +37,13 @@ def entropy_peak(text: str, window: int = WINDOW) -> float:
     terms = [0.0, *(n * log2(n) for n in range(1, window + 1))]
     total, least = 0.0, float("inf")
     for i, c in enumerate(text):
-        n = counts.get(c, 0)
-        counts[c] = n + 1
-        total += terms[n + 1] - terms[n]
         if i >= window:
             n = counts[text[i - window]]
             counts[text[i - window]] = n - 1
             total += terms[n - 1] - terms[n]
+        n = counts.get(c, 0)
+        counts[c] = n + 1
+        total += terms[n + 1] - terms[n]
         if i >= window - 1:
             least = min(least, total)
     return log2(window) - least / window if len(text) >= window else 0.0
