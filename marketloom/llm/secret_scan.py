@@ -21,11 +21,30 @@ ASSIGNED_LENGTH = 12
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Bits a character that the window of a random string has, by the characters the candidate is made of.
-# A window of 20 can have 4.32 bits at most.
-CLASSES = [("digits", re.compile(r"[0-9]+"), 3.0), ("hex", re.compile(r"[0-9a-fA-F]+"), 3.0), ("base64", re.compile(r"(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+"), 3.7)]
-# Random by nature, but no secrets: numbers alone, UUIDs, dates with times, and paths of words.
-ALLOWED = [re.compile(p) for p in (r"[0-9]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"\d{4}-\d\d-\d\d[T_-][0-9-]*Z?", r"/?([A-Za-z]+[/_-])+[A-Za-z]+")]
+# Bits a character that the window of a random string has, by the characters the candidate is made of; the first
+# class that fits counts, and the last one fits all. A window of 20 can have 4.32 bits at most. Letters alone need more
+# than random small letters always have, as long compound words come close to these; a few of them are still found.
+CLASSES = [
+    ("hex", re.compile(r"[0-9a-fA-F]+"), 3.0),
+    ("small letters with digits", re.compile(r"(?=.*[0-9])[a-z0-9+/_=-]+"), 3.4),
+    ("capitals with digits", re.compile(r"(?=.*[0-9])[A-Z0-9+/_=-]+"), 3.3),
+    ("letters", re.compile(r"[A-Za-z+/_=-]+"), 3.6),
+    ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7),
+]
+# Random by nature, but no secrets: numbers alone, UUIDs, dates with times, paths of words, paths of words and numbers
+# in small letters or in capitals, and names of several capitalised words.
+ALLOWED = [
+    re.compile(p)
+    for p in (
+        r"[0-9]+",
+        r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+        r"\d{4}-\d\d-\d\d[T_-][0-9-]*Z?",
+        r"/?([A-Za-z]+[/_-])+[A-Za-z]+",
+        r"/?(([a-z]+|[0-9]+)[/_=-]+)+([a-z]+|[0-9]+)?",
+        r"/?(([A-Z]+|[0-9]+)[/_=-]+)+([A-Z]+|[0-9]+)?",
+        r"[a-z]{0,12}([A-Z][a-z]{2,12}){2,}",
+    )
+]
 
 
 def entropy_peak(text: str, window: int = WINDOW) -> float:
@@ -53,8 +72,8 @@ def random_spans(text: str) -> Iterator[tuple[int, int]]:
     """Candidates whose entropy is that of a random string of their class, without the allowed ones."""
     for m in CANDIDATE.finditer(text):
         found = m[0]
-        limit = next((bits for _, form, bits in CLASSES if form.fullmatch(found)), None)
-        if limit and not any(form.fullmatch(found) for form in ALLOWED) and entropy_peak(found) >= limit:
+        limit = next(bits for _, form, bits in CLASSES if form.fullmatch(found))
+        if not any(form.fullmatch(found) for form in ALLOWED) and entropy_peak(found) >= limit:
             yield m.span()
 
 
