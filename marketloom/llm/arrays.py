@@ -111,6 +111,11 @@ def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS_ONL
     return Words(np.searchsorted(offsets, start, "right") - 1, hashes, start, end)
 
 
+def text_words(text: pa.Array) -> Words:
+    """Words of a text column in lower case."""
+    return words(*utf8(pc.utf8_lower(text)))
+
+
 def shingles(found: Words, rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and hashes of all runs of ``size`` words; a shorter text is one run of all its words."""
     counts = np.bincount(found.row, minlength=rows)

@@ -1,15 +1,13 @@
-"""Find benchmark items in documents: random-walk embedding, bit-sampling hashes, exact edit distance."""
+"""Find benchmark items in documents: parts that few edits must leave intact, then exact edit distance."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,149 +18,137 @@ from marketloom.session import ship_package
 SIMILARITY = 0.8
 # Shorter items occur by chance and are not searched for.
 LEAST_WORDS = 8
-# Window sizes in words; the walk over a window of n words takes 1.5 n steps.
-SIZES = (5, 12, 32)
-SAMPLED_STEPS = 4
-# Wanted chance to meet an item of which this share of the embedding is unchanged.
-RECALL, UNCHANGED = 0.95, 0.75
-# Items that one pass over the documents looks for (some 20 MB of keys).
-ITEMS_PER_PASS = 5_000
+# A part is looked up by so many of its first words at most.
+PART_WORDS = 8
+# Items that one pass over the documents looks for (some 20 MB of words and keys).
+ITEMS_PER_PASS = 50_000
+# Words of documents that are compared with items at once.
+_CELLS = 1 << 19
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 22
 
 
-def repetitions(recall: float = RECALL, unchanged: float = UNCHANGED) -> int:
-    """How many keys of sampled steps a window needs to reach the recall."""
-    return ceil(log(1 - recall) / log(1 - unchanged**SAMPLED_STEPS))
+def allowed_edits(words: int, threshold: float) -> int:
+    """How many words of an item may be inserted, deleted or replaced."""
+    return int(words * (1 - threshold) + 1e-9)
 
 
-def sampled_steps(repeats: int, seed: int = 17) -> dict[int, list[int]]:
-    """For each step of the walk, the keys that take up its word; one step of each quarter of a window's walk."""
-    rng = np.random.default_rng(seed)
-    steps: dict[int, list[int]] = {}
-    for key in range(len(SIZES) * repeats):
-        walk = SIZES[key // repeats] * 3 // 2
-        for quarter in range(SAMPLED_STEPS):
-            at = int(rng.integers(quarter * walk // SAMPLED_STEPS, (quarter + 1) * walk // SAMPLED_STEPS))
-            steps.setdefault(at, []).append(key)
-    return steps
+def run_keys(words: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the ascending ``sizes``, a key of the run of so many words that begins at each word."""
+    run, done = np.zeros(len(words), np.uint64), 0
+    for size in sizes:
+        for ahead in range(done, size):
+            run = run[: max(0, len(words) - ahead)] * _FACTOR + words[ahead:]
+        done = size
+        yield size, arrays.mix(run, size)
 
 
-def window_starts(words: np.ndarray) -> np.ndarray:
-    """Words with the least hash of any four words in a row: the same ones wherever a passage stands."""
-    top = np.uint64(0xFFFFFFFFFFFFFFFF)
-    least = words
-    for shift in (1, 2):
-        least = np.minimum(least, np.r_[least[shift:], np.full(min(shift, len(least)), top)])
-    most = least
-    for shift in (1, 2):
-        most = np.maximum(most, np.r_[np.zeros(min(shift, len(most)), np.uint64), most[:-shift]])
-    return np.flatnonzero(most == words)
+def edits(item: np.ndarray, region: np.ndarray) -> np.ndarray:
+    """The least number of words to insert, delete or replace between ``item`` and any part of ``region``.
 
-
-def walk_keys(words: np.ndarray, starts: np.ndarray, repeats: int) -> np.ndarray:
-    """Keys of the windows at ``starts``: a row for each size and repetition.
-
-    The embedding copies the word under a pointer at every step, and a random
-    bit of that word and step moves the pointer on or leaves it.  After an edit
-    two walks soon run together again, so few edits change few steps.
+    Both may have further dimensions in front, for many pairs at once.
     """
-    padded = np.r_[words, np.zeros(64, np.uint64)]
-    moves = arrays.mix(padded, 9)
-    keys = np.zeros((len(SIZES) * repeats, len(starts)), np.uint64)
-    pointer = starts.copy()
-    steps = sampled_steps(repeats)
-    for step in range(max(steps) + 1):
-        if step in steps:
-            word = padded[pointer]
-            for key in steps[step]:
-                keys[key] = (keys[key] + word) * _FACTOR
-        pointer += (moves[pointer] >> np.uint64(step) & np.uint64(1)).astype(np.int64)
-    keys ^= keys >> np.uint64(32)
-    return keys * _FACTOR + np.arange(len(keys), dtype=np.uint64)[:, None]
-
-
-def edits(item: np.ndarray, region: np.ndarray) -> int:
-    """The least number of words to insert, delete or replace between ``item`` and any part of ``region``."""
-    places = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for n, word in enumerate(item, 1):
-        changed = np.minimum(row[1:] + 1, row[:-1] + (region != word))
-        row = np.minimum.accumulate(np.r_[n, changed] - places) + places
-    return int(row.min())
+    places = np.arange(region.shape[-1] + 1)
+    row = np.zeros((*region.shape[:-1], len(places)), np.int64)
+    for n in range(item.shape[-1]):
+        changed = np.minimum(row[..., 1:] + 1, row[..., :-1] + (region != item[..., n, None]))
+        row[..., 0] = n + 1
+        row[..., 1:] = changed
+        row = np.minimum.accumulate(row - places, axis=-1) + places
+    return row.min(axis=-1)
 
 
 class Items(NamedTuple):
-    """Benchmark items as word hashes, and the keys of their windows in ascending order."""
-
-    ids: list
-    words: list[np.ndarray]
+    """Benchmark items as word hashes, and the keys of their parts in ascending order."""
+
+    ids: pa.Array
+    words: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    allowed: np.ndarray
+    sizes: list[int]
     keys: np.ndarray
     item: np.ndarray
     offset: np.ndarray
 
 
-def _row_words(text: pa.Array) -> arrays.Words:
-    return arrays.words(*arrays.utf8(pc.utf8_lower(text)))
-
-
-def prepare(ids: list, text: pa.Array, repeats: int) -> Items:
-    """The items of at least ``LEAST_WORDS`` words; each window has the keys of the largest size that its item fills."""
-    found = _row_words(text)
-    cuts = np.searchsorted(found.row, np.arange(len(text) + 1))
-    starts = window_starts(found.hash)
-    left = cuts[found.row[starts] + 1] - starts
-    # One of the first four words is a start, so a short item still fills a window of the least size.
-    length = np.diff(cuts)[found.row[starts]]
-    long = (length >= LEAST_WORDS) & (left >= np.where(length < SIZES[1] + 3, SIZES[0], SIZES[1]))
-    starts, left = starts[long], left[long]
-    keys = walk_keys(found.hash, starts, repeats)
-    size = np.searchsorted(SIZES, left, "right") - 1
-    chosen = size * repeats + np.arange(repeats)[:, None]
-    flat = keys[chosen, np.arange(len(starts))].ravel()
-    order = np.argsort(flat)
-    item, offset = found.row[starts], starts - cuts[found.row[starts]]
-    return Items(ids, np.split(found.hash, cuts[1:-1]), flat[order], np.tile(item, repeats)[order], np.tile(offset, repeats)[order])
-
-
-def _matches(words: np.ndarray, rows: np.ndarray, items: Items, seen: np.ndarray, repeats: int) -> set[tuple[int, int, int]]:
-    """Row, item and the word at which the item would begin, for all windows that share a key with an item."""
-    starts = window_starts(words)
-    found = set()
-    for keys in walk_keys(words, starts, repeats):
+def prepare(ids: pa.Array, text: pa.Array, threshold: float) -> Items:
+    """The items of at least ``LEAST_WORDS`` words, each cut into one part more than it may have edits.
+
+    However the edits fall, one part stays as it is, so a document that holds the item holds that part.
+    """
+    found = arrays.text_words(text)
+    length = np.bincount(found.row, minlength=len(text))
+    start = np.cumsum(length) - length
+    allowed = np.array([allowed_edits(n, threshold) for n in length.tolist()], np.int64)
+    parts = [(i, at, min(end - at, PART_WORDS)) for i in np.flatnonzero(length >= LEAST_WORDS).tolist() for at, end in _parts(int(length[i]), int(allowed[i]) + 1)]
+    item, offset, size = np.array(parts, np.int64).reshape(-1, 3).T
+    keys = np.zeros(len(parts), np.uint64)
+    sizes = np.unique(size).tolist()
+    for n, run in run_keys(found.hash, sizes):
+        keys[size == n] = run[(start[item] + offset)[size == n]]
+    order = np.argsort(keys)
+    return Items(ids, found.hash, start, length, allowed, sizes, keys[order], item[order], offset[order])
+
+
+def _parts(words: int, n: int) -> Iterator[tuple[int, int]]:
+    """First word and end of ``n`` parts of nearly equal length."""
+    return ((k * words // n, (k + 1) * words // n) for k in range(n))
+
+
+def _matches(found: arrays.Words, items: Items, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, item and the word at which the item would begin, for all places that hold a part of an item."""
+    places, parts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for size, keys in run_keys(found.hash, items.sizes):
         likely = np.flatnonzero(seen[keys >> np.uint64(64 - _FILTER_BITS)])
+        likely = likely[found.row[likely] == found.row[likely + size - 1]]
         low = np.searchsorted(items.keys, keys[likely], "left")
         n = np.searchsorted(items.keys, keys[likely], "right") - low
-        at = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
-        place = np.repeat(starts[likely], n)
-        found.update(zip(rows[place].tolist(), items.item[at].tolist(), (place - items.offset[at]).tolist(), strict=True))
-    return found
-
-
-def _searcher(items: Items, repeats: int, threshold: float) -> Callable:
+        parts.append(np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum()))
+        places.append(np.repeat(likely, n))
+    place, part = np.concatenate(places), np.concatenate(parts)
+    item, begin = items.item[part], place - items.offset[part]
+    order = np.lexsort((begin, item, found.row[place]))
+    row, item, begin = found.row[place][order], item[order], begin[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (begin[1:] != begin[:-1])
+    return row[new], item[new], begin[new]
+
+
+def _edits_at(found: arrays.Words, cuts: np.ndarray, items: Items, row: np.ndarray, item: np.ndarray, begin: np.ndarray) -> np.ndarray:
+    """Edits between each item and the passage around the word where it would begin."""
+    out = np.zeros(len(row), np.int64)
+    length = items.length[item]
+    for n in np.unique(length).tolist():
+        group = np.flatnonzero(length == n)
+        spare = int(items.allowed[item[group[0]]])
+        width = n + 2 * spare
+        for part in np.array_split(group, -(-len(group) * width // _CELLS)):
+            wanted = items.words[items.start[item[part], None] + np.arange(n)]
+            at = begin[part, None] + np.arange(-spare, n + spare)
+            inside = (at >= cuts[row[part], None]) & (at < cuts[row[part] + 1, None])
+            # No word has the hash 0.
+            out[part] = edits(wanted, np.where(inside, found.hash[np.clip(at, 0, len(found.hash) - 1)], np.uint64(0)))
+    return out
+
+
+def _searcher(items: Items) -> Callable:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << _FILTER_BITS, bool)
         seen[items.keys >> np.uint64(64 - _FILTER_BITS)] = True
         for piece in arrays.pieces(batches):
-            found = _row_words(piece["text"])
+            found = arrays.text_words(piece["text"])
             cuts = np.searchsorted(found.row, np.arange(piece.num_rows + 1))
-            best: dict[tuple[int, int], int] = {}
-            for row, item, begin in sorted(_matches(found.hash, found.row, items, seen, repeats)):
-                wanted = items.words[item]
-                allowed = int(len(wanted) * (1 - threshold) + 1e-9)
-                if best.get((row, item), allowed + 1) == 0:
-                    continue
-                low, high = max(begin - allowed, cuts[row]), min(begin + len(wanted) + allowed, cuts[row + 1])
-                region = found.hash[low:high]
-                if np.array_equal(found.hash[max(begin, low) : begin + len(wanted)], wanted) and begin + len(wanted) <= high:
-                    best[row, item] = 0
-                elif np.isin(wanted, region).sum() >= len(wanted) - allowed:
-                    n = edits(wanted, region)
-                    if n <= min(allowed, best.get((row, item), allowed)):
-                        best[row, item] = n
-            rows = [k[0] for k in best]
-            columns = [piece["doc_id"].take(pa.array(rows, pa.int64())), pa.array([items.ids[k[1]] for k in best], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(list(best.values()), pa.int64()), pa.array([len(items.words[k[1]]) for k in best], pa.int64())], ["doc_id", "item_id", "edits", "item_words"])
+            row, item, begin = _matches(found, items, seen)
+            n = _edits_at(found, cuts, items, row, item, begin)
+            order = np.lexsort((n, item, row))
+            order = order[n[order] <= items.allowed[item[order]]]
+            row, item, n = row[order], item[order], n[order]
+            best = np.ones(len(row), bool)
+            best[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1])
+            row, item, n = row[best], item[best], n[best]
+            columns = [piece["doc_id"].take(pa.array(row)), items.ids.take(pa.array(item)), pa.array(n), pa.array(items.length[item])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "edits", "item_words"])
 
     return search
 
@@ -175,18 +161,17 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
     punctuation don't count.  Items of fewer than eight words and null items are left out;
     null documents hold none.  Repeated documents and items are reported each; empty tables give no rows.
 
-    The benchmark is a small table of questions: its items are sent to all tasks, a few
-    thousand in each pass over the documents.
+    The benchmark is a small table of questions: its items are sent to all tasks, some
+    ten thousand in each pass over the documents.
     """
     spark = documents.sparkSession
     ship_package(spark)
     texts = identified_texts(documents)
     table = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).toArrow().combine_chunks()
-    repeats = repetitions()
     passes = []
     for at in range(0, max(1, table.num_rows), ITEMS_PER_PASS):
         block = table.slice(at, ITEMS_PER_PASS)
         text = pa.array(block["text"].to_pylist(), pa.string())
-        items = prepare(block["item_id"].to_pylist(), text, repeats)
-        passes.append(texts.mapInArrow(_searcher(items, repeats, threshold), "doc_id long, item_id long, edits long, item_words long"))
+        items = prepare(pa.array(block["item_id"].to_pylist(), pa.int64()), text, threshold)
+        passes.append(texts.mapInArrow(_searcher(items), "doc_id long, item_id long, edits long, item_words long"))
     return reduce(DataFrame.union, passes)
