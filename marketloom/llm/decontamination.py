@@ -16,8 +16,8 @@ from marketloom.llm.tables import identified_texts
 from marketloom.session import ship_package
 
 SIMILARITY = 0.8
-# Shorter items occur by chance and are not searched for.
-LEAST_WORDS = 8
+# Shorter items are looked for word for word: with a word changed, they occur by chance.
+EDITED_WORDS = 8
 # A part is looked up by so many of its first words at most.
 PART_WORDS = 8
 # Items that one pass over the documents looks for (some 20 MB of words and keys).
@@ -30,7 +30,7 @@ _FILTER_BITS = 22
 
 def allowed_edits(words: int, threshold: float) -> int:
     """How many words of an item may be inserted, deleted or replaced."""
-    return int(words * (1 - threshold) + 1e-9)
+    return int(words * (1 - threshold) + 1e-9) if words >= EDITED_WORDS else 0
 
 
 def run_keys(words: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -73,7 +73,7 @@ class Items(NamedTuple):
 
 
 def prepare(ids: pa.Array, text: pa.Array, threshold: float) -> Items:
-    """The items of at least ``LEAST_WORDS`` words, each cut into one part more than it may have edits.
+    """The items, each cut into one part more than it may have edits.
 
     However the edits fall, one part stays as it is, so a document that holds the item holds that part.
     """
@@ -81,7 +81,7 @@ def prepare(ids: pa.Array, text: pa.Array, threshold: float) -> Items:
     length = np.bincount(found.row, minlength=len(text))
     start = np.cumsum(length) - length
     allowed = np.array([allowed_edits(n, threshold) for n in length.tolist()], np.int64)
-    parts = [(i, at, min(end - at, PART_WORDS)) for i in np.flatnonzero(length >= LEAST_WORDS).tolist() for at, end in _parts(int(length[i]), int(allowed[i]) + 1)]
+    parts = [(i, at, min(end - at, PART_WORDS)) for i in np.flatnonzero(length).tolist() for at, end in _parts(int(length[i]), int(allowed[i]) + 1)]
     item, offset, size = np.array(parts, np.int64).reshape(-1, 3).T
     keys = np.zeros(len(parts), np.uint64)
     sizes = np.unique(size).tolist()
@@ -158,8 +158,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
 
     An item is found if some passage differs from it in so few words
     (inserted, deleted or replaced) that ``threshold`` of its words remain.  Case and
-    punctuation don't count.  Items of fewer than eight words and null items are left out;
-    null documents hold none.  Repeated documents and items are reported each; empty tables give no rows.
+    punctuation don't count.  Items of fewer than eight words are found where all their words
+    stand in a row.  Null items and those without words are never found; null documents hold none.  Repeated documents and items are reported each; empty tables give no rows.
 
     The benchmark is a small table of questions: its items are sent to all tasks, some
     ten thousand in each pass over the documents.
