@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -52,6 +54,46 @@ def byte_classes(punctuation: int) -> np.ndarray:
 WORDS_ONLY = byte_classes(0)
 WORDS_AND_MARKS = byte_classes(2)
 
+# Scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, Tai scripts, Javanese, Chinese and Japanese.
+UNSPACED = [
+    (0x0E00, 0x0EFF),
+    (0x1000, 0x109F),
+    (0x1780, 0x17FF),
+    (0x1950, 0x19FF),
+    (0x1A20, 0x1AAF),
+    (0x1B00, 0x1B7F),
+    (0x2E80, 0x312F),
+    (0x31A0, 0x31FF),
+    (0x3400, 0x4DBF),
+    (0x4E00, 0x9FFF),
+    (0xA980, 0xA9FF),
+    (0xAA60, 0xAADF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x1AFF0, 0x1B16F),
+    (0x20000, 0x3FFFF),
+]
+_JOINERS = (0x200C, 0x200D)
+
+
+@cache
+def character_classes() -> np.ndarray:
+    """Class of each character: 0 between words, 1 within words, 2 a word of its own.
+
+    Symbols such as emoji are words of their own, as are the characters of scripts without spaces.
+    """
+    classes = np.ones(0x200000, np.uint8)
+    for code in range(128, 0x20000):
+        kind = unicodedata.category(chr(code))
+        if kind == "So":
+            classes[code] = 2
+        elif (kind[0] in "PZS" or kind in ("Cc", "Cf")) and code not in _JOINERS:
+            classes[code] = 0
+    for low, high in UNSPACED:
+        classes[low : high + 1][classes[low : high + 1] > 0] = 2
+    return classes
+
+
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -89,17 +131,43 @@ class Words(NamedTuple):
     end: np.ndarray
 
 
-def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS_ONLY) -> Words:
+def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Words:
     """Split texts where the class of the bytes changes; class 0 lies between words."""
+    return _split(data, offsets, classes[data], np.zeros(0, np.int64))
+
+
+def text_words(text: pa.Array) -> Words:
+    """Words of a text column in lower case: runs of letters and digits, and single characters of scripts without spaces."""
+    data, offsets = utf8(pc.utf8_lower(text))
+    kinds = WORDS_ONLY[data]
+    first = np.flatnonzero(data >= 0xC0)
+    if not len(first):
+        return _split(data, offsets, kinds, first)
+    lead = data[first].astype(np.int64)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    for k in range(1, 4):
+        longer = size > k
+        code[longer] = code[longer] << 6 | data[first[longer] + k] & 0x3F
+    found = character_classes()[code]
+    kinds[first] = found
+    for k in range(1, 4):
+        longer = size > k
+        kinds[first[longer] + k] = found[longer]
+    return _split(data, offsets, kinds, first[found == 2])
+
+
+def _split(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray, also: np.ndarray) -> Words:
+    """Split texts where ``kinds`` changes from byte to byte, and before the bytes ``also``."""
     n = len(data)
     if not n:
         none = np.zeros(0, np.int64)
         return Words(none, none.astype(np.uint64), none, none)
-    kinds = classes[data]
     edge = np.empty(n + 1, bool)
     np.not_equal(kinds[1:], kinds[:-1], out=edge[1:-1])
     edge[0] = edge[n] = True
     edge[offsets] = True
+    edge[also] = True
     cuts = np.flatnonzero(edge)
     start, end = cuts[:-1], cuts[1:]
     keep = kinds[start] > 0
@@ -111,11 +179,6 @@ def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = WORDS_ONL
     return Words(np.searchsorted(offsets, start, "right") - 1, hashes, start, end)
 
 
-def text_words(text: pa.Array) -> Words:
-    """Words of a text column in lower case."""
-    return words(*utf8(pc.utf8_lower(text)))
-
-
 def shingles(found: Words, rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows and hashes of all runs of ``size`` words; a shorter text is one run of all its words."""
     counts = np.bincount(found.row, minlength=rows)

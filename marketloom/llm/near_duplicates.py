@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +31,7 @@ _DRAWS = 1 << 14
 
 def counted_shingles(text: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text as row << 48 | hash, ascending, with their counts."""
-    data, offsets = arrays.utf8(pc.utf8_lower(text))
-    rows, hashes = arrays.shingles(arrays.words(data, offsets), len(text), size)
+    rows, hashes = arrays.shingles(arrays.text_words(text), len(text), size)
     keys = np.sort(rows.astype(np.uint64) << _ROW_BITS | hashes >> np.uint64(16))
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
     return keys[first], np.diff(np.r_[first, len(keys)])
@@ -149,7 +147,7 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY, bands:
     Two texts are linked if their five-word shingles have a weighted Jaccard
     similarity of ``threshold`` or more; a class is what links connect, and its
     document of the smallest id is kept.  Words are runs of letters and
-    digits in lower case.  Equal texts are one class, the empty and null ones too; a
+    digits in lower case, and single characters of scripts without spaces.  Equal texts are one class, the empty and null ones too; a
     text of fewer than five words is a single shingle.  Rows that repeat a
     doc_id are counted each.  An empty table gives no rows.
 
