@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm import arrays
 from marketloom.llm.components import connected
-from marketloom.llm.tables import checkpointed, identified_texts, sized, text_key
+from marketloom.llm.tables import checkpointed, identified_texts, sized, text_id
 from marketloom.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -111,7 +111,7 @@ def _signer(idf: np.ndarray, bands: int, band_size: int) -> Callable:
                 joined += np.arange(bands, dtype=np.uint64)[:, None]
                 flat = joined.T.ravel().view(np.int64)
             found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
-            yield pa.RecordBatch.from_arrays([piece["doc_id"], piece["text_a"], piece["text_b"], found], ["doc_id", "text_a", "text_b", "bands"])
+            yield pa.RecordBatch.from_arrays([piece["doc_id"], piece["text_id"], found], ["doc_id", "text_id", "bands"])
 
     return sign
 
@@ -146,7 +146,7 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY, bands:
 
     Two texts are linked if their five-word shingles have a weighted Jaccard
     similarity of ``threshold`` or more; a class is what links connect, and its
-    document of the smallest id is kept.  Words are runs of letters and
+    document of the smallest id is kept (one without an id only if all are).  Words are runs of letters and
     digits in lower case, and single characters of scripts without spaces.  Equal texts are one class, the empty and null ones too; a
     text of fewer than five words is a single shingle.  Rows that repeat a
     doc_id are counted each.  An empty table gives no rows.
@@ -156,17 +156,22 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY, bands:
     different classes, the whole band is compared block by block within tasks, so
     no pairs are written out and no class falls apart.
     """
+    return near_duplicate_texts(documents, threshold, bands, band_size).drop("text_id")
+
+
+def near_duplicate_texts(documents: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS, band_size: int = BAND_SIZE) -> DataFrame:
+    """``near_duplicates`` with the ``text_id`` of each row, which tells rows apart that share a doc_id or have none."""
     spark = documents.sparkSession
     ship_package(spark)
-    texts = identified_texts(documents)
+    texts = identified_texts(documents).withColumn("text_id", text_id())
     idf = inverse_frequencies(texts)
-    signed = checkpointed(texts.select("doc_id", *text_key(), "text").mapInArrow(_signer(idf, bands, band_size), "doc_id long, text_a long, text_b long, bands array<long>"))
-    distinct = signed.groupBy("text_a", "text_b").agg(F.min(F.struct("doc_id", "bands")).alias("one"))
-    banded = distinct.select(F.col("one.doc_id").alias("id"), F.explode("one.bands").alias("band"))
+    signed = checkpointed(texts.mapInArrow(_signer(idf, bands, band_size), "doc_id long, text_id long, bands array<long>"))
+    distinct = signed.groupBy("text_id").agg(F.first("bands").alias("bands"))
+    banded = distinct.select(F.col("text_id").alias("id"), F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     members = checkpointed(banded.join(shared, "band"))
-    compared = texts.join(sized(members.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    compared = checkpointed(compared)
+    compared = texts.join(sized(members.select(F.col("id").alias("text_id")).distinct()), "text_id", "left_semi")
+    compared = checkpointed(compared.select("text_id", "text").dropDuplicates(["text_id"]))
 
     stars = members.select(F.col("low").alias("a"), F.col("id").alias("b")).union(members.select("id", "high"))
     stars = checkpointed(stars.filter("a < b").distinct())
@@ -174,11 +179,12 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY, bands:
     links = links.union(_links_between_classes(members, connected(links), compared, threshold))
     classes = connected(links)
 
-    ids = distinct.select("text_a", "text_b", F.col("one.doc_id").alias("node")).join(classes, "node", "left")
-    ids = ids.select("text_a", "text_b", F.coalesce("class", "node").alias("class_id"))
-    labelled = signed.select("doc_id", "text_a", "text_b").join(ids, ["text_a", "text_b"]).select("doc_id", "class_id")
-    sizes = labelled.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    return labelled.join(sizes, "class_id").select("doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept"))
+    labelled = signed.select("doc_id", "text_id").join(classes.toDF("text_id", "class"), "text_id", "left")
+    labelled = labelled.select("doc_id", "text_id", F.coalesce("class", "text_id").alias("class"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_id")).alias("first")
+    found = labelled.join(labelled.groupBy("class").agg(first, F.count("*").alias("class_size")), "class")
+    kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id"))
+    return found.select("doc_id", F.col("first.doc_id").alias("class_id"), "class_size", kept.alias("kept"), "text_id")
 
 
 def _linked_block(threshold: float) -> Callable:

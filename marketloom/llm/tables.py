@@ -27,9 +27,9 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def text_key() -> list:
-    """Two independent 64-bit hashes that stand for a whole text."""
-    return [F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit("second"), "text").alias("text_b")]
+def text_id() -> F.Column:
+    """A number that stands for a text, null as the empty one; among a billion texts, two share one with a chance of 3 %."""
+    return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
 
 
 def hash_share(column: str, seed: str) -> F.Column:
