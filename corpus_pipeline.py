@@ -4,7 +4,7 @@ Each stage is a function of (spark, docs, folder).  It gets the documents that t
 stage before it kept and returns those that it keeps, with all their columns; the
 last one returns packed token pieces.  ``folder`` holds the tables beside the documents.
 
-Rows that share a doc_id are one document: they go only if all of them are to go.
+Each row is judged by its own text, whether its doc_id is null, shared or its own.
 Null texts are empty, and an empty table stays empty.
 """
 
@@ -18,40 +18,56 @@ from pyspark.sql import functions as F
 from marketloom.llm.decontamination import find_benchmark_items
 from marketloom.llm.exact_duplicates import exact_duplicates
 from marketloom.llm.languages import fit_languages, identify_languages
-from marketloom.llm.near_duplicates import near_duplicates
+from marketloom.llm.near_duplicates import near_duplicate_texts
 from marketloom.llm.packing import pack_documents
-from marketloom.llm.tables import checkpointed, sized
+from marketloom.llm.tables import checkpointed, sized, text_id
 from marketloom.llm.tokens import tokenizer_path
 from marketloom.session import shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
 
 
-def _without(docs: DataFrame, judged: DataFrame, kept: F.Column) -> DataFrame:
-    """``docs`` without those of which no row of ``judged`` (one for each row of ``docs``) is kept."""
-    dropped = judged.groupBy("doc_id").agg(F.bool_or(kept).alias("kept")).filter("not kept").select("doc_id")
-    return docs.join(sized(checkpointed(dropped)), "doc_id", "left_anti").select(docs.columns)
+def _by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each text as doc_id, for verdicts that hold for all rows of a text."""
+    return docs.withColumn("doc_id", text_id())
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose text, and doc_id where it is given, are in ``dropped``."""
+    dropped = sized(checkpointed(dropped.distinct()))
+    same = text_id() == dropped["dropped_text"]
+    if "dropped_doc" in dropped.columns:
+        same &= docs["doc_id"].eqNullSafe(dropped["dropped_doc"])
+    return docs.join(dropped, same, "left_anti").select(docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised; the model learns from the languages given in ``docs``."""
-    return _without(docs, identify_languages(docs, fit_languages(docs)), ~F.col("rejected"))
+    judged = identify_languages(_by_text(docs), fit_languages(docs))
+    return _without(docs, judged.filter("rejected").select(F.col("doc_id").alias("dropped_text")))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text: the one with the largest doc_id."""
-    return _without(docs, exact_duplicates(docs), F.col("kept"))
+    """One row of each text: one with the largest doc_id."""
+    copies = exact_duplicates(docs).filter("group_size > 1").select(F.xxhash64("text_sha256").alias("copied_text"), F.col("keep_id").alias("copied_doc"))
+    copies = sized(checkpointed(copies.distinct()))
+    same = F.xxhash64(F.sha2(F.coalesce(docs["text"], F.lit("")), 256)) == copies["copied_text"]
+    largest = docs.join(copies, same & docs["doc_id"].eqNullSafe(copies["copied_doc"]), "left_semi")
+    # The same text may have landed twice under one doc_id.
+    once = largest.withColumn("copied_text", text_id()).dropDuplicates(["copied_text"])
+    return docs.join(copies, same, "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each class of near-duplicates: the one with the smallest doc_id."""
-    return _without(docs, near_duplicates(docs), F.col("kept"))
+    judged = near_duplicate_texts(docs)
+    return _without(docs, judged.filter("not kept").select(F.col("text_id").alias("dropped_text"), F.col("doc_id").alias("dropped_doc")))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark table."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, found, F.lit(False))
+    found = find_benchmark_items(_by_text(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(docs, found.select(F.col("doc_id").alias("dropped_text")))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,23 @@ def test_stages_drop_what_they_should(spark, tmp_path):
         assert kept.schema == docs.schema
         before, after = ({r.doc_id for r in d.collect()} for d in (docs, kept))
         dropped.append((name, before - after))
+        if name == "exact duplicates":
+            assert kept.count() == docs.select("text").distinct().count() < docs.count() - 1
         docs = kept
         assert stage(spark, docs.limit(0), folder).count() == 0
     assert dropped == [("language", {1, 2}), ("exact duplicates", {3}), ("near duplicates", {6}), ("decontamination", {7})]
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {0, 4, 5}
+
+
+def test_rows_with_repeated_shared_or_no_ids_are_judged_each(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten"
+    long = " ".join(f"word{i % 90} w{i}" for i in range(200))
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "c"), (None, "d"), (None, "d"), (5, ""), (5, None), (6, long), (7, f"{long} more"), (7, "e"), (None, f"{long} end"), (None, item), (8, item), (8, "f")]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = corpus_pipeline.distinct_texts(spark, docs, str(tmp_path))
+    texts = sorted((r.text or "", r.doc_id) for r in docs.collect())
+    assert texts == sorted([("a", 1), ("b", 2), ("c", 3), ("d", None), ("", 5), (long, 6), (f"{long} more", 7), ("e", 7), (f"{long} end", None), (item, 8), ("f", 8)])
+    docs = corpus_pipeline.distinct_contents(spark, docs, str(tmp_path))
+    docs = corpus_pipeline.free_of_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(r.text or "" for r in docs.collect()) == sorted(["a", "b", "c", "d", "", long, "e", "f"])
