@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.dates import month_end
 from marketloom.plans import ingest
+from marketloom.plans import refresh as rf
 from marketloom.session import new_warehouse_root
 from marketloom.sources.landed import FEED_FRAMES, FEED_MACRO_PAYLOADS, FEED_PRICE_PAYLOADS, Landed
 from marketloom.sources.tables import Warehouse
 from marketloom.streaming import landings as ls
+from marketloom.streaming.facts import MarketFactStream
 
 MONTH_END_TABLE = "stream.month_end_closes"
 
@@ -68,6 +70,15 @@ def stream_macro_landings(spark: SparkSession, landed_dir: str) -> DataFrame:
     return warehouse.read(ingest.RAW_TABLES[FEED_MACRO_PAYLOADS], ingest.RAW_MACRO)
 
 
+def stream_fact_market(spark: SparkSession, landed_dir: str, load_time: datetime | None = None) -> DataFrame:
+    """Market fact maintained from the streams of both price vendors, with the runs that have landed in full."""
+    warehouse = Warehouse(spark, new_warehouse_root(spark, "stream-facts"))
+    stream = MarketFactStream(warehouse, landed_dir, load_time or ingest.default_load_time(Landed.read(spark, landed_dir)))
+    stream.start().awaitTermination()
+    stream.apply()  # runs that landed nothing need no batch
+    return warehouse.read(rf.FACT_MARKET)
+
+
 def month_end_closes(raw: DataFrame) -> DataFrame:
     """symbol, month_end, month_close: latest non-NULL adjusted close of each month."""
     return (

@@ -7,6 +7,7 @@ of the same session as long as the landed files are unchanged.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from marketloom.plans import ingest
 from marketloom.plans import refresh as rf
 from marketloom.session import new_warehouse_root
 from marketloom.sources import fs
-from marketloom.sources.landed import FEED_FRAMES, FEED_MACRO_PAYLOADS, FEED_PRICE_PAYLOADS, SCHEMAS, Landed
+from marketloom.sources.landed import SCHEMAS, Landed, read_run_landings
 from marketloom.sources.tables import Warehouse
 
 # Symbols of the target fund and the volatility index.
@@ -64,13 +65,17 @@ def conform_date_dimension(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 
 def seed_asset_dimension(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Asset dimension seeded from the catalogue with stable keys in list order."""
-    return wh.seed_asset_dimension(None, Landed.read(spark, landed_dir).asset_catalog)
+    """Asset dimension of a new warehouse, seeded from the catalogue with stable keys in list order."""
+    warehouse = Warehouse(spark, new_warehouse_root(spark, "assets"))
+    rf.asset_dimension_step(warehouse, Landed.read(spark, landed_dir))
+    return warehouse.read(rf.DIM_ASSET)
 
 
 def seed_macro_series_dimension(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Macro-series dimension seeded from the catalogue; incomplete entries quarantined."""
-    return wh.seed_macro_series_dimension(None, Landed.read(spark, landed_dir).series_catalog)
+    """Macro-series dimension of a new warehouse, seeded from the catalogue; incomplete entries go to its quarantine table."""
+    warehouse = Warehouse(spark, new_warehouse_root(spark, "series"))
+    rf.series_dimension_step(warehouse, Landed.read(spark, landed_dir))
+    return warehouse.read(rf.DIM_SERIES)
 
 
 def load_fact_market(spark: SparkSession, landed_dir: str) -> DataFrame:
@@ -200,49 +205,44 @@ def all_checks(s: rf.Star, expected_series: int) -> DataFrame:
 
 
 GATE_REPORT = "audit.quality_gate"
+GATE_VERDICT = "audit.quality_gate_verdict"
 GATE_OUTCOME = "audit.quality_gate_outcome"
 
 
-def run_quality_gate(warehouse: Warehouse, landed: Landed, fail: bool = True) -> DataFrame:
-    """Write the full check report, then the run's outcome; with ``fail``, then raise if a check failed.
-
-    Both are committed before the job ends, so a failed run still leaves
-    its evidence behind.
-    """
+def run_quality_gate(warehouse: Warehouse, landed: Landed) -> DataFrame:
+    """Write the full check report, then the verdict: one row, ``passed`` only if every check did."""
     report = all_checks(rf.Star.read(warehouse), rf.expected_series_count(landed))
     warehouse.write(GATE_REPORT, report.coalesce(1))
     written = warehouse.read(GATE_REPORT)
-    rf.record_outcome(warehouse, GATE_OUTCOME, written, fail)
+    warehouse.write(GATE_VERDICT, written.agg(F.bool_and("passed").alias("passed")))
     return written
 
 
+def enforce_quality_gate(warehouse: Warehouse) -> None:
+    """Record the outcome of the gate's last report, then raise an error that names every failed check, if any."""
+    rf.record_outcome(warehouse, GATE_OUTCOME, warehouse.read(GATE_REPORT), fail=True)
+
+
 def quality_gate(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """Every warehouse check in one report, with the run's outcome recorded beside it.
+    """Every warehouse check in one report, with the verdict recorded beside it.
 
-    Schedulers that must stop on failure call :func:`run_quality_gate`.
+    Schedulers that must stop on a bad verdict call :func:`enforce_quality_gate` next.
     """
-    warehouse, landed = built_warehouse(spark, landed_dir)
-    return run_quality_gate(warehouse, landed, fail=False)
+    return run_quality_gate(*built_warehouse(spark, landed_dir))
 
 
 def quality_gate_outcome(spark: SparkSession, landed_dir: str) -> DataFrame:
-    """What the enforcing gate recorded (status, checks, failed_checks), read after it has ended, well or not."""
+    """What the enforcing job recorded (status, checks, failed_checks), read after it has ended, well or not."""
     warehouse, landed = built_warehouse(spark, landed_dir)
-    try:
+    if not warehouse.exists(GATE_REPORT):
         run_quality_gate(warehouse, landed)
+    try:
+        enforce_quality_gate(warehouse)
     except q.QualityGateFailed:
         pass
     return warehouse.read(GATE_OUTCOME)
 
 
-# The raw tables under the names that users of the layers know.
-RAW_NAMES = {
-    ingest.RAW_TABLES[FEED_FRAMES]: "raw.yahoo_prices",
-    ingest.RAW_TABLES[FEED_PRICE_PAYLOADS]: "raw.tiingo_prices",
-    ingest.RAW_TABLES[FEED_MACRO_PAYLOADS]: "raw.fred_observations",
-}
-
-
 def create_layer_tables(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Load the raw tables, create the layers' other tables where missing, and list all nine with columns and rows."""
     landed = Landed.read(spark, landed_dir)
@@ -251,11 +251,39 @@ def create_layer_tables(spark: SparkSession, landed_dir: str) -> DataFrame:
     for feed in ingest.RAW_TABLES:
         ingest.replay_feed(warehouse, landed, feed, when)
     rf.create_layer_tables(warehouse)
-    rows = []
-    for name in [*RAW_NAMES, rf.STAGING, rf.DIM_DATE, rf.DIM_ASSET, rf.FACT_MARKET, rf.DIM_SERIES, rf.FACT_MACRO]:
-        table = warehouse.read(name)
-        rows.append((RAW_NAMES.get(name, name), table.columns, table.count()))
-    return spark.createDataFrame(rows, "table_name string, column_names array<string>, total_rows long")
+    return layer_report(warehouse)
+
+
+def layer_report(warehouse: Warehouse) -> DataFrame:
+    """table_name, column_names and total_rows of the tables of all three layers."""
+    names = [*ingest.RAW_TABLES.values(), rf.STAGING, rf.DIM_DATE, rf.DIM_ASSET, rf.FACT_MARKET, rf.DIM_SERIES, rf.FACT_MACRO]
+    tables = [(name, warehouse.read(name)) for name in names]
+    rows = [(name, table.columns, table.count()) for name, table in tables]
+    return warehouse.spark.createDataFrame(rows, "table_name string, column_names array<string>, total_rows long")
+
+
+def landed_by(landed: Landed, run_landings: DataFrame, when: datetime) -> Landed:
+    """The runs that had landed in full by ``when``, and the catalogue entries of that time."""
+    at = F.lit(when).cast("timestamp_ntz")
+    entries = {name: getattr(landed, name).filter(F.col("added_at") <= at) for name in ("asset_catalog", "series_catalog")}
+    return replace(landed.of_runs(run_landings.filter(F.col("landed_at") <= at)), **entries)
+
+
+def marked_fact(warehouse: Warehouse) -> DataFrame:
+    """The market fact with ``refreshed``: whether the last refresh loaded the row's asset anew from its vendor."""
+    loaded = warehouse.read(rf.REFRESHED_ASSETS).withColumn("refreshed", F.lit(True))
+    fact = warehouse.read(rf.FACT_MARKET)
+    return fact.join(loaded, ["source", "asset_key"], "left").select(*fact.columns, F.coalesce("refreshed", F.lit(False)).alias("refreshed"))
+
+
+def incremental_refresh(spark: SparkSession, landed_dir: str, last_refresh: datetime = datetime(2025, 4, 1)) -> DataFrame:
+    """Bring a warehouse that was last refreshed at ``last_refresh`` up to date, and show which facts that loaded anew."""
+    landed = Landed.read(spark, landed_dir)
+    warehouse = Warehouse(spark, new_warehouse_root(spark, "incremental"))
+    when = ingest.default_load_time(landed)
+    rf.refresh_warehouse(warehouse, landed_by(landed, read_run_landings(spark, landed_dir), last_refresh), when)
+    rf.refresh_warehouse(warehouse, landed, when)
+    return marked_fact(warehouse)
 
 
 def refresh_warehouse(spark: SparkSession, landed_dir: str, load_time: datetime | None = None) -> DataFrame:

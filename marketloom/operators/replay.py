@@ -186,15 +186,13 @@ def latest_accepted_runs(landing: FeedLanding) -> DataFrame:
     )
 
 
-def replay(landing: FeedLanding, load_time: datetime, existing: DataFrame | None = None, batch: DataFrame | None = None) -> DataFrame:
+def replay(landing: FeedLanding, load_time: datetime, existing: DataFrame | None = None, winners: DataFrame | None = None) -> DataFrame:
     """The raw table after applying the landing's runs to ``existing``.
 
-    Output columns: key, date, value columns, ingested_at.  A key gets the rows
-    of the latest accepted run that requested it.  With ``batch`` (``run_id``),
-    only keys whose latest run is among those change: a run that landed late
-    leaves alone what later runs have replaced since.
+    Output columns: key, date, value columns, ingested_at.  ``winners`` are the keys
+    that get new rows and their runs, as :func:`won_keys` gives them; without it, all keys of the landing.
     """
-    winners = won_keys(landing, batch).withColumnRenamed("key", landing.key)
+    winners = (won_keys(landing) if winners is None else winners).select(F.col("key").alias(landing.key), "run_id")
     fresh = (
         landing.rows.join(winners, ["run_id", landing.key], "left_semi")
         .dropDuplicates([landing.key, landing.date])
@@ -204,10 +202,17 @@ def replay(landing: FeedLanding, load_time: datetime, existing: DataFrame | None
     return fresh if existing is None else replace_by_key(existing.select(fresh.columns), fresh, winners.select(landing.key), landing.key)
 
 
-def won_keys(landing: FeedLanding, batch: DataFrame | None = None) -> DataFrame:
-    """key, run_id of the keys whose latest accepted run is in ``batch``; of all keys without one."""
-    winners = latest_accepted_runs(landing)
-    return winners if batch is None else winners.join(batch.select("run_id"), "run_id", "left_semi").select("key", "run_id")
+def won_keys(landing: FeedLanding, held: DataFrame | None = None) -> DataFrame:
+    """key, started_at, run_id: the latest accepted run of the landing that requested each key.
+
+    ``held`` (same columns) says which run supplied each key's present rows.  Keys whose
+    run started later are left out, so a run that landed late leaves alone what later runs have replaced since.
+    """
+    latest = run_requests(landing).filter("accepted").groupBy("key").agg(F.max(F.struct("started_at", "run_id")).alias("w"))
+    if held is not None:
+        present = held.select("key", F.struct("started_at", "run_id").alias("h"))
+        latest = latest.join(present, "key", "left").filter(F.col("h").isNull() | (F.col("w") >= F.col("h")))
+    return latest.select("key", "w.*")
 
 
 def load_counts(landing: FeedLanding) -> DataFrame:
@@ -312,9 +317,9 @@ def levels_as_known(landing: FeedLanding) -> DataFrame:
     )
 
 
-def pending_runs(landing: FeedLanding, applied: DataFrame) -> DataFrame:
-    """run_id, started_at of the feed's runs that are not in ``applied``, whenever they started."""
-    return landing.runs.select("run_id", "started_at").join(applied.select("run_id"), "run_id", "left_anti").select("run_id", "started_at")
+def pending_runs(runs: DataFrame, applied: DataFrame) -> DataFrame:
+    """run_id, started_at of the ``runs`` that are not in ``applied``, whenever they started."""
+    return runs.select("run_id", "started_at").join(applied.select("run_id"), "run_id", "left_anti").select("run_id", "started_at")
 
 
 def replace_by_key(target: DataFrame, batch: DataFrame, requested: DataFrame, key: str) -> DataFrame:

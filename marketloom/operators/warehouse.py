@@ -183,7 +183,7 @@ def seed_macro_series_dimension(existing: DataFrame | None, catalog: DataFrame)
 
 
 def load_fact_market(staged: DataFrame, dim_date: DataFrame, dim_asset: DataFrame) -> DataFrame:
-    """date_key, asset_key, source and the measures for every staged row of a known symbol.
+    """date_key, asset_key, source, the measures and the symbol for every staged row of a known symbol.
 
     Symbols missing from the asset dimension drop silently.  A staged date
     missing from the date dimension keeps a NULL date_key, which the
@@ -194,18 +194,18 @@ def load_fact_market(staged: DataFrame, dim_date: DataFrame, dim_asset: DataFram
     return (
         staged.join(assets, "symbol", "inner")
         .join(dates, "price_date", "left")
-        .select("date_key", "asset_key", "source", *MEASURES)
+        .select("date_key", "asset_key", "source", *MEASURES, "symbol")
     )
 
 
 def load_fact_macro(raw: DataFrame, dim_date: DataFrame, dim_series: DataFrame) -> DataFrame:
-    """date_key, macro_series_key, value for every observation of a known series."""
+    """date_key, macro_series_key, value and series_id for every observation of a known series."""
     series = dim_series.select("macro_series_key", "series_id")
     dates = calendar_broadcast(dim_date.select("date_key", F.col("full_date").alias("observation_date")))
     return (
         raw.join(series, "series_id", "inner")
         .join(dates, "observation_date", "left")
-        .select("date_key", "macro_series_key", "value")
+        .select("date_key", "macro_series_key", "value", "series_id")
     )
 
 

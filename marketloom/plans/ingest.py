@@ -1,8 +1,9 @@
 """Ingest jobs: replay landed fetch runs into the raw tables.
 
 Each job applies one feed's pending runs, those not yet listed in the table of
-applied runs, however late they landed.  By default all pending runs go into
-one commit: one pass over the landings, one table rewrite.  ``runs_per_commit``
+applied runs, however late they landed.  Only their landings are read: a table
+says which run supplied each key's present rows, and that decides between old and new.
+By default all pending runs go into one commit; ``runs_per_commit``
 commits after every N runs instead.  Runs are listed as applied after their
 commit; a replay that stops in between applies them once more, which
 leaves the same rows.
@@ -15,7 +16,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from marketloom.operators import replay as rp
 from marketloom.sources.landed import FEED_FRAMES, FEED_MACRO_PAYLOADS, FEED_PRICE_PAYLOADS, Landed
@@ -24,12 +25,16 @@ from marketloom.sources.payloads import quarantine_rows
 from marketloom.sources.tables import Warehouse
 
 RAW_TABLES = {
-    FEED_FRAMES: "raw.frame_vendor_prices",
-    FEED_PRICE_PAYLOADS: "raw.json_vendor_prices",
-    FEED_MACRO_PAYLOADS: "raw.macro_observations",
+    FEED_FRAMES: "raw.yahoo_prices",
+    FEED_PRICE_PAYLOADS: "raw.tiingo_prices",
+    FEED_MACRO_PAYLOADS: "raw.fred_observations",
 }
 APPLIED_TABLE = "audit.applied_runs"
-APPLIED = StructType([StructField("feed", StringType()), StructField("run_id", LongType())])
+APPLIED = StructType([StructField("feed", StringType()), StructField("run_id", LongType()), StructField("accepted", BooleanType())])
+KEY_RUNS_TABLE = "audit.key_runs"
+KEY_RUNS = StructType(
+    [StructField("feed", StringType()), StructField("key", StringType()), StructField("started_at", TimestampNTZType()), StructField("run_id", LongType())]
+)
 LOAD_COUNTS_TABLE = "audit.load_counts"
 QUARANTINE_TABLE = "quarantine.payloads"
 
@@ -129,7 +134,15 @@ def replay_feed(
     """
     table = RAW_TABLES[feed]
     schema = RAW_SCHEMAS[feed]
-    landing = landing_for(landed, feed)
+    shared_folder(warehouse.spark)
+    applied = warehouse.read(APPLIED_TABLE, APPLIED).filter(F.col("feed") == feed)
+    pending = rp.pending_runs(landed.fetch_runs.filter(F.col("feed") == feed), applied).checkpoint()
+    waiting = pending.count()
+    if not waiting:
+        if not warehouse.exists(table):
+            warehouse.write_buckets(table, landed_empty(landed, schema), key_bucket(schema.fieldNames()[0]), None)
+        return warehouse.read(table, schema)
+    landing = landing_for(landed.of_runs(pending), feed)
     # Parse each landed answer once and summarise each (run, key) once;
     # every batch, the load counts and the quarantine reuse them.
     cached = [landing.key_stats.persist()]
@@ -137,16 +150,9 @@ def replay_feed(
     if landing.parsed is not None:
         cached.append(landing.parsed.persist())
         landing.parsed = cached[1]
-        quarantine = landing.quarantine()
-        _replace_quarantine(warehouse, feed, quarantine)
+        _add_quarantined(warehouse, feed, landing.quarantine(), pending)
     try:
-        shared_folder(warehouse.spark)
-        applied = warehouse.read(APPLIED_TABLE, APPLIED).filter(F.col("feed") == feed)
-        pending = rp.pending_runs(landing, applied).checkpoint()
-        waiting = pending.count()
-        if not waiting and not warehouse.exists(table):
-            warehouse.write_buckets(table, landed_empty(landed, schema), key_bucket(landing.key), None)
-        size = runs_per_commit or max(waiting, 1)
+        size = runs_per_commit or waiting
         if size < waiting:
             # Run metadata only: one row per fetch run.
             pending = pending.withColumn("number", F.row_number().over(Window.orderBy("started_at", "run_id"))).checkpoint()
@@ -154,29 +160,33 @@ def replay_feed(
             batch, seen = pending, landing
             if size < waiting:
                 batch = pending.filter(F.col("number").between(start + 1, start + size))
-                seen = landing.restricted_to(landing.runs.join(pending.filter(F.col("number") > start + size), "run_id", "left_anti"))
+                seen = landing.restricted_to(batch)
+            key_runs = warehouse.read(KEY_RUNS_TABLE, KEY_RUNS)
+            winners = rp.won_keys(seen, key_runs.filter(F.col("feed") == feed)).checkpoint()
             fresh_table = not warehouse.exists(table)
-            replaced = None if fresh_table else touched_buckets(rp.won_keys(seen, batch), "key")
-            existing = None if fresh_table else warehouse.read_buckets(table, replaced, schema)
-            new = rp.replay(seen, load_time, existing, batch).select(*schema.fieldNames())
-            _record_counts(warehouse, rp.load_counts(landing.restricted_to(batch)), feed, batch)
-            warehouse.write_buckets(
-                table,
-                new,
-                key_bucket(landing.key),
-                replaced,
-                properties={"load_time": load_time.isoformat()},
-                sort_within=[landing.key, landing.date],
-                before_commit=(lambda _path, n=done: stop(n, "write")) if stop else None,
-            )
-            newly = batch.select(F.lit(feed).alias("feed"), "run_id")
+            replaced = None if fresh_table else touched_buckets(winners, "key")
+            _record_counts(warehouse, rp.load_counts(seen), feed, batch)
+            if fresh_table or replaced:
+                existing = None if fresh_table else warehouse.read_buckets(table, replaced, schema)
+                warehouse.write_buckets(
+                    table,
+                    rp.replay(seen, load_time, existing, winners).select(*schema.fieldNames()),
+                    key_bucket(landing.key),
+                    replaced,
+                    properties={"load_time": load_time.isoformat()},
+                    sort_within=[landing.key, landing.date],
+                    before_commit=(lambda _path, n=done: stop(n, "write")) if stop else None,
+                )
+                won = winners.select(F.lit(feed).alias("feed"), "key", "started_at", "run_id")
+                warehouse.write(KEY_RUNS_TABLE, key_runs.join(won, ["feed", "key"], "left_anti").select(won.columns).unionByName(won))
+            newly = rp.run_verdicts(seen).select(F.lit(feed).alias("feed"), "run_id", "accepted")
             warehouse.write(APPLIED_TABLE, warehouse.read(APPLIED_TABLE, APPLIED).unionByName(newly).distinct())
             if stop:
                 stop(done + 1, "committed")
     finally:
         for df in cached:
             df.unpersist()
-    for name in (table, APPLIED_TABLE, LOAD_COUNTS_TABLE, QUARANTINE_TABLE):
+    for name in (table, APPLIED_TABLE, KEY_RUNS_TABLE, LOAD_COUNTS_TABLE, QUARANTINE_TABLE):
         warehouse.release_superseded(name)
     return warehouse.read(table, schema)
 
@@ -204,10 +214,12 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
-def _replace_quarantine(warehouse: Warehouse, feed: str, rows: DataFrame) -> None:
-    """Replace one feed's rows in the quarantine table of invalid answers."""
-    previous = warehouse.read(QUARANTINE_TABLE, QUARANTINE_SCHEMA).filter(F.col("feed") != feed)
-    warehouse.write(QUARANTINE_TABLE, previous.unionByName(rows.select(*QUARANTINE_SCHEMA.fieldNames())))
+def _add_quarantined(warehouse: Warehouse, feed: str, rows: DataFrame, runs: DataFrame) -> None:
+    """Put the invalid answers of ``runs`` in the quarantine table, once however often they are replayed."""
+    previous = warehouse.read(QUARANTINE_TABLE, QUARANTINE_SCHEMA)
+    again = runs.select(F.lit(feed).alias("feed"), "run_id")
+    kept = previous.join(again, ["feed", "run_id"], "left_anti").select(previous.columns)
+    warehouse.write(QUARANTINE_TABLE, kept.unionByName(rows.select(*QUARANTINE_SCHEMA.fieldNames())))
 
 
 def quarantine_payloads(warehouse: Warehouse, landed: Landed) -> DataFrame:

@@ -1,20 +1,24 @@
 """The whole warehouse run: raw → staging → both stars → checks.
 
-Steps, in order, each writing one table version:
+Steps, in order, each writing one table version at most:
 
-1-3. replay the three feeds into their raw tables
-4.   stage both price vendors (full refresh, key-checked)
+1-3. replay the three feeds' new runs into their raw tables
+4.   stage both price vendors (key-checked)
 5.   conform the date dimension (insert if absent)
 6.   seed the asset dimension (insert if absent)
-7.   load the market fact (full refresh, key-checked)
+7.   load the market fact (key-checked)
 8.   seed the macro-series dimension (insert if absent)
-9.   load the macro fact (full refresh, key-checked)
+9.   load the macro fact (key-checked)
 
-then the four post-load checks.  Completed steps are recorded in a
+then the four post-load checks.
+
+Raw, staging and fact tables are cut into the same buckets of symbols or series.
+A refresh rebuilds the buckets that hold a symbol or series which a new run requested or a new
+catalogue entry made known; it neither reads nor writes the others, and writes nothing when nothing is new.  Completed steps are recorded in a
 progress table; a restarted run with the same load time skips them.
 Every step is also safe to redo: replays resume from their position,
-dimension seeds add only unseen members, and full refreshes are
-deterministic, so a crash inside a write never changes the outcome.
+dimension seeds add only unseen members, buckets are rebuilt from the table
+before them, and new runs count as taken up only when the last step is done, so a crash inside a write never changes the outcome.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from pyspark.sql.types import DateType, IntegerType, StringType, StructField, St
 from marketloom.operators import quality as q
 from marketloom.operators import warehouse as wh
 from marketloom.plans import ingest
+from marketloom.session import shared_folder
 from marketloom.sources import fs
 from marketloom.sources.landed import FEED_FRAMES, FEED_MACRO_PAYLOADS, FEED_PRICE_PAYLOADS, Landed
 from marketloom.sources.tables import Warehouse
@@ -45,6 +50,10 @@ SERIES_QUARANTINE = "quarantine.series_catalog"
 REPORT = "audit.post_load_checks"
 STATUS = "audit.refresh_status"
 PROGRESS = "_progress/refresh"
+# Runs that staging and facts have taken up, and what the last refresh loaded anew.
+REFRESHED_RUNS = "audit.refreshed_runs"
+REFRESHED_ASSETS = "audit.refreshed_assets"
+SOURCES = {FEED_FRAMES: wh.SOURCE_FRAMES, FEED_PRICE_PAYLOADS: wh.SOURCE_JSON}
 
 DIM_DATE_SCHEMA = StructType(
     [
@@ -142,13 +151,14 @@ def create_layer_tables(warehouse: Warehouse) -> None:
             [StructField("date_key", IntegerType()), StructField("macro_series_key", IntegerType()), StructField("value", price)]
         ),
     }
-    for feed, table in ingest.RAW_TABLES.items():
-        if not warehouse.exists(table):
-            empty = warehouse.spark.createDataFrame([], ingest.RAW_SCHEMAS[feed])
-            warehouse.write_buckets(table, empty, ingest.key_bucket(empty.columns[0]), None)
+    schemas |= {table: ingest.RAW_SCHEMAS[feed] for feed, table in ingest.RAW_TABLES.items()}
     for table, schema in schemas.items():
         if not warehouse.exists(table):
-            warehouse.write(table, warehouse.spark.createDataFrame([], schema))
+            empty = warehouse.spark.createDataFrame([], schema)
+            if table in (DIM_DATE, DIM_ASSET, DIM_SERIES):
+                warehouse.write(table, empty)
+            else:
+                warehouse.write_buckets(table, empty, F.lit(0), None)
 
 
 def _open_run(warehouse: Warehouse, load_time: datetime) -> tuple[int, set[str]]:
@@ -184,65 +194,146 @@ def record_outcome(warehouse: Warehouse, table: str, report: DataFrame, fail: bo
         raise q.QualityGateFailed(f"{len(found.failed_checks)} checks failed: {', '.join(found.failed_checks)}")
 
 
-def stage_step(warehouse: Warehouse) -> None:
-    raw = {
-        wh.SOURCE_FRAMES: warehouse.read(ingest.RAW_TABLES[FEED_FRAMES], ingest.RAW_PRICES),
-        wh.SOURCE_JSON: warehouse.read(ingest.RAW_TABLES[FEED_PRICE_PAYLOADS], ingest.RAW_PRICES),
-    }
-    warehouse.write(
+def requested_keys(warehouse: Warehouse, landed: Landed, *feeds: str) -> DataFrame:
+    """feed, key: what accepted runs requested that staging and facts have not taken up yet."""
+    applied = warehouse.read(ingest.APPLIED_TABLE, ingest.APPLIED).filter("accepted").filter(F.col("feed").isin(*feeds))
+    known = warehouse.read(REFRESHED_RUNS, ingest.APPLIED)
+    new = applied.join(known, ["feed", "run_id"], "left_anti").select("run_id")
+    runs = landed.fetch_runs.join(new, "run_id", "left_semi")
+    return runs.select("feed", F.explode("requested").alias("key")).filter("key is not null").distinct()
+
+
+def _buckets(warehouse: Warehouse, table: str, *keys: DataFrame) -> list[int] | None:
+    """Buckets of ``table`` that hold any of the keys; None, for all buckets, if there is no such table yet."""
+    if not warehouse.exists(table):
+        return None
+    return sorted({b for k in keys for b in ingest.touched_buckets(k, k.columns[0])})
+
+
+def stage_step(warehouse: Warehouse, landed: Landed) -> None:
+    """Stage the symbols that new runs of either vendor requested."""
+    buckets = _buckets(warehouse, STAGING, requested_keys(warehouse, landed, *SOURCES).select("key"))
+    if buckets == []:
+        return
+    raw = {source: warehouse.read_buckets(ingest.RAW_TABLES[feed], buckets, ingest.RAW_PRICES) for feed, source in SOURCES.items()}
+    warehouse.write_buckets(
         STAGING,
         wh.stage_market_prices(raw),
+        ingest.key_bucket("symbol"),
+        buckets,
         check=lambda w: q.require_valid_keys(w, wh.STAGING_KEY, STAGING),
         sort_within=["symbol", "source", "price_date"],
     )
 
 
-def date_dimension_step(warehouse: Warehouse) -> None:
-    staged = warehouse.read(STAGING)
-    raw_macro = warehouse.read(ingest.RAW_TABLES[FEED_MACRO_PAYLOADS], ingest.RAW_MACRO)
-    existing = warehouse.read(DIM_DATE) if warehouse.exists(DIM_DATE) else None
-    dim = wh.conform_date_dimension(
-        existing, wh.distinct_dates(staged, "price_date"), wh.distinct_dates(raw_macro, "observation_date")
-    )
-    # Keys are unique by construction: a date enters only if unseen.
-    warehouse.write(DIM_DATE, dim, sort_within=["full_date"])
+def _write_grown(warehouse: Warehouse, table: str, existing: DataFrame | None, dim: DataFrame, **options) -> None:
+    """Write a dimension, unless it has no new members."""
+    shared_folder(warehouse.spark)
+    dim = dim.checkpoint()
+    if existing is None or dim.count() > existing.count():
+        warehouse.write(table, dim, **options)
 
 
-def asset_dimension_step(warehouse: Warehouse, landed: Landed) -> None:
-    existing = warehouse.read(DIM_ASSET) if warehouse.exists(DIM_ASSET) else None
-    dim = wh.seed_asset_dimension(existing, landed.asset_catalog)
-    warehouse.write(DIM_ASSET, dim)
+def date_dimension_step(warehouse: Warehouse, landed: Landed) -> None:
+    """Add the dates of what this refresh staged and of the series that new runs requested."""
+    raw_macro = ingest.RAW_TABLES[FEED_MACRO_PAYLOADS]
+    existing = warehouse.read(DIM_DATE)
+    # Without a date dimension, all dates are new.
+    touched = lambda table, *feeds: None if existing is None else _buckets(warehouse, table, requested_keys(warehouse, landed, *feeds).select("key"))
+    staged = warehouse.read_buckets(STAGING, touched(STAGING, *SOURCES))
+    observed = warehouse.read_buckets(raw_macro, touched(raw_macro, FEED_MACRO_PAYLOADS), ingest.RAW_MACRO)
+    dim = wh.conform_date_dimension(existing, wh.distinct_dates(staged, "price_date"), wh.distinct_dates(observed, "observation_date"))
+    # Keys are unique by construction: a date enters only if unseen.
+    _write_grown(warehouse, DIM_DATE, existing, dim, sort_within=["full_date"])
 
 
-def fact_market_step(warehouse: Warehouse) -> None:
-    fact = wh.load_fact_market(warehouse.read(STAGING), warehouse.read(DIM_DATE), warehouse.read(DIM_ASSET))
-    warehouse.write(
+def asset_dimension_step(warehouse: Warehouse, landed: Landed) -> None:
+    existing = warehouse.read(DIM_ASSET)
+    _write_grown(warehouse, DIM_ASSET, existing, wh.seed_asset_dimension(existing, landed.asset_catalog))
+
+
+def _unloaded(warehouse: Warehouse, dimension: str, fact: str) -> tuple[DataFrame, int]:
+    """Members that joined a dimension after its fact was last written, and the greatest key now; keys only grow."""
+    members = warehouse.read(dimension)
+    key = members.columns[0]
+    loaded = (warehouse.current(fact) or {}).get("greatest_key", 0)
+    return members.filter(F.col(key) > loaded), members.agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
+
+
+def fact_market_step(warehouse: Warehouse, landed: Landed) -> None:
+    """Load the symbols that new runs requested or that the asset dimension has gained."""
+    requested = requested_keys(warehouse, landed, *SOURCES)
+    gained, greatest = _unloaded(warehouse, DIM_ASSET, FACT_MARKET)
+    assets = warehouse.read(DIM_ASSET).select("asset_key", F.col("symbol").alias("key"))
+    source = F.when(F.col("feed") == FEED_FRAMES, wh.SOURCE_FRAMES).otherwise(wh.SOURCE_JSON).alias("source")
+    both = F.explode(F.array(*map(F.lit, SOURCES.values()))).alias("source")
+    loaded = requested.join(assets, "key").select(source, "asset_key").union(gained.select(both, "asset_key")).distinct()
+    warehouse.write(REFRESHED_ASSETS, loaded.coalesce(1))
+    buckets = _buckets(warehouse, FACT_MARKET, requested.select("key"), gained.select("symbol"))
+    if buckets == []:
+        return
+    fact = wh.load_fact_market(warehouse.read_buckets(STAGING, buckets), warehouse.read(DIM_DATE), warehouse.read(DIM_ASSET))
+    warehouse.write_buckets(
         FACT_MARKET,
         fact,
+        ingest.key_bucket("symbol"),
+        buckets,
+        columns=[c for c in fact.columns if c != "symbol"],
         check=lambda w: q.require_valid_keys(w, ["date_key", "asset_key", "source"], FACT_MARKET),
+        properties={"greatest_key": greatest},
         sort_within=["asset_key", "source", "date_key"],
     )
 
 
 def series_dimension_step(warehouse: Warehouse, landed: Landed) -> None:
-    existing = warehouse.read(DIM_SERIES) if warehouse.exists(DIM_SERIES) else None
-    dim = wh.seed_macro_series_dimension(existing, landed.series_catalog)
+    """Add new series; entries that lack a required attribute are set aside instead."""
+    existing = warehouse.read(DIM_SERIES)
     _, quarantined = wh.macro_series_entries(landed.series_catalog)
-    warehouse.write(SERIES_QUARANTINE, quarantined)
-    warehouse.write(DIM_SERIES, dim)
-
-
-def fact_macro_step(warehouse: Warehouse) -> None:
-    raw = warehouse.read(ingest.RAW_TABLES[FEED_MACRO_PAYLOADS], ingest.RAW_MACRO)
+    set_aside = warehouse.read(SERIES_QUARANTINE)
+    if set_aside is None or quarantined.count() != set_aside.count():
+        warehouse.write(SERIES_QUARANTINE, quarantined)
+    _write_grown(warehouse, DIM_SERIES, existing, wh.seed_macro_series_dimension(existing, landed.series_catalog))
+
+
+def fact_macro_step(warehouse: Warehouse, landed: Landed) -> None:
+    """Load the series that new runs requested or that the series dimension has gained."""
+    gained, greatest = _unloaded(warehouse, DIM_SERIES, FACT_MACRO)
+    requested = requested_keys(warehouse, landed, FEED_MACRO_PAYLOADS)
+    buckets = _buckets(warehouse, FACT_MACRO, requested.select("key"), gained.select("series_id"))
+    if buckets == []:
+        return
+    raw = warehouse.read_buckets(ingest.RAW_TABLES[FEED_MACRO_PAYLOADS], buckets, ingest.RAW_MACRO)
     fact = wh.load_fact_macro(raw, warehouse.read(DIM_DATE), warehouse.read(DIM_SERIES))
-    warehouse.write(
+    warehouse.write_buckets(
         FACT_MACRO,
         fact,
+        ingest.key_bucket("series_id"),
+        buckets,
+        columns=[c for c in fact.columns if c != "series_id"],
         check=lambda w: q.require_valid_keys(w, ["date_key", "macro_series_key"], FACT_MACRO),
+        properties={"greatest_key": greatest},
         sort_within=["macro_series_key", "date_key"],
     )
 
 
+def take_up_runs(warehouse: Warehouse) -> None:
+    """Note that staging and facts hold all applied runs, and drop what no table uses any more."""
+    applied, known = warehouse.read(ingest.APPLIED_TABLE, ingest.APPLIED), warehouse.read(REFRESHED_RUNS, ingest.APPLIED)
+    if not warehouse.exists(REFRESHED_RUNS) or applied.count() > known.count():
+        warehouse.write(REFRESHED_RUNS, applied)
+    for table in (STAGING, DIM_DATE, DIM_ASSET, DIM_SERIES, FACT_MARKET, FACT_MACRO, REFRESHED_RUNS, REFRESHED_ASSETS):
+        warehouse.release_superseded(table)
+
+
+def refresh_market(warehouse: Warehouse, landed: Landed, load_time: datetime) -> None:
+    """The market half of a refresh: both price feeds, staging, dates, assets and the market fact."""
+    for feed in SOURCES:
+        ingest.replay_feed(warehouse, landed, feed, load_time)
+    for step in (stage_step, date_dimension_step, asset_dimension_step, fact_market_step):
+        step(warehouse, landed)
+    take_up_runs(warehouse)
+
+
 def expected_series_count(landed: Landed) -> int:
     admissible, _ = wh.macro_series_entries(landed.series_catalog)
     return admissible.count()
@@ -289,12 +380,13 @@ def build_warehouse(
     run("ingest_frames", lambda: ingest.replay_feed(warehouse, landed, FEED_FRAMES, load_time))
     run("ingest_price_payloads", lambda: ingest.replay_feed(warehouse, landed, FEED_PRICE_PAYLOADS, load_time))
     run("ingest_macro_payloads", lambda: ingest.replay_feed(warehouse, landed, FEED_MACRO_PAYLOADS, load_time))
-    run("stage_market_prices", lambda: stage_step(warehouse))
-    run("conform_date_dimension", lambda: date_dimension_step(warehouse))
+    run("stage_market_prices", lambda: stage_step(warehouse, landed))
+    run("conform_date_dimension", lambda: date_dimension_step(warehouse, landed))
     run("seed_asset_dimension", lambda: asset_dimension_step(warehouse, landed))
-    run("load_fact_market", lambda: fact_market_step(warehouse))
+    run("load_fact_market", lambda: fact_market_step(warehouse, landed))
     run("seed_macro_series_dimension", lambda: series_dimension_step(warehouse, landed))
-    run("load_fact_macro", lambda: fact_macro_step(warehouse))
+    run("load_fact_macro", lambda: fact_macro_step(warehouse, landed))
+    take_up_runs(warehouse)
 
 
 def refresh_warehouse(

@@ -7,9 +7,10 @@ run id.  ``fetch_runs`` logs every run.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DateType,
@@ -89,6 +90,14 @@ SERIES_CATALOG = StructType(
     ]
 )
 
+RUN_LANDINGS = StructType(
+    [
+        StructField("run_id", LongType()),
+        StructField("landed_at", TimestampNTZType()),
+        StructField("rows_landed", LongType()),
+    ]
+)
+
 SCHEMAS = {
     "fetch_runs": FETCH_RUNS,
     "price_frames": PRICE_FRAMES,
@@ -104,6 +113,11 @@ def read_landed_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_run_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """When each fetch run had landed in full, and with how many rows."""
+    return spark.read.schema(RUN_LANDINGS).parquet(f"{folder.rstrip('/')}/run_landings.parquet")
+
+
 @dataclass
 class Landed:
     """The six landed inputs of one warehouse load."""
@@ -118,3 +132,17 @@ class Landed:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Landed:
         return cls(**{name: read_landed_table(spark, folder, name) for name in SCHEMAS})
+
+    def of_runs(self, runs: DataFrame) -> Landed:
+        """What the given runs (``run_id``) landed, with both catalogues whole.
+
+        The range of their ids reaches the scans, which skip files and row groups of other runs.
+        """
+        low, high = runs.agg(F.min("run_id"), F.max("run_id")).first()
+        kept = F.broadcast(runs.select("run_id"))  # one number for each fetch run
+
+        def part(df: DataFrame) -> DataFrame:
+            return df.filter(F.col("run_id").between(low, high)).join(kept, "run_id", "left_semi").select(df.columns)
+
+        feeds = ("fetch_runs", FEED_FRAMES, FEED_PRICE_PAYLOADS, FEED_MACRO_PAYLOADS)
+        return replace(self, **{name: part(getattr(self, name)) for name in feeds})

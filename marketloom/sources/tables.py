@@ -196,6 +196,8 @@ class Warehouse:
         bucket: Column,
         replaced: Iterable[int] | None,
         *,
+        columns: list[str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
         properties: dict | None = None,
         sort_within: list[str] | None = None,
         before_commit: Callable[[str], None] | None = None,
@@ -206,6 +208,8 @@ class Warehouse:
         of the replaced buckets (and only those).  Buckets not replaced
         keep their folders from the current version; ``None`` replaces
         all of them.  A replaced bucket left without rows disappears.
+        Only ``columns`` are stored (all by default), so ``bucket`` may use
+        others.  ``check`` receives the new rows read back, as in :meth:`write`.
         """
         current = self.current(name)
         manifest = dict((current or {}).get("buckets", {}))
@@ -216,12 +220,19 @@ class Warehouse:
                 manifest.pop(str(b), None)
         version = self._next_version(name)
         path = f"{self.table_path(name)}/v{version:010d}"
+        stored = df.select(columns or df.columns).schema
         out = df.withColumn("_bucket", bucket)
         # A bucket is written by as many tasks as its keys need, not by one.
         out = out.repartition("_bucket", *(sort_within or [])[:1])
         if sort_within:
             out = out.sortWithinPartitions("_bucket", *sort_within)
-        out.write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        out.select(*stored.fieldNames(), "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        if check is not None:
+            try:
+                check(self.spark.read.schema(stored).parquet(path))
+            except Exception:
+                fs.delete_tree(self.spark, path)
+                raise
         for entry in fs.list_names(self.spark, path):
             if entry.startswith("_bucket="):
                 manifest[entry.split("=", 1)[1]] = f"{path}/{entry}"
@@ -229,6 +240,6 @@ class Warehouse:
             before_commit(path)
         if self.before_commit_hook is not None:
             self.before_commit_hook(name, path)
-        record = {"version": version, "path": path, "table": name, "buckets": manifest, "schema": df.schema.json()}
+        record = {"version": version, "path": path, "table": name, "buckets": manifest, "schema": stored.json()}
         record.update(properties or {})
         return self._commit(name, version, record)
