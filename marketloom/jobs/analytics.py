@@ -6,12 +6,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.jobs.timeseries import market
-from marketloom.jobs.warehouse import TARGET_SYMBOL, star
+from marketloom.jobs.timeseries import daily_block, market
+from marketloom.jobs.warehouse import TARGET_SYMBOL, built_warehouse, star
 from marketloom.operators import replay as rp
+from marketloom.operators import risk
 from marketloom.operators import warehouse as wh
+from marketloom.operators.features import CORE_SERIES
 from marketloom.operators.joins import calendar_broadcast
-from marketloom.sources.landed import Landed
+from marketloom.plans import ingest
+from marketloom.session import ship_package
+from marketloom.sources.landed import FEED_FRAMES, Landed
 
 # Percentiles of the daily-return report, and the sketch accuracy: with
 # 10,000 the rank error is at most n / 10,000.
@@ -27,7 +31,7 @@ def approx_return_quantiles(spark: SparkSession, landed_dir: str) -> DataFrame:
     ``percentile_approx`` keeps a mergeable sketch per symbol, so the work
     is partially aggregated before the shuffle.
     """
-    daily = market(spark, landed_dir).daily.filter(F.col("daily_return").isNotNull())
+    daily = daily_block(spark, landed_dir).daily.filter(F.col("daily_return").isNotNull())
     q = F.percentile_approx("daily_return", RETURN_PERCENTILES, PERCENTILE_ACCURACY)
     agg = daily.groupBy("symbol").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     names = ["p01", "p05", "p50", "p95", "p99"]
@@ -198,3 +202,48 @@ def macro_revisions(spark: SparkSession, landed_dir: str) -> DataFrame:
             (F.col("new_value") - F.col("previous_value")).cast("decimal(38,18)").alias("revision"),
         )
     )
+
+
+def asof_macro_prices(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Every daily price beside the core macro levels that had been fetched by that day.
+
+    The levels of a day are found once and handed to all prices of that day.
+    """
+    warehouse, landed = built_warehouse(spark, landed_dir)
+    prices = warehouse.read(ingest.RAW_TABLES[FEED_FRAMES]).select("symbol", "price_date", "adjusted_close")
+    landing = rp.macro_payloads_landing(landed.fetch_runs, landed.macro_payloads)
+    days = rp.levels_by_day(landing, prices.select(F.col("price_date").alias("day")), CORE_SERIES)
+    levels = calendar_broadcast(days.select(F.col("day").alias("price_date"), *(F.col(k).alias(f"level_{k}") for k in CORE_SERIES)))
+    return prices.join(levels, "price_date", "left").select(*prices.columns, *(f"level_{k}" for k in CORE_SERIES))
+
+
+def coverage_cube(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """Stored price history by vendor, asset type and year, with every subtotal."""
+    s = star(spark, landed_dir)
+    return risk.coverage_cube(s.staging, s.dim_asset)
+
+
+def ewma_volatility(spark: SparkSession, landed_dir: str, decay: float = risk.DECAY) -> DataFrame:
+    """Daily volatility of every symbol that weighs recent returns most."""
+    return risk.ewma_volatility(daily_block(spark, landed_dir).daily, decay)
+
+
+SKETCHES = "results.return_sketches"
+
+
+def return_sketches(spark: SparkSession, landed_dir: str, months: int = 12) -> DataFrame:
+    """Rolling return percentiles of every symbol, answered from one stored summary per symbol and month."""
+    warehouse, _ = built_warehouse(spark, landed_dir)
+    if not warehouse.exists(SKETCHES):
+        block = daily_block(spark, landed_dir)
+        warehouse.write(SKETCHES, risk.monthly_sketches(block.daily, block.spine), sort_within=["symbol", "month_end"])
+    return risk.rolling_percentiles(warehouse.read(SKETCHES), months, dict(zip(["p01", "p05", "p50", "p95", "p99"], RETURN_PERCENTILES)))
+
+
+def price_breaks(spark: SparkSession, landed_dir: str, threshold: float = VENDOR_GAP_THRESHOLD) -> DataFrame:
+    """Periods over which both vendors' adjusted closes of a symbol keep one ratio."""
+    staged = star(spark, landed_dir).staging.filter(F.col("adjusted_close") > 0)
+    close = lambda source: F.max(F.when(F.col("source") == source, F.col("adjusted_close").cast("double")))
+    both = staged.groupBy("symbol", F.col("price_date").alias("full_date")).agg(close(wh.SOURCE_FRAMES).alias("a"), close(wh.SOURCE_JSON).alias("b"))
+    ship_package(spark)
+    return risk.price_periods(both.select("symbol", "full_date", F.log(F.col("a") / F.col("b")).alias("x")).filter("x is not null"), threshold**2)

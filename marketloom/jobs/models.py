@@ -10,11 +10,13 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from marketloom.session import ship_package
 from marketloom.jobs.timeseries import build_monthly_dataset, core_transforms, market, macro
-from marketloom.jobs.warehouse import built_warehouse
+from marketloom.jobs.warehouse import INDEX_SYMBOL, TARGET_SYMBOL, built_warehouse
 from marketloom.operators import features as ft
 from marketloom.operators import models as md
 from marketloom.operators import reports as rp
 from marketloom.plans import forecast as fc
+from marketloom.plans.real_time import real_time_forecasts
+from marketloom.sources.landed import Landed
 
 SPEC_ORDER = list(ft.SPECIFICATIONS)
 
@@ -314,3 +316,12 @@ def rolling_origin_ridge(spark: SparkSession, landed_dir: str, alpha: float = md
 
     solved = rows.mapInPandas(solve, ROLLING_SCHEMA)
     return solved.select(F.to_date("month_end").alias("month_end"), "n_fit", "actual", "prediction")
+
+
+def real_time_forecast(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The target fund's next-month return as forecast at every month end, beside what it came to be."""
+    ship_package(spark)
+    forecasts = real_time_forecasts(Landed.read(spark, landed_dir), TARGET_SYMBOL, INDEX_SYMBOL)
+    returns = market(spark, landed_dir).monthly.filter(F.col("symbol") == TARGET_SYMBOL)
+    actual = returns.select(F.last_day(F.add_months("month_end", -1)).alias("feature_month"), F.col("monthly_return").alias("actual"))
+    return forecasts.join(actual, "feature_month", "left").select("month_end", "feature_month", "n_fit", "prediction", "actual")

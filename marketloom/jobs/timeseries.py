@@ -21,15 +21,19 @@ def vendor_history(spark: SparkSession, landed_dir: str, source: str = wh.SOURCE
 _MONTHLY: dict[tuple, DataFrame] = {}
 
 
+def daily_block(spark: SparkSession, landed_dir: str) -> ft.MarketBlock:
+    """The frame vendor's market block for every symbol, for reports that use daily series."""
+    return ft.market_block(vendor_history(spark, landed_dir), INDEX_SYMBOL)
+
+
 def market(spark: SparkSession, landed_dir: str) -> ft.MarketBlock:
-    """The frame vendor's market block for every symbol.
+    """The frame vendor's market block for every symbol, for monthly reports.
 
     Its monthly part (one row per symbol and month) feeds many reports, so
-    it is checkpointed to the shared folder once per warehouse; daily
-    series stay lazy.
+    it is checkpointed to the shared folder once per warehouse.
     """
     warehouse, _ = built_warehouse(spark, landed_dir)
-    block = ft.market_block(vendor_history(spark, landed_dir), INDEX_SYMBOL)
+    block = daily_block(spark, landed_dir)
     key = (id(spark), warehouse.root)
     if key not in _MONTHLY:
         monthly = block.month_close.join(block.features, ["symbol", "month_end"])
@@ -78,7 +82,7 @@ def resample_month_last(spark: SparkSession, landed_dir: str) -> DataFrame:
 
 def daily_returns(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Daily simple returns on each symbol's calendar joined with the index's."""
-    return market(spark, landed_dir).daily
+    return daily_block(spark, landed_dir).daily
 
 
 def monthly_returns(spark: SparkSession, landed_dir: str) -> DataFrame:

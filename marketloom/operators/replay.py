@@ -288,6 +288,18 @@ def lineage(landing: FeedLanding, catalogued: DataFrame) -> DataFrame:
     )
 
 
+def runs_as_known(landing: FeedLanding, until: F.Column) -> DataFrame:
+    """key, month_end, run_id: the latest accepted run that had requested each key by every month end up to ``until``."""
+    requests = run_requests(landing).filter("accepted")
+    monthly = requests.groupBy("key", month_end(F.to_date("started_at")).alias("month_end")).agg(F.max(F.struct("started_at", "run_id")).alias("run"))
+    since = requests.groupBy("key").agg(F.min(F.to_date("started_at")).alias("since")).withColumn("until", until)
+    spine = since.select("key", F.explode(month_ends_between(F.col("since"), F.col("until"))).alias("month_end"))
+    so_far = Window.partitionBy("key").orderBy("month_end")
+    return spine.join(monthly, ["key", "month_end"], "left").select(
+        "key", "month_end", F.last("run.run_id", ignorenulls=True).over(so_far).alias("run_id")
+    )
+
+
 def levels_as_known(landing: FeedLanding) -> DataFrame:
     """key, month_end, run_id, known_date, known_value, current_value: each key's latest value as known at every month end.
 
@@ -298,14 +310,7 @@ def levels_as_known(landing: FeedLanding) -> DataFrame:
     requests = run_requests(landing).filter("accepted").drop("accepted")
     inserted = inserted_rows(landing)
     known = inserted.groupBy("run_id", "key").agg(F.max(F.struct("date", value)).alias("known"))
-    monthly = requests.groupBy("key", month_end(F.to_date("started_at")).alias("month_end")).agg(F.max(F.struct("started_at", "run_id")).alias("run"))
-    until = requests.agg(F.max(F.to_date("started_at"))).scalar()
-    since = requests.groupBy("key").agg(F.min(F.to_date("started_at")).alias("since")).withColumn("until", until)
-    spine = since.select("key", F.explode(month_ends_between(F.col("since"), F.col("until"))).alias("month_end"))
-    so_far = Window.partitionBy("key").orderBy("month_end")
-    latest = spine.join(monthly, ["key", "month_end"], "left").select(
-        "key", "month_end", F.last("run.run_id", ignorenulls=True).over(so_far).alias("run_id")
-    )
+    latest = runs_as_known(landing, requests.agg(F.max(F.to_date("started_at"))).scalar())
     current = inserted.join(latest_accepted_runs(landing), ["key", "run_id"]).select(
         "key", F.col("date").alias("known_date"), F.col(value).alias("current_value")
     )
@@ -317,6 +322,25 @@ def levels_as_known(landing: FeedLanding) -> DataFrame:
     )
 
 
+def levels_by_day(landing: FeedLanding, days: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per day of ``days`` (``day``) with a column for each key: its latest value as known on that day.
+
+    An accepted run counts from the day on which it started until the next one that requested the key, also
+    if it inserted nothing.  Runs and days make a timeline that is as long as the calendar.
+    """
+    value = landing.value_columns[0]
+    requests = run_requests(landing).filter("accepted").filter(F.col("key").isin(keys))
+    known = inserted_rows(landing).groupBy("run_id", "key").agg(F.max(F.struct("date", value)).alias("known"))
+    runs = requests.join(known, ["run_id", "key"], "left").select(
+        "key", F.to_date("started_at").alias("day"), F.struct("started_at", "run_id").alias("run"), F.struct(f"known.{value}").alias("level")
+    )
+    # A struct around the level tells a run without values from a day without runs.
+    latest = [F.max_by("level", F.when(F.col("key") == k, F.col("run"))).alias(k) for k in keys]
+    timeline = days.select("day").distinct().join(runs.groupBy("day").agg(*latest), "day", "full")
+    so_far = Window.orderBy("day")
+    return timeline.select("day", *(F.last(k, ignorenulls=True).over(so_far)[value].alias(k) for k in keys))
+
+
 def pending_runs(runs: DataFrame, applied: DataFrame) -> DataFrame:
     """run_id, started_at of the ``runs`` that are not in ``applied``, whenever they started."""
     return runs.select("run_id", "started_at").join(applied.select("run_id"), "run_id", "left_anti").select("run_id", "started_at")
