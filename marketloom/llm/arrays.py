@@ -28,6 +28,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Python workers outlive their tasks; what Arrow holds in reserve would add up over the stages of a job.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +135,7 @@ class Words(NamedTuple):
 
 def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> Words:
     """Split texts where the class of the bytes changes; class 0 lies between words."""
-    return _split(data, offsets, classes[data], np.zeros(0, np.int64))
+    return split(data, offsets, classes[data], np.zeros(0, np.int64))
 
 
 def text_words(text: pa.Array) -> Words:
@@ -142,7 +144,7 @@ def text_words(text: pa.Array) -> Words:
     kinds = WORDS_ONLY[data]
     first = np.flatnonzero(data >= 0xC0)
     if not len(first):
-        return _split(data, offsets, kinds, first)
+        return split(data, offsets, kinds, first)
     lead = data[first].astype(np.int64)
     size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
     code = lead & (0x7F >> size)
@@ -154,10 +156,10 @@ def text_words(text: pa.Array) -> Words:
     for k in range(1, 4):
         longer = size > k
         kinds[first[longer] + k] = found[longer]
-    return _split(data, offsets, kinds, first[found == 2])
+    return split(data, offsets, kinds, first[found == 2])
 
 
-def _split(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray, also: np.ndarray) -> Words:
+def split(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray, also: np.ndarray) -> Words:
     """Split texts where ``kinds`` changes from byte to byte, and before the bytes ``also``."""
     n = len(data)
     if not n:

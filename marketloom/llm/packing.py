@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import pieces
 from marketloom.llm.tables import checkpointed, identified_texts
-from marketloom.llm.tokens import packed, word_encoder
+from marketloom.llm.tokens import word_encoder
 from marketloom.session import ship_package
 
 SEQUENCE_TOKENS = 4096
@@ -83,11 +83,13 @@ def plan_fills(counts: np.ndarray, capacity: int) -> list[Fill]:
 def _cutter(path: str, size: int) -> Callable:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
-        end = packed([END_ID])
+        end = np.array([END_ID], "<u4").tobytes()
         for batch in pieces(batches):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.values(batch["text"].to_pylist()), strict=True):
-                data = ids + end
+            ids, starts = encoder.ids(batch["text"])
+            ids, starts = ids.astype("<u4").tobytes(), (4 * starts).tolist()
+            for doc_id, first, last in zip(batch["doc_id"].to_pylist(), starts, starts[1:]):
+                data = ids[first:last] + end
                 for k, at in enumerate(range(0, len(data), 4 * size)):
                     part = data[at : at + 4 * size]
                     rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,10 @@ def new_cache(spark) -> str:
 
 def _counter(path: str) -> Callable:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(path, counts=True)
+        encoder = word_encoder(path)
         for piece in pieces(batches):
-            counts = list(encoder.values(piece["text"].to_pylist()))
-            yield pa.RecordBatch.from_arrays([piece["digest"], pa.array(counts, pa.int64())], ["digest", "n_tokens"])
+            _, starts = encoder.ids(piece["text"])
+            yield pa.RecordBatch.from_arrays([piece["digest"], pa.array(np.diff(starts), pa.int64())], ["digest", "n_tokens"])
 
     return count
 

@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
-import struct
-from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
-import regex
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# What a Python worker remembers (some 100 MB in all); what comes later is encoded each time.
-REMEMBERED_CHUNKS, REMEMBERED_WORDS = 200_000, 200_000
+from marketloom.llm.arrays import Words, row_sums, split, utf8
+
+# Distinct chunks of text that a Python worker remembers (some 40 bytes each); longer ones are encoded each time.
+REMEMBERED_CHUNKS = 1_000_000
+LONGEST_CHUNK = 100
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+# White space parts chunks; rarer kinds stay within a chunk.
+_CHUNKS = np.ones(256, np.uint8)
+_CHUNKS[[*b" \t\n\v\f\r"]] = 0
+# Letters, digits and marks next to each other are words of their own.  An apostrophe may belong to either
+# side, and so may characters beyond ASCII, so nothing is cut there.
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[33:127] = 1
+_KINDS[48:58] = 2
+_KINDS[97:123] = 3
+_KINDS[39] = 0
 
 
 def tokenizer_path(name: str) -> str:
@@ -27,18 +43,52 @@ def vocabulary_digest(path: str) -> str:
         return hashlib.file_digest(file, "sha256").hexdigest()
 
 
+class KnownChunks:
+    """Ids of chunks by the chunk's hash, in a few sorted arrays: a fraction of the memory that dictionaries take."""
+
+    def __init__(self) -> None:
+        self.hashes, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each hash is known, and where it is."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return self.hashes[at] == hashes, at
+
+    def add(self, hashes: np.ndarray, size: np.ndarray, ids: np.ndarray) -> None:
+        """Take up chunks with ascending, unknown hashes, whose ids follow each other."""
+        at = np.searchsorted(self.hashes, hashes)
+        self.start = np.insert(self.start, at, np.cumsum(size) - size + len(self.ids))
+        self.size = np.insert(self.size, at, size)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, ids])
+
+
+def _runs(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All places of runs that begin at ``start`` and have ``size`` places."""
+    before = np.cumsum(size) - size
+    return np.repeat(start - before, size) + np.arange(size.sum())
+
+
+def _chunks(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Runs of one kind of characters, and whole words where apostrophes or characters beyond ASCII are in them."""
+    kinds = _KINDS[data]
+    cuts = (kinds[1:] != kinds[:-1]) & (kinds[1:] > 0) & (kinds[:-1] > 0)
+    return split(data, offsets, _CHUNKS[data], np.flatnonzero(cuts) + 1)
+
+
 class WordEncoder:
-    """Encode texts with a ``tokenizers`` file that lower-cases, drops white space and splits words by one pattern.
+    """Encode texts with a ``tokenizers`` file that lower-cases, drops white space and parts letters, digits and marks.
 
-    Such a tokenizer gives a text the ids of its words in a row.  So texts are
-    cut at white space, and chunks not seen before by the tokenizer's own pattern; a word
-    goes through the library once and is then remembered.  Chunks with characters beyond
-    Latin-1 are encoded whole, and so are texts that hold a special token or a
-    control character that Python alone takes for white space.
+    Such a tokenizer gives a text the ids of its words in a row.  So texts are cut
+    where words surely end, a whole batch at once, and each distinct chunk is looked up by a 64-bit hash among those seen before.
+    New chunks go through the library, and so do whole texts that hold a special token or a
+    control character that may count as white space.
     """
 
-    def __init__(self, path: str, counts: bool = False):
-        """With ``counts``, values are numbers of ids, else the ids as little-endian unsigned 32-bit numbers."""
+    def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,49 +96,45 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"[\x1c-\x1f]", *special]))
-        self.beyond = re.compile(r"[^\x00-\xff]")
-        steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
-        self.cut = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")).findall
-        self.value = len if counts else packed
-        self.join = sum if counts else b"".join
-        self.chunks: dict[str, bytes | int] = {}
-        self.words: dict[str, bytes | int] = {}
-
-    def _encode(self, texts: list[str]) -> list:
-        return [self.value(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _new_chunks(self, missing: list[str]) -> dict:
-        cut = [[c] if self.beyond.search(c) else self.cut(c.lower()) for c in missing]
-        unknown = list({w for found in cut for w in found if w not in self.words})
-        new = dict(zip(unknown, self._encode(unknown), strict=True))
-        if len(self.words) < REMEMBERED_WORDS:
-            self.words.update(new)
-        return {c: self.join([self.words[w] if w in self.words else new[w] for w in found]) for c, found in zip(missing, cut, strict=True)}
-
-    def values(self, texts: list[str]) -> Iterator:
-        """The value of each text."""
-        chunks = self.chunks
-        split = [None if self.whole.search(t) else t.split() for t in texts]
-        new = self._new_chunks(list({c for found in split if found for c in found if c not in chunks}))
-        if len(chunks) < REMEMBERED_CHUNKS:
-            chunks.update(new)
-            new = {}
-        for text, found in zip(texts, split, strict=True):
-            if found is None:
-                yield self._encode([text])[0]
-            elif new:
-                yield self.join([chunks[c] if c in chunks else new[c] for c in found])
-            else:
-                yield self.join([chunks[c] for c in found])
+        self.whole = "|".join([r"[\x1c-\x1f]", *special])
+        self.known = KnownChunks()
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text begin (one more entry for the end)."""
+        texts = pc.fill_null(texts, "")
+        apart = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
+        data, offsets = utf8(pc.if_else(pa.array(apart), "", texts) if apart.any() else texts)
+        data = _LOWER[data]
+        found = _chunks(data, offsets)
+        hashes, first, which = np.unique(found.hash, return_index=True, return_inverse=True)
+        known, at = self.known.find(hashes)
+        start, size, ids = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64), self.known.ids
+        start[known], size[known] = self.known.start[at[known]], self.known.size[at[known]]
+        if not known.all():
+            spans = found.start[first[~known]], found.end[first[~known]]
+            text = data.tobytes()
+            new = self._encode([text[a:b].decode() for a, b in zip(*spans)])
+            sizes = np.fromiter(map(len, new), np.int64, len(new))
+            flat = np.fromiter(chain.from_iterable(new), np.uint32, sizes.sum())
+            start[~known], size[~known] = np.cumsum(sizes) - sizes + len(ids), sizes
+            ids = np.concatenate([ids, flat])
+            if len(self.known.hashes) < REMEMBERED_CHUNKS:
+                short = spans[1] - spans[0] <= LONGEST_CHUNK
+                self.known.add(hashes[~known][short], sizes[short], flat[np.repeat(short, sizes)])
+        counts = row_sums(size[which], found.row, len(texts))
+        out = ids[_runs(start[which], size[which])]
+        if apart.any():
+            rows = np.split(out, np.cumsum(counts)[:-1])
+            for row, encoded in zip(np.flatnonzero(apart), self._encode(texts.filter(pa.array(apart)).to_pylist()), strict=True):
+                rows[row], counts[row] = np.array(encoded, np.uint32), len(encoded)
+            out = np.concatenate(rows)
+        return out, np.r_[0, np.cumsum(counts)]
 
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str, counts: bool = False) -> WordEncoder:
+def word_encoder(path: str) -> WordEncoder:
     """The encoder of this Python worker: tasks that follow each other share what it remembers."""
-    return WordEncoder(path, counts)
-
-
-def packed(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return WordEncoder(path)
