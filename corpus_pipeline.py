@@ -49,12 +49,14 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each text: one with the largest doc_id."""
-    copies = exact_duplicates(docs).filter("group_size > 1").select(F.xxhash64("text_sha256").alias("copied_text"), F.col("keep_id").alias("copied_doc"))
+    copies = exact_duplicates(docs).filter("group_size > 1").select(F.col("text_sha256").alias("copied_text"), F.col("keep_id").alias("copied_doc"))
     copies = sized(checkpointed(copies.distinct()))
-    same = F.xxhash64(F.sha2(F.coalesce(docs["text"], F.lit("")), 256)) == copies["copied_text"]
-    largest = docs.join(copies, same & docs["doc_id"].eqNullSafe(copies["copied_doc"]), "left_semi")
-    # The same text may have landed twice under one doc_id.
-    once = largest.withColumn("copied_text", text_id()).dropDuplicates(["copied_text"])
+    digest = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    same = digest == copies["copied_text"]
+    # The same text may have landed twice under one doc_id.  No column of the documents has this name.
+    key = "text_sha256" + "_" * max(map(len, docs.columns))
+    largest = docs.withColumn(key, digest).join(copies, (F.col(key) == copies["copied_text"]) & docs["doc_id"].eqNullSafe(copies["copied_doc"]), "left_semi")
+    once = largest.dropDuplicates([key])
     return docs.join(copies, same, "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
