@@ -39,3 +39,9 @@ def test_rows_with_repeated_shared_or_no_ids_are_judged_each(spark, tmp_path):
     docs = corpus_pipeline.distinct_contents(spark, docs, str(tmp_path))
     docs = corpus_pipeline.free_of_benchmarks(spark, docs, str(tmp_path))
     assert sorted(r.text or "" for r in docs.collect()) == sorted(["a", "b", "c", "d", "", long, "e", "f"])
+
+
+def test_columns_may_have_the_names_that_stages_use(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a", "x", 1), (2, "a", "y", 2), (3, "b", "x", 3)], "doc_id long, text string, copied_text string, copied_doc int")
+    kept = corpus_pipeline.distinct_texts(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept)) == [(2, "a", "y", 2), (3, "b", "x", 3)]
