@@ -13,6 +13,7 @@ from marketloom.operators import risk
 from marketloom.operators import warehouse as wh
 from marketloom.operators.features import CORE_SERIES
 from marketloom.operators.joins import calendar_broadcast
+from marketloom.operators.peers import nearest_peers
 from marketloom.plans import ingest
 from marketloom.session import ship_package
 from marketloom.sources.landed import FEED_FRAMES, Landed
@@ -247,3 +248,9 @@ def price_breaks(spark: SparkSession, landed_dir: str, threshold: float = VENDOR
     both = staged.groupBy("symbol", F.col("price_date").alias("full_date")).agg(close(wh.SOURCE_FRAMES).alias("a"), close(wh.SOURCE_JSON).alias("b"))
     ship_package(spark)
     return risk.price_periods(both.select("symbol", "full_date", F.log(F.col("a") / F.col("b")).alias("x")).filter("x is not null"), threshold**2)
+
+
+def nearest_assets(spark: SparkSession, landed_dir: str) -> DataFrame:
+    """The ten assets whose monthly returns move most closely with each asset's: substitutes and hidden duplicates."""
+    ship_package(spark)
+    return nearest_peers(market(spark, landed_dir).monthly)

@@ -14,6 +14,7 @@ from marketloom.jobs.warehouse import INDEX_SYMBOL, TARGET_SYMBOL, built_warehou
 from marketloom.operators import features as ft
 from marketloom.operators import models as md
 from marketloom.operators import reports as rp
+from marketloom.operators.joins import calendar_broadcast
 from marketloom.plans import forecast as fc
 from marketloom.plans.real_time import real_time_forecasts
 from marketloom.sources.landed import Landed
@@ -247,6 +248,29 @@ def mlp_per_asset(spark: SparkSession, landed_dir: str, epochs: int = md.EPOCHS)
     return data.groupBy("symbol").applyInPandas(train, MLP_ASSET_SCHEMA)
 
 
+def pooled_network(spark: SparkSession, landed_dir: str, epochs: int = md.EPOCHS) -> DataFrame:
+    """One network for the months of all symbols, with its errors on each symbol's later months.
+
+    All symbols are split at one date, so none is trained on months in which another is tested.
+    """
+    ship_package(spark)
+    features = ft.SPECIFICATIONS["Levels"]
+    data = per_asset_tables(spark, landed_dir).drop("split")
+    months = ft.chronological_split(data.select("month_end").distinct())
+    data = data.join(calendar_broadcast(months), "month_end")
+    train = data.filter(F.col("split") == "train")
+    moments = [f(c).alias(f"{name}_{c}") for c in features for name, f in (("mean", F.avg), ("sd", F.stddev_pop), ("low", F.min), ("high", F.max))]
+    stats = train.agg(F.count("*").alias("n"), *moments).first()
+    if not stats.n:
+        return spark.createDataFrame([], "symbol string, n_train long, n_test long, RMSE double, MAE double, R2 double")
+    scale = {c: 1.0 if stats[f"low_{c}"] == stats[f"high_{c}"] else stats[f"sd_{c}"] for c in features}
+    scaled = data.select("symbol", "split", ft.TARGET, *[((F.col(c) - stats[f"mean_{c}"]) / scale[c]).alias(c) for c in features])
+    network = md.train_network_distributed(scaled.filter(F.col("split") == "train"), features, ft.TARGET, epochs)
+    tested = scaled.filter(F.col("split") == "test").withColumn("prediction", md.network_expression(network, features))
+    counts = scaled.groupBy("symbol").agg(F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
+    return counts.join(md.regression_metrics(tested, ft.TARGET, "prediction", ["symbol"]), "symbol").select("symbol", "n_train", "n_test", "RMSE", "MAE", "R2")
+
+
 ROLLING_SCHEMA = StructType(
     [
         StructField("month_end", StringType()),

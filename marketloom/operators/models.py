@@ -6,14 +6,16 @@ group, the row count and the sums of x, y, x·xᵀ, x·y; only those sums
 system is solved per group.  The network trains per group inside
 ``applyInPandas``: a group is one monthly forecasting table (at most
 twelve rows per year of history), and Spark runs the groups in parallel.
+One network for many symbols trains on all their rows where they lie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
@@ -192,12 +194,22 @@ def train_network(
     seed: int = SEED,
 ) -> list[np.ndarray]:
     """Full-batch Adam on mean squared error; weight decay added to each gradient."""
-    params = init_network(x.shape[1], hidden, seed)
+    return descend(init_network(x.shape[1], hidden, seed), lambda params: gradients(params, x, y)[1], epochs, lr, weight_decay)
+
+
+def descend(
+    params: list[np.ndarray],
+    slope: Callable[[list[np.ndarray]], list[np.ndarray]],
+    epochs: int = EPOCHS,
+    lr: float = LEARNING_RATE,
+    weight_decay: float = WEIGHT_DECAY,
+) -> list[np.ndarray]:
+    """Adam steps from ``params`` along the gradients that ``slope`` gives for the present weights."""
     m = [np.zeros_like(p) for p in params]
     v = [np.zeros_like(p) for p in params]
     b1, b2, eps = 0.9, 0.999, 1e-8
     for t in range(1, epochs + 1):
-        _, grads = gradients(params, x, y)
+        grads = slope(params)
         for i, g in enumerate(grads):
             g = g + weight_decay * params[i]
             m[i] = b1 * m[i] + (1 - b1) * g
@@ -208,6 +220,43 @@ def train_network(
     return params
 
 
+def train_network_distributed(rows: DataFrame, features: Sequence[str], target: str, epochs: int = EPOCHS, seed: int = SEED) -> list[np.ndarray]:
+    """The network that :func:`train_network` gives for all ``rows``, which stay where they are.
+
+    Every step is a small Spark job: each partition sums the gradient over its
+    rows, and only those sums (some hundred numbers each) reach the driver.  A lost executor
+    costs the step at hand, not the training.
+    """
+    d = len(features)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                table = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                yield pa.RecordBatch.from_pydict({"n": [batch.num_rows], "cells": [table.astype(float).tobytes()]})
+
+    columns = [F.col(c).cast("double") for c in (*features, target)]
+    packed = rows.select(*columns).mapInArrow(pack, "n long, cells binary").persist()
+    total = packed.agg(F.sum("n")).first()[0]
+
+    def slope(params: list[np.ndarray]) -> list[np.ndarray]:
+        def part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            summed = np.zeros(sum(p.size for p in params))
+            for batch in batches:
+                for cells in batch["cells"]:
+                    table = np.frombuffer(cells.as_buffer(), float).reshape(-1, d + 1)
+                    summed += len(table) / total * np.array(flatten(gradients(params, table[:, :d], table[:, d])[1]))
+            yield pa.RecordBatch.from_pydict({"gradient": [summed.tobytes()]})
+
+        sums = packed.select("cells").mapInArrow(part, "gradient binary").collect()
+        return unflatten(np.sum([np.frombuffer(r.gradient) for r in sums], axis=0), d)
+
+    try:
+        return descend(init_network(d, seed=seed), slope, epochs)
+    finally:
+        packed.unpersist()
+
+
 def flatten(params: list[np.ndarray]) -> list[float]:
     return [float(v) for p in params for v in np.ravel(p)]
 

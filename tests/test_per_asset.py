@@ -6,6 +6,7 @@ import pytest
 from marketloom.jobs import models as jm
 from marketloom.jobs import timeseries as jt
 from marketloom.operators import features as ft
+from marketloom.operators import models as md
 
 LEVELS = ft.SPECIFICATIONS["Levels"]
 
@@ -72,3 +73,31 @@ def test_return_percentiles_within_rank_tolerance(spark, data_dir):
             ranks = np.nonzero(values == v)[0] + 1
             target = np.ceil(q * n)
             assert ranks.size and np.min(np.abs(ranks - target)) <= max(0.01 * n, 1), (symbol, q)
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_one_network_is_the_same_however_its_rows_are_divided(spark, parts):
+    rng = np.random.default_rng(3)
+    table = rng.normal(0, 1, (400, 4))
+    rows = spark.createDataFrame(table.tolist(), "a double, b double, c double, y double").repartition(parts)
+    expected = md.train_network(table[:, :3], table[:, 3], epochs=12)
+    found = md.train_network_distributed(rows, ["a", "b", "c"], "y", epochs=12)
+    assert md.flatten(found) == pytest.approx(md.flatten(expected), abs=1e-9)
+
+
+def test_pooled_network_splits_all_symbols_at_one_date(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    got = {r.symbol: r for r in jm.pooled_network(spark, folder, epochs=5).collect()}
+    tables = jm.per_asset_tables(spark, folder).toPandas()
+    dates = sorted(tables.month_end.unique())
+    train = tables.month_end.isin(dates[: int(0.8 * len(dates))])
+    x = tables[LEVELS].to_numpy(float)
+    scale = np.where(np.ptp(x[train], axis=0) == 0, 1.0, x[train].std(axis=0))
+    z, y = (x - x[train].mean(axis=0)) / scale, tables[ft.TARGET].to_numpy(float)
+    error = np.abs(y - md.forward(md.train_network(z[train], y[train], epochs=5), z))
+    assert set(got) == set(tables.symbol[~train])
+    for symbol, r in got.items():
+        own = (tables.symbol == symbol).to_numpy()
+        assert (r.n_train, r.n_test) == (sum(own & train), sum(own & ~train))
+        assert r.MAE == pytest.approx(error[own & ~train].mean(), rel=1e-6)
+        assert r.MAE <= r.RMSE * (1 + 1e-12) and r.R2 <= 1
