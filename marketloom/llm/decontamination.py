@@ -1,4 +1,4 @@
-"""Find benchmark items in documents: parts that few edits must leave intact, then exact edit distance."""
+"""Find benchmark items in documents: sampled random-walk embeddings of windows, then exact edit distance."""
 
 from __future__ import annotations
 
@@ -16,31 +16,53 @@ from marketloom.llm.tables import identified_texts
 from marketloom.session import ship_package
 
 SIMILARITY = 0.8
-# Shorter items are looked for word for word: with a word changed, they occur by chance.
-EDITED_WORDS = 8
-# A part is looked up by so many of its first words at most.
-PART_WORDS = 8
-# Items that one pass over the documents looks for (some 20 MB of words and keys).
-ITEMS_PER_PASS = 50_000
+# Independent random walks.  With 16, over 99 % of the items with as many edits as allowed are found.
+WALKS = 16
+# Steps of a walk whose words make up the key of a window, in turn for the walks.
+SAMPLED_STEPS = [(0, 2, 4, 6), (0, 1, 3, 5), (0, 3, 5, 8), (0, 2, 5, 7)]
+# Text of items that one pass over the documents looks for; their keys take some 50 MB.
+ITEM_BYTES_PER_PASS = 1 << 20
 # Words of documents that are compared with items at once.
 _CELLS = 1 << 19
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 22
+_FILTER_BITS = 20
 
 
 def allowed_edits(words: int, threshold: float) -> int:
     """How many words of an item may be inserted, deleted or replaced."""
-    return int(words * (1 - threshold) + 1e-9) if words >= EDITED_WORDS else 0
+    return int(words * (1 - threshold) + 1e-9)
 
 
-def run_keys(words: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the ascending ``sizes``, a key of the run of so many words that begins at each word."""
-    run, done = np.zeros(len(words), np.uint64), 0
-    for size in sizes:
-        for ahead in range(done, size):
-            run = run[: max(0, len(words) - ahead)] * _FACTOR + words[ahead:]
-        done = size
-        yield size, arrays.mix(run, size)
+def run_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """A key of the run of ``size`` words that begins at each word."""
+    run = np.zeros(max(0, len(words) - size + 1), np.uint64)
+    for ahead in range(size if len(run) else 0):
+        run = run * _FACTOR + words[ahead : ahead + len(run)]
+    return arrays.mix(run, size)
+
+
+def walk_keys(words: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the window at each word: its key, the place of the last word in it and how many words it is made of.
+
+    A walk embeds a window as the words that it stands on at each step: after every step it stays or goes on to the next word,
+    as a random function of the step and the word says.  So two texts are
+    soon in step again after a word that only one of them has, and their embeddings agree in most steps.
+    The key samples a few of these.
+    """
+    steps = SAMPLED_STEPS[walk % len(SAMPLED_STEPS)]
+    moves = arrays.mix(words, walk + 1)
+    end = len(words) - 1
+    at, before = np.arange(len(words)), np.full(len(words), -1)
+    key, places = np.zeros(len(words), np.uint64), np.zeros(len(words), np.int8)
+    for step in range(steps[-1] + 1):
+        if step:
+            at = at + (moves >> np.uint64(step) & np.uint64(1)).astype(np.int8).take(at)
+            np.minimum(at, end, out=at)
+        if step in steps:
+            key = key * _FACTOR + words.take(at)
+            places += at != before
+            before = at
+    return arrays.mix(key, walk), at, places
 
 
 def edits(item: np.ndarray, region: np.ndarray) -> np.ndarray:
@@ -58,56 +80,83 @@ def edits(item: np.ndarray, region: np.ndarray) -> np.ndarray:
     return row.min(axis=-1)
 
 
+class Lookup(NamedTuple):
+    """Keys in ascending order, with the item of each and the word of the item at which its window begins."""
+
+    keys: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+
+
 class Items(NamedTuple):
-    """Benchmark items as word hashes, and the keys of their parts in ascending order."""
+    """Benchmark items as word hashes, and what to look up: windows by walk, and by length the items that may have no edit."""
 
     ids: pa.Array
     words: np.ndarray
     start: np.ndarray
     length: np.ndarray
     allowed: np.ndarray
-    sizes: list[int]
-    keys: np.ndarray
-    item: np.ndarray
-    offset: np.ndarray
+    walks: list[Lookup]
+    whole: dict[int, Lookup]
+
+
+def _lookup(keys: np.ndarray, item: np.ndarray, offset: np.ndarray) -> Lookup:
+    order = np.argsort(keys)
+    return Lookup(keys[order], item[order].astype(np.int32), offset[order].astype(np.int32))
 
 
 def prepare(ids: pa.Array, text: pa.Array, threshold: float) -> Items:
-    """The items, each cut into one part more than it may have edits.
+    """The items and the keys of their windows, one at every word for each walk.
 
-    However the edits fall, one part stays as it is, so a document that holds the item holds that part.
+    A window whose sampled steps stand on few different words says little.  It
+    is left out if the item has better ones in the same walk.
     """
     found = arrays.text_words(text)
     length = np.bincount(found.row, minlength=len(text))
     start = np.cumsum(length) - length
     allowed = np.array([allowed_edits(n, threshold) for n in length.tolist()], np.int64)
-    parts = [(i, at, min(end - at, PART_WORDS)) for i in np.flatnonzero(length).tolist() for at, end in _parts(int(length[i]), int(allowed[i]) + 1)]
-    item, offset, size = np.array(parts, np.int64).reshape(-1, 3).T
-    keys = np.zeros(len(parts), np.uint64)
-    sizes = np.unique(size).tolist()
-    for n, run in run_keys(found.hash, sizes):
-        keys[size == n] = run[(start[item] + offset)[size == n]]
-    order = np.argsort(keys)
-    return Items(ids, found.hash, start, length, allowed, sizes, keys[order], item[order], offset[order])
-
-
-def _parts(words: int, n: int) -> Iterator[tuple[int, int]]:
-    """First word and end of ``n`` parts of nearly equal length."""
-    return ((k * words // n, (k + 1) * words // n) for k in range(n))
-
-
-def _matches(found: arrays.Words, items: Items, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, item and the word at which the item would begin, for all places that hold a part of an item."""
-    places, parts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for size, keys in run_keys(found.hash, items.sizes):
-        likely = np.flatnonzero(seen[keys >> np.uint64(64 - _FILTER_BITS)])
-        likely = likely[found.row[likely] == found.row[likely + size - 1]]
-        low = np.searchsorted(items.keys, keys[likely], "left")
-        n = np.searchsorted(items.keys, keys[likely], "right") - low
-        parts.append(np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum()))
-        places.append(np.repeat(likely, n))
-    place, part = np.concatenate(places), np.concatenate(parts)
-    item, begin = items.item[part], place - items.offset[part]
+    place = np.arange(len(found.row))
+    walks = []
+    for walk in range(WALKS):
+        keys, last, places = walk_keys(found.hash, walk)
+        inside = (allowed[found.row] > 0) & (last < (start + length)[found.row])
+        best = np.zeros(len(text), np.int8)
+        np.maximum.at(best, found.row[inside], places[inside])
+        kept = np.flatnonzero(inside & (places == best[found.row]))
+        walks.append(_lookup(keys[kept], found.row[kept], (place - start[found.row])[kept]))
+    whole = {}
+    for size in np.unique(length[(allowed == 0) & (length > 0)]).tolist():
+        of_size = np.flatnonzero((allowed == 0) & (length == size))
+        whole[size] = _lookup(run_keys(found.hash, size)[start[of_size]], of_size, np.zeros(len(of_size)))
+    return Items(ids, found.hash, start, length, allowed, walks, whole)
+
+
+def _filter(lookup: Lookup) -> np.ndarray:
+    """Which first bits of a key occur, to pass over most words of documents at once."""
+    seen = np.zeros(1 << _FILTER_BITS, bool)
+    seen[lookup.keys >> np.uint64(64 - _FILTER_BITS)] = True
+    return seen
+
+
+def _met(keys: np.ndarray, lookup: Lookup, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places whose key is looked for, with the item and the word at which it would begin."""
+    likely = np.flatnonzero(seen[keys >> np.uint64(64 - _FILTER_BITS)])
+    low = np.searchsorted(lookup.keys, keys[likely], "left")
+    n = np.searchsorted(lookup.keys, keys[likely], "right") - low
+    entry = np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())
+    place = np.repeat(likely, n)
+    return place, lookup.item[entry].astype(np.int64), place - lookup.offset[entry]
+
+
+def _matches(found: arrays.Words, items: Items, seen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, item and the word at which the item would begin, for all windows that share a key with a window of an item."""
+    if not len(found.row):
+        return (np.zeros(0, np.int64),) * 3
+    met = [_met(walk_keys(found.hash, walk)[0], lookup, seen[walk]) for walk, lookup in enumerate(items.walks) if len(lookup.keys)]
+    met += [_met(run_keys(found.hash, size), lookup, known) for (size, lookup), known in zip(items.whole.items(), seen[WALKS:])]
+    if not met:
+        return (np.zeros(0, np.int64),) * 3
+    place, item, begin = (np.concatenate(column) for column in zip(*met))
     order = np.lexsort((begin, item, found.row[place]))
     row, item, begin = found.row[place][order], item[order], begin[order]
     new = np.ones(len(row), bool)
@@ -134,8 +183,7 @@ def _edits_at(found: arrays.Words, cuts: np.ndarray, items: Items, row: np.ndarr
 
 def _searcher(items: Items) -> Callable:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << _FILTER_BITS, bool)
-        seen[items.keys >> np.uint64(64 - _FILTER_BITS)] = True
+        seen = [_filter(lookup) for lookup in (*items.walks, *items.whole.values())]
         for piece in arrays.pieces(batches):
             found = arrays.text_words(piece["text"])
             cuts = np.searchsorted(found.row, np.arange(piece.num_rows + 1))
@@ -158,20 +206,20 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
 
     An item is found if some passage differs from it in so few words
     (inserted, deleted or replaced) that ``threshold`` of its words remain.  Case and
-    punctuation don't count.  Items of fewer than eight words are found where all their words
-    stand in a row.  Null items and those without words are never found; null documents hold none.  Repeated documents and items are reported each; empty tables give no rows.
+    punctuation don't count.  At 0.8, items of fewer than five words may have no edit and are found word for word.
+    Null items and those without words are never found; null documents hold none.  Repeated documents and items are reported each; empty tables give no rows.
+
+    Candidates share a sampled random-walk embedding with a window of the item and are then compared word by
+    word, so nothing is reported wrongly; of items with as many edits as allowed, about one in a hundred may be missed.
 
-    The benchmark is a small table of questions: its items are sent to all tasks, some
-    ten thousand in each pass over the documents.
+    The benchmark is a small table of questions: its items are sent to all tasks, a
+    megabyte of text in each pass over the documents.
     """
     spark = documents.sparkSession
     ship_package(spark)
     texts = identified_texts(documents)
-    table = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).toArrow().combine_chunks()
-    passes = []
-    for at in range(0, max(1, table.num_rows), ITEMS_PER_PASS):
-        block = table.slice(at, ITEMS_PER_PASS)
-        text = pa.array(block["text"].to_pylist(), pa.string())
-        items = prepare(pa.array(block["item_id"].to_pylist(), pa.int64()), text, threshold)
-        passes.append(texts.mapInArrow(_searcher(items), "doc_id long, item_id long, edits long, item_words long"))
-    return reduce(DataFrame.union, passes)
+    table = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).toArrow()
+    schema = "doc_id long, item_id long, edits long, item_words long"
+    blocks = arrays.pieces(table.to_batches(), limit=ITEM_BYTES_PER_PASS)
+    passes = [texts.mapInArrow(_searcher(prepare(block["item_id"], block["text"], threshold)), schema) for block in blocks]
+    return reduce(DataFrame.union, passes) if passes else spark.createDataFrame([], schema)
