@@ -27,6 +27,21 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+def salted(column: str, salts: int) -> F.Column:
+    """One of ``salts`` numbers that deals the rows of a large group out to as many tasks."""
+    return F.pmod(F.xxhash64(column), F.lit(salts)).cast("int")
+
+
+def salts_met() -> F.Column:
+    """Aggregate of ``salt`` (at most 63 of them): which ones a group has, as bits."""
+    return F.bit_or(F.expr("shiftleft(1L, salt)"))
+
+
+def each_salt(met: str, salts: int) -> F.Column:
+    """One row for each salt in the bits of :func:`salts_met`, so that a group's one result can be joined by key and salt."""
+    return F.explode(F.filter(F.sequence(F.lit(0), F.lit(salts - 1)), lambda s: F.getbit(F.col(met), s) == 1))
+
+
 def text_id() -> F.Column:
     """A number that stands for a text, null as the empty one; among a billion texts, two share one with a chance of 3 %."""
     return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
