@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import pieces
-from marketloom.llm.tables import identified_texts
+from marketloom.llm.tables import each_salt, identified_texts, salted, salts_met
 from marketloom.llm.tokens import vocabulary_digest, word_encoder
 from marketloom.session import shared_folder, ship_package
 
+# Copies of one text find their count in so many tasks; 63 at most.
+SALTS = 32
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens long"
 
 
@@ -61,5 +63,8 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str, limit: int =
     missing = keyed.select("digest", "text").join(stored().select("digest"), "digest", "left_anti").dropDuplicates(["digest"])
     counted = missing.mapInArrow(_counter(tokenizer), "digest binary, n_tokens long")
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
-    found = keyed.select("doc_id", "n_bytes", "digest").join(stored(), "digest")
+    rows = keyed.select("doc_id", "n_bytes", "digest", salted("doc_id", SALTS).alias("salt"))
+    met = rows.groupBy("digest").agg(salts_met().alias("met"))
+    counts = stored().join(met, "digest").select("digest", "n_tokens", each_salt("met", SALTS).alias("salt"))
+    found = rows.join(counts, ["digest", "salt"])
     return found.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
