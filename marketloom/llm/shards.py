@@ -14,7 +14,7 @@ SHARDS = 40
 PARTS = 8
 # Bytes by which a boundary may miss its place, as a share of a part.
 TOLERANCE = 0.002
-# Equal texts up to this share of a part stay on one side of a boundary.
+# Equal texts stay in one shard if the shard's end then misses its place by this share of a shard at most.
 WHOLE_GROUP = 0.1
 # What a document takes beside its text.
 ROW_BYTES = 16
@@ -41,16 +41,17 @@ def _histogram(keyed: DataFrame, shift: int, ranges: list[int], width: int) -> l
     return sorted(tuple(r) for r in counted.collect())
 
 
-def find_boundaries(keyed: DataFrame, parts: int, tolerance: float = TOLERANCE) -> list[Boundary]:
-    """Splitters that cut rows (``key``, ``size``) into ``parts`` of nearly equal bytes, the start and the end included.
+def find_boundaries(keyed: DataFrame, shards: int, parts: int = 1, tolerance: float = TOLERANCE) -> list[Boundary]:
+    """Splitters that cut rows (``key``, ``size``) into ``shards`` of nearly equal bytes, and each into ``parts``, the start and the end included.
 
     Every round counts the exact bytes below many candidate keys and
     then only looks between the two candidates around each open splitter, until
     one is near enough or a single key is left between them.
     """
     total = keyed.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    targets = {i: total[0] * i / parts for i in range(1, parts)}
-    found = {0: Boundary(0, 0, 0), parts: Boundary(1 << _KEY_BITS, *total)}
+    cuts = shards * parts
+    targets = {i: total[0] * i / cuts for i in range(1, cuts)}
+    found = {0: Boundary(0, 0, 0), cuts: Boundary(1 << _KEY_BITS, *total)}
     width, below = _KEY_BITS, {0: (0, 0)}
     waiting = {i: 0 for i in targets}
     while waiting:
@@ -69,14 +70,16 @@ def find_boundaries(keyed: DataFrame, parts: int, tolerance: float = TOLERANCE)
                     break
                 size, rows = high.size, high.rows
             near = min(low, high, key=lambda b: abs(b.size - targets[i]))
-            slack = (WHOLE_GROUP if shift == _ID_BITS else tolerance) * total[0] / parts
+            # Within a shard, a group may be cut anywhere.
+            group = WHOLE_GROUP * (parts if i % parts == 0 else 1)
+            slack = (group if shift == _ID_BITS else tolerance) * total[0] / cuts
             if shift == 0 or high.rows - low.rows <= 1 or abs(near.size - targets[i]) <= slack:
                 found[i] = near
             else:
                 still[i] = low.key >> shift
                 after[low.key >> shift] = (low.size, low.rows)
         waiting, below, width = still, after, shift
-    return [found[i] for i in range(parts + 1)]
+    return [found[i] for i in range(cuts + 1)]
 
 
 def _part(boundaries: list[Boundary]) -> F.Column:
@@ -96,8 +99,8 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, parts: int = PAR
 
     Shards hold nearly equal bytes: UTF-8 text plus 16 a document, null
     texts none.  Documents are sorted by a hash of the text, then of the id, so equal
-    texts lie side by side; a small group of copies is never parted, a large one
-    fills as many shards as it takes.  With fewer documents than shards some shards are empty; an
+    texts lie side by side; copies that fill up to a fifth of a shard are never parted, a
+    larger group fills as many shards as it takes.  With fewer documents than shards some shards are empty; an
     empty table gives no rows.
 
     The rows themselves move once, when all boundaries are known.
@@ -105,7 +108,7 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS, parts: int = PAR
     texts = identified_texts(documents)
     text_bits, id_bits = F.shiftrightunsigned(F.xxhash64("text"), 64 - _KEY_BITS + _ID_BITS), F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
     keyed = texts.withColumn("key", F.shiftleft(text_bits, _ID_BITS).bitwiseOR(id_bits)).withColumn("size", F.octet_length("text").cast("long") + ROW_BYTES)
-    boundaries = find_boundaries(checkpointed(keyed.select("key", "size")), shards * parts)
+    boundaries = find_boundaries(checkpointed(keyed.select("key", "size")), shards, parts)
     before = [boundaries[i].rows - boundaries[i - i % parts].rows for i in range(shards * parts)]
     placed = keyed.withColumn("part", _part(boundaries))
     place = F.row_number().over(Window.partitionBy("part").orderBy("key", "doc_id"))
