@@ -23,6 +23,7 @@ from marketloom.llm.packing import pack_documents
 from marketloom.llm.tables import checkpointed, sized, text_id
 from marketloom.llm.tokens import tokenizer_path
 from marketloom.session import shared_folder
+from marketloom.sources import fs
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -87,10 +88,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of ``folder``; each stage is written before the next one reads it."""
+    """Apply all stages to the documents of ``folder``; each stage is written before the next one reads it.
+
+    What a stage wrote is removed once the next one has been written.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     root = f"{shared_folder(spark)}/marketloom/corpus-{uuid.uuid4().hex[:12]}"
     for number, (_, stage) in enumerate(STAGES, 1):
         stage(spark, docs, folder).write.parquet(f"{root}/{number}")
         docs = spark.read.parquet(f"{root}/{number}")
+        if number > 1:
+            fs.delete_tree(spark, f"{root}/{number - 1}")
     return docs
