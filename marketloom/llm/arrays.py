@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -15,6 +16,14 @@ import pyarrow.compute as pc
 PIECE_BYTES = 1 << 20
 
 
+def release_unused() -> None:
+    """Give free memory back to the system: Python workers outlive their tasks, and reserves would add up over the stages of a job."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each piece has one row or at most ``limit`` bytes of text."""
     for batch in batches:
@@ -28,8 +37,7 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
-    # Python workers outlive their tasks; what Arrow holds in reserve would add up over the stages of a job.
-    pa.default_memory_pool().release_unused()
+    release_unused()
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm import arrays
-from marketloom.llm.tables import identified_texts
-from marketloom.session import ship_package
+from marketloom.llm.tables import identified_texts, prepare_workers
 
 SIMILARITY = 0.8
 # Independent random walks.  With 16, over 99 % of the items with as many edits as allowed are found.
@@ -216,7 +215,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
     megabyte of text in each pass over the documents.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = identified_texts(documents)
     table = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text")).toArrow()
     schema = "doc_id long, item_id long, edits long, item_words long"

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm import arrays
-from marketloom.llm.tables import hash_share, identified_texts
-from marketloom.session import ship_package
+from marketloom.llm.tables import hash_share, identified_texts, prepare_workers
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
@@ -120,7 +119,7 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -
 
     ``doc_id`` only draws the sample.  Rows without a language or a text are left out; without any row the model knows no language.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     known = labelled.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
     shares = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     drawn = known.join(F.broadcast(shares), "lang").filter(hash_share("doc_id", "languages") < F.col("share"))
@@ -154,7 +153,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, least: float
     score 0, and so is all if the model knows no language.  Those, and texts whose score
     is below ``least``, are rejected.  Repeated rows are judged each; an empty table gives no rows.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = identified_texts(documents).select("doc_id", _padded(), F.regexp_like("text", F.lit(r"\p{L}")).alias("lettered"))
     found = texts.mapInArrow(_identifier(model), "doc_id long, lang_pred string, score double")
     return found.withColumn("rejected", F.col("score") < least)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from marketloom.llm import arrays
 from marketloom.llm.components import connected
-from marketloom.llm.tables import checkpointed, identified_texts, sized, text_id
-from marketloom.session import ship_package
+from marketloom.llm.tables import checkpointed, identified_texts, prepare_workers, sized, text_id
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -162,7 +161,7 @@ def near_duplicates(documents: DataFrame, threshold: float = SIMILARITY, bands:
 def near_duplicate_texts(documents: DataFrame, threshold: float = SIMILARITY, bands: int = BANDS, band_size: int = BAND_SIZE) -> DataFrame:
     """``near_duplicates`` with the ``text_id`` of each row, which tells rows apart that share a doc_id or have none."""
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = identified_texts(documents).withColumn("text_id", text_id())
     idf = inverse_frequencies(texts)
     signed = checkpointed(texts.mapInArrow(_signer(idf, bands, band_size), "doc_id long, text_id long, bands array<long>"))

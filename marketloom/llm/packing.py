@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import pieces
-from marketloom.llm.tables import checkpointed, identified_texts
+from marketloom.llm.tables import checkpointed, identified_texts, prepare_workers
 from marketloom.llm.tokens import word_encoder
-from marketloom.session import ship_package
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -101,7 +100,7 @@ def _cutter(path: str, size: int) -> Callable:
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Documents as token pieces, each with an end id; only those longer than ``size`` are cut."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return identified_texts(documents).mapInArrow(_cutter(tokenizer, size), PIECES)
 
 

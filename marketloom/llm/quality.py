@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm import arrays
-from marketloom.llm.tables import hash_share, identified_texts
-from marketloom.session import ship_package
+from marketloom.llm.tables import hash_share, identified_texts, prepare_workers
 
 BUCKETS = 1 << 18
 # The model learns from about so many labelled texts, chosen by a hash of their id.
@@ -107,7 +106,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_TE
     out, null texts are empty; without any row all texts score 0.5.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     known = labels.filter("quality is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("double").alias("quality"))
     drawn = known.filter(hash_share("doc_id", "quality") < rows / max(1, known.count()))
     found = identified_texts(documents).join(F.broadcast(drawn), "doc_id").select("quality", "text")
@@ -134,6 +133,6 @@ def score_quality(documents: DataFrame, model: QualityModel, good: float = GOOD)
     Whole texts are scored; empty and null ones get the score of the bias alone.  Repeated
     rows are scored each; an empty table gives no rows.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     scored = identified_texts(documents).mapInArrow(_scorer(model), "doc_id long, score double")
     return scored.withColumn("predicted", (F.col("score") >= good).cast("int"))

@@ -11,8 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketloom.llm.arrays import pieces
-from marketloom.llm.tables import identified_texts
-from marketloom.session import ship_package
+from marketloom.llm.tables import identified_texts, prepare_workers
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
@@ -116,5 +115,5 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     of such a list of the first three kinds.  Null texts are empty and have no
     spans; repeated rows are scanned each; an empty table gives no rows.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     return identified_texts(documents).mapInArrow(_scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.session import shared_folder
+from marketloom.session import shared_folder, ship_package
 
 # Rows of one or two numbers that are sent to every executor (about 32 MB); larger sides are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
+# Rows that a Python worker is sent at once: whole texts are some kilobytes each, and both sides hold a few batches.
+BATCH_ROWS = 1000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them texts in small batches from now on in this session."""
+    ship_package(spark)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the cluster's shared folder, where a lost executor takes nothing along."""

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.arrays import pieces
-from marketloom.llm.tables import each_salt, identified_texts, salted, salts_met
+from marketloom.llm.tables import each_salt, identified_texts, prepare_workers, salted, salts_met
 from marketloom.llm.tokens import vocabulary_digest, word_encoder
-from marketloom.session import shared_folder, ship_package
+from marketloom.session import shared_folder
 
 # Copies of one text find their count in so many tasks; 63 at most.
 SALTS = 32
@@ -50,7 +50,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str, limit: int =
     Two runs at once may add a text twice; reading takes one count of each.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     version = vocabulary_digest(tokenizer)
     texts = identified_texts(documents)
     normal = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.regexp_replace("text", "[ \t\n\r]+", " ").alias("text"))
