@@ -1,7 +1,7 @@
 """Streaming jobs: raw tables kept current from landed rows read as streams.
 
-Each job reads one landed table as a stream (one file per micro-batch,
-in file order), runs it to the end of what has landed
+Each job reads one landed table as a stream (in file order, a bounded
+number of bytes per micro-batch), runs it to the end of what has landed
 (``availableNow``), then applies the runs still held back — at that
 point every landed row has arrived — and returns the raw table.
 """
@@ -32,13 +32,14 @@ def run_landing_stream(
     load_time: datetime | None = None,
     warehouse: Warehouse | None = None,
     on_update=None,
+    batch_bytes: int = ls.BATCH_BYTES,
 ) -> Warehouse:
     landed = Landed.read(spark, landed_dir)
     warehouse = warehouse or Warehouse(spark, new_warehouse_root(spark, f"stream-{feed}"))
     stream = ls.LandingStream(
         warehouse, feed, landed.fetch_runs, load_time or ingest.default_load_time(landed), on_update=on_update
     )
-    query = ls.start(stream, ls.landed_stream(spark, landed_dir, feed), f"{warehouse.root}/_checkpoints/{feed}")
+    query = ls.start(stream, ls.landed_stream(spark, landed_dir, feed, batch_bytes), f"{warehouse.root}/_checkpoints/{feed}")
     query.awaitTermination()
     stream.apply(final=True)
     if on_update is not None and not warehouse.exists(MONTH_END_TABLE):

@@ -27,7 +27,7 @@ from marketloom.session import shared_folder
 from marketloom.sources import fs
 from marketloom.sources.landed import MACRO_PAYLOADS, SCHEMAS, Landed, read_run_landings
 from marketloom.sources.tables import Warehouse
-from marketloom.streaming.landings import landed_stream
+from marketloom.streaming.landings import BATCH_BYTES, landed_stream
 
 ARRIVALS_TABLE = "stream.arrivals"
 ARRIVALS = StructType(
@@ -42,8 +42,8 @@ class MarketFactStream:
     A run without a ``run_landings`` row waits; rows that arrive after a run was applied are filed but not applied.
     """
 
-    def __init__(self, warehouse: Warehouse, landed_dir: str, load_time: datetime):
-        self.warehouse, self.landed_dir, self.load_time = warehouse, landed_dir, load_time
+    def __init__(self, warehouse: Warehouse, landed_dir: str, load_time: datetime, batch_bytes: int = BATCH_BYTES):
+        self.warehouse, self.landed_dir, self.load_time, self.batch_bytes = warehouse, landed_dir, load_time, batch_bytes
 
     def _filed(self, feed: str) -> str:
         return f"{self.warehouse.root}/stream.landed/{feed}"
@@ -52,7 +52,7 @@ class MarketFactStream:
         """Both feeds as one stream of (``feed``, ``run_id``, one column for each feed's rows)."""
         spark, parts = self.warehouse.spark, []
         for feed in rf.SOURCES:
-            rows = landed_stream(spark, self.landed_dir, feed)
+            rows = landed_stream(spark, self.landed_dir, feed, self.batch_bytes)
             columns = [F.struct(*rows.columns) if f == feed else F.lit(None).cast(SCHEMAS[f]) for f in rf.SOURCES]
             parts.append(rows.select(F.lit(feed).alias("feed"), "run_id", *(c.alias(f) for f, c in zip(rf.SOURCES, columns))))
         return parts[0].union(parts[1])

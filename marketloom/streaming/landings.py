@@ -18,6 +18,9 @@ micro-batch (``foreachBatch``, checkpointed by Structured Streaming):
    rows in the raw table, rewriting only the key buckets that hold them
    and committing the new version atomically.
 
+A batch takes files up to a number of bytes, not a number of files: what it costs to log,
+summarise and commit a batch hardly depends on its rows, so many small files must not mean many batches.
+
 Because step 4 chooses winners by ``(started_at, run_id)`` over every
 complete run, late runs fall into place; once everything has arrived
 the table equals the batch replay of the same landings.
@@ -45,6 +48,8 @@ LOG_TABLE = "stream.{feed}.log"
 QUARANTINE_TABLE = "stream.{feed}.quarantine"
 SUMMARY_TABLE = "stream.{feed}.run_summaries"
 APPLIED_TABLE = "stream.{feed}.applied_runs"
+# Landed bytes that one micro-batch takes up; it always takes at least one file.
+BATCH_BYTES = 2 * 1024**3
 
 
 @dataclass
@@ -199,8 +204,8 @@ def start(
     return writer.start()
 
 
-def landed_stream(spark: SparkSession, landed_dir: str, feed: str, files_per_batch: int = 1) -> DataFrame:
-    """The landed table of ``feed`` read as an unbounded stream in file order.
+def landed_stream(spark: SparkSession, landed_dir: str, feed: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The landed table of ``feed`` read as an unbounded stream in file order, ``batch_bytes`` at a time.
 
     A landing folder gains files as vendors answer; a landing that is a
     single file is matched by a one-file pattern, since a file source
@@ -209,4 +214,4 @@ def landed_stream(spark: SparkSession, landed_dir: str, feed: str, files_per_bat
     path = f"{landed_dir.rstrip('/')}/{feed}.parquet"
     if not fs.is_dir(spark, path):
         path = path[:-1] + "[t]"
-    return spark.readStream.schema(SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", batch_bytes).parquet(path)

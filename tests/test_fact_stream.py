@@ -65,3 +65,14 @@ def test_runs_appear_whole_once_they_have_landed(spark, tmp_path):
     assert facts(again) == sorted([*landed, ("BBB", "yahoo", 20200101, 1.5), ("BBB", "yahoo", 20200102, 1.6)])
     assert again.current(rf.FACT_MARKET)["version"] == version + 1
     assert {r.run_id for r in again.read(ingest.APPLIED_TABLE).collect()} == {1, 2, 3}
+
+
+def test_small_files_are_taken_up_by_one_refresh(spark, tmp_path):
+    runs = [run_row(i, "price_frames", datetime(2024, 1, i), ["AAA"]) for i in (1, 2, 3)]
+    files = [[frame_row("AAA", D[i], float(i), i)] for i in (2, 3, 1)]
+    folder = write_landed(spark, new_folder(tmp_path), fetch_runs=runs, price_frames=files, asset_catalog=CATALOG)
+    spark.createDataFrame([(i, LOAD, 1) for i in (1, 2, 3)], RUN_LANDINGS).write.parquet(f"{folder}/run_landings.parquet")
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    MarketFactStream(warehouse, folder, LOAD).start().awaitTermination()
+    assert len(warehouse.commits(rf.FACT_MARKET)) == 1
+    assert facts(warehouse) == [("AAA", "yahoo", 20200104, 3.0)]
