@@ -11,11 +11,12 @@ micro-batch (``foreachBatch``, checkpointed by Structured Streaming):
    flags), reading just those runs' rows of the log;
 3. marks runs complete once every requested key has landed.  Frames don't
    say how many rows a key has, so runs of that feed wait until the stream
-   has caught up with all that landed.  Rows arriving later for an
-   applied run re-open it, so late data is never dropped;
+   has caught up with all that landed, and are summarised once, then.  Rows
+   arriving later for an applied run re-open it, so late data is never dropped;
 4. for the keys requested by newly completed runs, recomputes the
    latest accepted run among all complete runs and swaps those keys'
-   rows in the raw table, rewriting only the key buckets that hold them
+   rows in the raw table,
+   rewriting only the key buckets that hold them
    and committing the new version atomically.
 
 A batch takes files up to a number of bytes, not a number of files: what it costs to log,
@@ -101,7 +102,8 @@ class LandingStream:
         shared_folder(self.spark)
         touched = rows.select("run_id").distinct().checkpoint()
         if not touched.isEmpty():
-            self._summarise(touched)
+            if self.feed != FEED_FRAMES:
+                self._summarise(touched)
             self._reopen(touched)
         if self.feed != FEED_FRAMES:
             self.apply(final=False)
@@ -126,7 +128,7 @@ class LandingStream:
             self.warehouse.write(name, applied.join(runs, "run_id", "left_anti"))
 
     def _summarise(self, runs: DataFrame) -> None:
-        log = self.log().join(runs, "run_id", "left_semi")
+        log = self.log().join(F.broadcast(runs), "run_id", "left_semi")  # one number for each fetch run
         fresh = self.landing(log).key_stats
         name = SUMMARY_TABLE.format(feed=self.feed)
         previous = self.warehouse.read(name)
@@ -158,6 +160,10 @@ class LandingStream:
             return
         log = self.log()
         rows = log if log is not None else self.spark.createDataFrame([], SCHEMAS[self.feed])
+        if self.feed == FEED_FRAMES and log is not None:
+            # Runs that rows have reached since they were last applied are among the new ones.
+            self._summarise(newly)
+            summaries = self.warehouse.read(SUMMARY_TABLE.format(feed=self.feed))
         landing = self.landing(rows).restricted_to(complete)
         if summaries is not None:
             landing.key_stats = summaries.join(complete, "run_id", "left_semi").select("run_id", "key", "rows", "faulty")
