@@ -172,22 +172,26 @@ class LandingStream:
             .select(F.explode(F.array_distinct("requested")).alias("key"))
             .distinct()
         )
+        winners = rp.latest_accepted_runs(landing).join(affected, "key", "left_semi").checkpoint()
         table = ingest.RAW_TABLES[self.feed]
         schema = ingest.RAW_SCHEMAS[self.feed]
         # Only the buckets holding affected keys are read and rewritten.
         replaced = ingest.touched_buckets(affected, "key")
         existing = self.warehouse.read_buckets(table, replaced, schema)
-        new = replay_keys(landing, self.load_time, existing, affected).select(*schema.fieldNames())
+        new = replay_keys(landing, self.load_time, existing, affected, winners).select(*schema.fieldNames())
         self.warehouse.write_buckets(table, new, ingest.key_bucket(landing.key), replaced, sort_within=[landing.key, landing.date])
         self.warehouse.write(applied_name, applied.unionByName(newly.select("run_id")).distinct())
         if self.on_update is not None:
             self.on_update(affected)
 
 
-def replay_keys(landing: rp.FeedLanding, load_time: datetime, existing: DataFrame, keys: DataFrame) -> DataFrame:
-    """``existing`` with the rows of ``keys`` recomputed from the landing's runs."""
-    keys = keys.withColumnRenamed("key", landing.key)
-    winners = rp.latest_accepted_runs(landing).withColumnRenamed("key", landing.key).join(keys, landing.key, "left_semi")
+def replay_keys(landing: rp.FeedLanding, load_time: datetime, existing: DataFrame, keys: DataFrame, winners: DataFrame) -> DataFrame:
+    """``existing`` with the rows of ``keys`` replaced by those of ``winners``, the run (``key``, ``run_id``) that supplies each key.
+
+    Both have one row a key at most and are sent to the rows.
+    """
+    keys = F.broadcast(keys.withColumnRenamed("key", landing.key))
+    winners = F.broadcast(winners.withColumnRenamed("key", landing.key))
     fresh = (
         landing.rows.join(winners, ["run_id", landing.key], "left_semi")
         .dropDuplicates([landing.key, landing.date])
