@@ -15,7 +15,7 @@ micro-batch (``foreachBatch``, checkpointed by Structured Streaming):
    arriving later for an applied run re-open it, so late data is never dropped;
 4. for the keys requested by newly completed runs, recomputes the
    latest accepted run among all complete runs and swaps those keys'
-   rows in the raw table,
+   rows in the raw table, reading only the runs that supply them,
    rewriting only the key buckets that hold them
    and committing the new version atomically.
 
@@ -173,6 +173,7 @@ class LandingStream:
             .distinct()
         )
         winners = rp.latest_accepted_runs(landing).join(affected, "key", "left_semi").checkpoint()
+        landing = self.landing(rows.join(F.broadcast(winners.select("run_id").distinct()), "run_id", "left_semi"))
         table = ingest.RAW_TABLES[self.feed]
         schema = ingest.RAW_SCHEMAS[self.feed]
         # Only the buckets holding affected keys are read and rewritten.
