@@ -197,3 +197,16 @@ def test_missing_values_in_different_columns_are_a_conflict(spark, tmp_path):
     assert _rows(loads.ingest_price_frames(spark, folder, LOAD)) == brute_force_frames(runs, frames) != []
     assert {r.run_id: r.accepted for r in loads.fetch_run_audit(spark, folder).collect()} == {1: True, 2: False}
     assert {r.run_id for r in loads.load_counts(spark, folder).collect()} == {1}
+
+
+def test_landed_rows_stay_where_they_are_when_keys_are_won(spark, tmp_path):
+    runs, frames = _frames_case()
+    folder = write_landed(spark, new_folder(tmp_path), fetch_runs=runs, price_frames=frames)
+    landed = Landed.read(spark, folder)
+    landing = rp.frames_landing(landed.fetch_runs, landed.price_frames)
+    winners = rp.won_keys(landing).checkpoint()
+    replayed = rp.replay(landing, LOAD, None, winners)
+    assert "SortMergeJoin" not in replayed._jdf.queryExecution().executedPlan().toString()
+    # A date's bars are told apart by two numbers, not by the extremes of every value.
+    assert landing.key_stats._jdf.queryExecution().optimizedPlan().toString().count("min(") == 1
+    assert _rows(replayed) == brute_force_frames(runs, frames)
