@@ -210,3 +210,27 @@ def test_landed_rows_stay_where_they_are_when_keys_are_won(spark, tmp_path):
     # A date's bars are told apart by two numbers, not by the extremes of every value.
     assert landing.key_stats._jdf.queryExecution().optimizedPlan().toString().count("min(") == 1
     assert _rows(replayed) == brute_force_frames(runs, frames)
+
+
+def test_every_run_becomes_visible_by_itself_without_a_write_of_its_own(spark, tmp_path):
+    runs, frames = _frames_case()
+    folder = write_landed(spark, new_folder(tmp_path), fetch_runs=runs, price_frames=frames)
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    name = ingest.RAW_TABLES["price_frames"]
+    in_order = sorted((r for r in runs if r[1] == "price_frames"), key=lambda r: (r[2], r[0]))
+    folders = set()
+
+    def look(done, phase):
+        if done:
+            assert _rows(warehouse.read(name, ingest.RAW_PRICES)) == brute_force_frames(in_order[:done], frames)
+            applied = warehouse.read(ingest.APPLIED_TABLE, ingest.APPLIED)
+            assert {r.run_id for r in applied.collect()} == {r[0] for r in in_order[:done]}
+        folders.update(v.name for v in (tmp_path / "wh" / name).iterdir() if v.name.startswith("v"))
+
+    ingest.replay_feed(warehouse, Landed.read(spark, folder), "price_frames", LOAD, runs_per_commit=1, stop=look)
+    assert len(folders) == 1 and len(warehouse.commits(name)) >= len(in_order) == 4
+    counts = sorted((r.run_id, r.key, r.rows_loaded) for r in warehouse.read(ingest.LOAD_COUNTS_TABLE).collect())
+    assert counts == [(10, "AAA", 2), (10, "BBB", 1), (11, "AAA", 1), (11, "CCC", 1), (13, "BBB", 0), (13, "ZZZ", 1)]
+    # Rows that later runs replaced are gone from the files as well.
+    files = spark.read.parquet(*warehouse.current(name)["buckets"].values())
+    assert files.count() == len(brute_force_frames(runs, frames))
