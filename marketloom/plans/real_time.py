@@ -24,11 +24,16 @@ from marketloom.sources.landed import Landed
 _SPINE = "months of all series"
 
 
-def _known_values(landing: rp.FeedLanding, known: DataFrame, keys: list[str]) -> DataFrame:
-    """month_end, key, date, value of the listed keys, as the runs of ``known`` inserted them."""
-    landing.rows = landing.rows.filter(F.col(landing.key).isin(keys))
+def known_values(landing: rp.FeedLanding, known: DataFrame, keys: list[str]) -> DataFrame:
+    """month_end, key, date, value of the listed keys, as the runs of ``known`` inserted them.
+
+    Most runs are followed by another one before the month ends.  Their rows are left where they are.
+    """
     value = F.col("adjusted_close" if "adjusted_close" in landing.value_columns else "value").cast("double")
-    rows = rp.inserted_rows(landing).select("run_id", "key", "date", value.alias("value"))
+    rows = landing.rows.select("run_id", F.col(landing.key).alias("key"), F.col(landing.date).alias("date"), value.alias("value"))
+    known = known.filter(F.col("key").isin(keys))
+    latest = F.broadcast(known.select("run_id", "key").distinct())  # at most one a key and month
+    rows = rows.filter(F.col("key").isin(keys)).join(latest, ["run_id", "key"], "left_semi").dropDuplicates(["run_id", "key", "date"])
     return known.join(rows, ["run_id", "key"]).select("month_end", "key", "date", "value")
 
 
@@ -47,8 +52,8 @@ def snapshots(landed: Landed, target: str, index: str) -> DataFrame:
     spine = known_series.join(spans, ["run_id", "key"]).groupBy("month_end").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     spine = spine.select("month_end", F.lit(_SPINE).alias("key"), F.explode(F.array("low", "high")).alias("date"), F.lit(0.0).alias("value"))
     known_assets = rp.runs_as_known(prices, until).join(assets, "key", "left_semi")
-    levels = _known_values(macro, known_series, ft.CORE_SERIES)
-    return _known_values(prices, known_assets, [target, index]).filter("value is not null").unionByName(levels).unionByName(spine)
+    levels = known_values(macro, known_series, ft.CORE_SERIES)
+    return known_values(prices, known_assets, [target, index]).filter("value is not null").unionByName(levels).unionByName(spine)
 
 
 def _growth(x: pd.Series) -> pd.Series:

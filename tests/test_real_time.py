@@ -10,7 +10,8 @@ from helpers import frame_row, macro_body, new_folder, run_row, write_landed
 
 from marketloom.jobs import models, timeseries
 from marketloom.operators import features as ft
-from marketloom.plans.real_time import real_time_forecasts
+from marketloom.operators import replay as rp
+from marketloom.plans.real_time import known_values, real_time_forecasts
 from marketloom.sources.landed import Landed
 
 MONTHS = [(1998 + m // 12, m % 12 + 1) for m in range(321)]
@@ -75,3 +76,17 @@ def test_forecasts_use_what_was_known_and_match_the_monthly_table(spark, tmp_pat
     n, prediction = fitted(history, date(2024, 6, 30))
     rolling = models.rolling_origin_ridge(spark, earlier).toPandas().set_index("month_end").loc[date(2024, 6, 30)]
     assert (rolling.n_fit, rolling.prediction) == (n, pytest.approx(prediction))
+
+
+def test_only_runs_known_at_a_month_end_give_rows_to_move(spark, tmp_path):
+    days = [datetime(2024, 8, d) for d in (5, 12, 19)]
+    runs = [run_row(n, "macro_payloads", at, ["S1"]) for n, at in enumerate(days)]
+    answers = [(n, "S1", at, macro_body([("2024-01-01", str(n)), ("2024-02-01", "7")])) for n, at in enumerate(days)]
+    landed = Landed.read(spark, write_landed(spark, new_folder(tmp_path), fetch_runs=runs, macro_payloads=answers))
+    landing = rp.macro_payloads_landing(landed.fetch_runs, landed.macro_payloads)
+    known = spark.createDataFrame([("S1", date(2024, 8, 31), 2), ("S1", date(2024, 9, 30), 2)], "key string, month_end date, run_id long")
+    values = known_values(landing, known, ["S1"])
+    plan = values._jdf.queryExecution().optimizedPlan().toString()
+    # Rows of other runs are sorted out before copies are looked for.
+    assert plan.index("Aggregate [run_id") < plan.index("Join LeftSemi")
+    assert sorted((r.month_end.month, r.date.month, r.value) for r in values.collect()) == [(8, 1, 2.0), (8, 2, 7.0), (9, 1, 2.0), (9, 2, 7.0)]
