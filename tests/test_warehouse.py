@@ -9,6 +9,7 @@ from helpers import frame_row, new_folder, run_row, write_landed
 from marketloom.jobs import warehouse as jw
 from marketloom.operators import quality as q
 from marketloom.operators import warehouse as wh
+from marketloom.plans import ingest
 from marketloom.plans import refresh as rf
 from marketloom.sources.landed import Landed
 from marketloom.sources.tables import Warehouse
@@ -187,3 +188,33 @@ def test_failed_check_leaves_report_and_status_and_ends_the_run(spark, tmp_path)
     assert warehouse.read(rf.STATUS).first().status == "failed"
     outcome = jw.quality_gate_outcome(spark, folder).first()
     assert (outcome.status, outcome.failed_checks) == ("failed", [f"{rf.FACT_MARKET} adjusted_close_positive"])
+
+
+def test_staging_and_facts_are_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    days = [date(2020, 1, d) for d in (2, 3, 6)]
+    runs = [run_row(1, "price_frames", datetime(2024, 1, 1), ["AAA", "BBB"])]
+    frames = [frame_row(s, d, 10.0, 1) for s in ("AAA", "BBB") for d in days]
+    folder = write_landed(spark, new_folder(tmp_path), fetch_runs=runs, price_frames=frames, asset_catalog=CATALOG, series_catalog=SERIES)
+    landed, warehouse = Landed.read(spark, folder), Warehouse(spark, str(tmp_path / "placed"))
+    for feed in ingest.RAW_TABLES:
+        ingest.replay_feed(warehouse, landed, feed, datetime(2026, 1, 1))
+    shuffled = []
+    frame = type(landed.fetch_runs)
+    monkeypatch.setattr(frame, "repartition", lambda self, *cols: shuffled.append(cols) or self)
+    for step in (rf.stage_step, rf.date_dimension_step, rf.asset_dimension_step, rf.fact_market_step, rf.series_dimension_step, rf.fact_macro_step):
+        step(warehouse, landed)
+    assert not shuffled
+    assert warehouse.read(rf.STAGING).count() == 6
+    known = {r[0] for r in CATALOG}
+    assert warehouse.read(rf.FACT_MARKET).count() == 3 * len(known & {"AAA", "BBB"}) > 0
+
+
+def test_keys_are_checked_by_blocks_of_days(spark):
+    days = [date(1969, 12, 31), date(1970, 1, 1), date(1970, 3, 5), date(2024, 2, 29)]
+    rows = [(s, d, int(d.strftime("%Y%m%d"))) for s in ("AAA", "BBB") for d in days]
+    valid = lambda extra, key: q.keys_are_valid(spark.createDataFrame(rows + extra, "symbol string, day date, number int"), key)
+    for part in ("day", "number"):
+        assert valid([], ["symbol", part])
+        assert not valid([rows[0]], ["symbol", part])
+        assert not valid([(None, days[0], 1)], ["symbol", part])
+        assert not valid([("AAA", None, None)], ["symbol", part])
