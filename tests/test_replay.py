@@ -234,3 +234,14 @@ def test_every_run_becomes_visible_by_itself_without_a_write_of_its_own(spark, t
     # Rows that later runs replaced are gone from the files as well.
     files = spark.read.parquet(*warehouse.current(name)["buckets"].values())
     assert files.count() == len(brute_force_frames(runs, frames))
+
+
+def test_frame_dates_are_counted_and_conflicts_found_without_shuffling_bars(spark, tmp_path):
+    old = date(1969, 12, 31)
+    frames = [frame_row("AAA", old, 1.0, 1), frame_row("AAA", old, 1.0, 1), frame_row("AAA", D[0], 1.0, 1), frame_row("BBB", D[0], 1.0, 1)]
+    frames += [frame_row(None, D[0], 1.0, 2), frame_row(None, D[0], 2.0, 2)]
+    runs = [run_row(n, "price_frames", datetime(2024, n, 1), ["AAA"]) for n in (1, 2)]
+    landed = Landed.read(spark, write_landed(spark, new_folder(tmp_path), fetch_runs=runs, price_frames=frames))
+    stats = rp.frames_landing(landed.fetch_runs, landed.price_frames).key_stats
+    assert {tuple(r) for r in stats.collect()} == {(1, "AAA", 2, False), (1, "BBB", 1, False), (2, None, 1, True)}
+    assert "bit_or" in stats._jdf.queryExecution().optimizedPlan().toString()
