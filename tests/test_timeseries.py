@@ -111,3 +111,11 @@ def test_chronological_split_counts(spark, n, train):
     first_test = split.filter("split = 'test'").agg(F.min("month_end")).first()[0]
     last_train = split.filter("split = 'train'").agg(F.max("month_end")).first()[0]
     assert first_test is None or last_train is None or last_train < first_test
+
+
+def test_missing_months_are_added_in_the_same_pass(spark):
+    rows = [("AAA", date(2019, 12, 31), 1.0), ("AAA", date(2020, 3, 31), 2.0), ("BBB", date(2020, 2, 29), None)]
+    dense = ts.dense_months(spark.createDataFrame(rows, "symbol string, month_end date, close double"), ["close"])
+    expected = [*rows, ("AAA", date(2020, 1, 31), None), ("AAA", date(2020, 2, 29), None)]
+    assert sorted(map(tuple, dense.collect()), key=str) == sorted(expected, key=str)
+    assert "Join" not in dense._jdf.queryExecution().optimizedPlan().toString()
